@@ -165,7 +165,8 @@ def qualify_products(
     become a broadcast, and a product with a large share of the rows is split
     by the skew-join handling instead of landing in one task.
     """
-    return cleaned.join(qualifying_products(cleaned, settings), "product", "left_semi")
+    keys = qualifying_products(cleaned, settings)
+    return cleaned.join(keys, "product", "left_semi").select(*cleaned.columns)
 
 
 def panel_counts(
