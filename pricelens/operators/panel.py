@@ -218,15 +218,12 @@ def product_profile(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def modal_category(cleaned: DataFrame) -> DataFrame:
-    """Per product: the most frequent non-null category and rows carrying one.
+def modal_from_counts(pairs: DataFrame) -> DataFrame:
+    """Most frequent non-null category per product from (product, category, cnt) rows.
 
-    Counts (product, category) pairs first, so each product's state is one
-    row per category value; then keeps the value with the highest count,
-    ties to the smallest value in code-point order. All-null products get
-    the empty string.
+    Keeps the value with the highest count, ties to the smallest value in
+    code-point order; all-null products get the empty string.
     """
-    pairs = cleaned.groupBy("product", "category").agg(F.count(F.lit(1)).alias("cnt"))
     best = F.min(
         F.when(
             F.col("category").isNotNull(),
@@ -241,6 +238,16 @@ def modal_category(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def modal_category(cleaned: DataFrame) -> DataFrame:
+    """Per product: the most frequent non-null category and rows carrying one.
+
+    Counts (product, category) pairs first (combined map-side), so each
+    product's second-level state is one row per category value.
+    """
+    pairs = cleaned.groupBy("product", "category").agg(F.count(F.lit(1)).alias("cnt"))
+    return modal_from_counts(pairs)
+
+
 def constant_price_products(cleaned: DataFrame) -> DataFrame:
     """Products with at least two cleaned rows, all at one price."""
     return (

@@ -219,6 +219,11 @@ class EstimateStore:
     def manifest_path(self) -> str:
         return f"{self.root}/manifest"
 
+    def has_run(self) -> bool:
+        """Whether any run has been published."""
+        manifest = self._manifest()
+        return manifest is not None and not manifest.isEmpty()
+
     def _manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(MANIFEST_TYPE).parquet(self.manifest_path)
@@ -248,9 +253,10 @@ class EstimateStore:
         top = manifest.agg(F.max("sequence")).first()[0]
         return (top or 0) + 1
 
-    def begin_run(self) -> str:
+    def begin_run(self, label: str = "") -> str:
         """Folder for a new run's tables; invisible to readers until published."""
-        run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        run_id = f"{label}-{stamp}" if label else stamp
         return f"{self.root}/runs/{run_id}"
 
     def publish(self, path: str) -> str:

@@ -1,0 +1,89 @@
+"""Per-product fit statistics from aggregated price cells.
+
+A cell is every cleaned row of one (product, price, category): its row count,
+the mean and centred sum of squares of log demand, and the sum, minimum and
+maximum of demand. Within a cell ln(price) is constant, so the product's
+centred sums follow exactly from its cells:
+
+    Sxx = sum n_c (x_c - xbar)^2
+    Sxy = sum n_c (x_c - xbar)(ybar_c - ybar)
+    Syy = sum [M2_c + n_c (ybar_c - ybar)^2]
+
+Cells are what a streaming job keeps as state: their number is bounded by the
+distinct (product, price, category) values, not by the rows, and a cell's
+aggregate is an ordinary streaming aggregate (count, avg, var_pop, sum, min,
+max) that Spark keeps fault-tolerantly in its state store.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from pricelens.operators.fit import estimates_from_statistics
+from pricelens.operators.panel import modal_from_counts
+from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
+
+CELL_KEYS = ("product", "price", "category")
+
+
+def cell_aggregates() -> list[Column]:
+    """Aggregates of one cell over cleaned rows (usable in streaming aggregation)."""
+    y = F.log(F.col("demand"))
+    n = F.count(F.lit(1))
+    return [
+        n.alias("n"),
+        F.avg(y).alias("mean_y"),
+        (F.var_pop(y) * n).alias("m2_y"),
+        F.sum("demand").alias("sum_demand"),
+        F.min("demand").alias("min_demand"),
+        F.max("demand").alias("max_demand"),
+    ]
+
+
+def cells(cleaned: DataFrame) -> DataFrame:
+    """Cells of a cleaned panel (batch or stream)."""
+    return cleaned.groupBy(*CELL_KEYS).agg(*cell_aggregates())
+
+
+def statistics_from_cells(cell_rows: DataFrame) -> DataFrame:
+    """The columns ``estimates_from_statistics`` expects, computed from cells.
+
+    The product means come from a window over the product's cells; the
+    aggregate by product then reuses the window's partitioning.
+    """
+    w = Window.partitionBy("product")
+    x = F.log(F.col("price"))
+    n = F.col("n").cast("double")
+    total = F.sum(n).over(w)
+    centred = cell_rows.select(
+        "*",
+        x.alias("x"),
+        (F.sum(n * x).over(w) / total).alias("xbar"),
+        (F.sum(n * F.col("mean_y")).over(w) / total).alias("ybar"),
+    )
+    dx = F.col("x") - F.col("xbar")
+    dy = F.col("mean_y") - F.col("ybar")
+    stats = centred.groupBy("product").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.count_distinct("price").alias("distinct_prices"),
+        F.sum(n * dx * dx).alias("sxx"),
+        F.sum(F.col("m2_y") + n * dy * dy).alias("syy"),
+        F.sum(n * dx * dy).alias("sxy"),
+        (F.sum(n * F.col("price")) / F.sum(n)).alias("mean_price"),
+        (F.sum("sum_demand") / F.sum(n)).alias("mean_demand"),
+        F.min("min_demand").alias("min_demand"),
+        F.max("max_demand").alias("max_demand"),
+    )
+    modal = modal_from_counts(
+        cell_rows.groupBy("product", "category").agg(F.sum("n").alias("cnt"))
+    ).select("product", F.col("category").alias("modal_category"))
+    return stats.join(modal, "product")
+
+
+def estimates_from_cells(
+    cell_rows: DataFrame, settings: EstimationSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Estimates of the qualifying products from their cells."""
+    return estimates_from_statistics(statistics_from_cells(cell_rows), settings)
