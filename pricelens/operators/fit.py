@@ -237,3 +237,27 @@ def flat_demand_from_cleaned(
         )
         .select("product", "n", "demand", "distinct_prices")
     )
+
+
+def slope_table(cleaned: DataFrame, settings: EstimationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Unrounded slope, standard error and R-squared of every qualifying product.
+
+    Used by models that build on the per-product fits (pooling); same
+    aggregate and formulas as ``estimate_products``.
+    """
+    stats = fit_statistics(cleaned)
+    qualified = stats.where(qualifies(settings) & (F.col("sxx") > 0)).withColumn(
+        "flat", F.col("min_demand") == F.col("max_demand")
+    )
+    cols = slope_columns(settings)
+    with_beta = qualified.select("*", cols[0], cols[1])
+    with_se = with_beta.select("*", cols[2])
+    return with_se.select(
+        "product",
+        F.coalesce(F.col("modal_category"), F.lit("")).alias("category"),
+        F.col("n").cast("bigint").alias("n"),
+        "flat",
+        "beta",
+        "se",
+        F.col("r2_raw").alias("r2"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import catalogue, fit, panel, requests, scenarios
+from pricelens.operators import catalogue, cross_price, fit, panel, pooling, requests, scenarios
 from pricelens.operators.fit import ESTIMATE_COLUMNS
 from pricelens.plans.locations import estimate_store, output_folder
 from pricelens.settings import DEFAULT_SETTINGS, STRICT_SETTINGS, EstimationSettings
@@ -122,3 +122,15 @@ def score_requests_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     reqs = tables.price_requests(spark, folder)
     requests.request_rejections(reqs, fresh).write.mode("overwrite").parquet(f"{out}/unscored")
     return requests.score_requests(reqs, fresh)
+
+
+def partial_pooling_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """Product slopes shrunk toward their category mean by a hierarchical model."""
+    cleaned = panel.clean_observations(tables.observations(spark, folder))
+    return pooling.pool_by_category(fit.slope_table(cleaned, DEFAULT_SETTINGS), DEFAULT_SETTINGS)
+
+
+def cross_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """Own and cross-price slopes against each product's category substitutes."""
+    cleaned = panel.clean_observations(tables.observations(spark, folder))
+    return cross_price.cross_price_elasticity(cleaned, DEFAULT_SETTINGS)
