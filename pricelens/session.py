@@ -75,3 +75,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Jobs that run Python inside tasks (the CSV parser) pickle functions by
+    module reference, so workers must import ``pricelens``. A zip of the
+    package is added with ``addPyFile``, which Spark distributes to every
+    executor, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    context = spark.sparkContext
+    key = id(context._jsc)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="pricelens-pyfiles-"), "pricelens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    context.addPyFile(archive)
+    _SHIPPED.add(key)

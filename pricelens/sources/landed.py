@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions.numeric import parse_decimal
+from pricelens.session import ship_package
 
 # Cell values read as missing (null), quoted or not.
 MISSING_TOKENS = frozenset(
@@ -127,6 +128,7 @@ def parse_landed_files(landed: DataFrame) -> DataFrame:
     file_outcome 'parsed' or 'rejected') and one row per data record of a
     parsed file (file_outcome null).
     """
+    ship_package(landed.sparkSession)
     files = landed.where(F.col("content").isNotNull()).select("file_id", "content")
     return files.mapInPandas(_parse_batches, PARSE_SCHEMA)
 
