@@ -10,6 +10,7 @@ place; the newest manifest row wins.
 
 from __future__ import annotations
 
+import time
 import uuid
 from datetime import datetime, timezone
 
@@ -246,13 +247,6 @@ class EstimateStore:
             )
         return latest["path"]
 
-    def _next_sequence(self) -> int:
-        manifest = self._manifest()
-        if manifest is None:
-            return 1
-        top = manifest.agg(F.max("sequence")).first()[0]
-        return (top or 0) + 1
-
     def begin_run(self, label: str = "") -> str:
         """Folder for a new run's tables; invisible to readers until published."""
         stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -262,8 +256,9 @@ class EstimateStore:
     def publish(self, path: str) -> str:
         """Make a fully written run current by appending its manifest row."""
         run_id = path.rstrip("/").rsplit("/", 1)[-1]
+        now = datetime.now(timezone.utc)
         row = self.spark.createDataFrame(
-            [(run_id, path, datetime.now(timezone.utc), self._next_sequence())], MANIFEST_TYPE
+            [(run_id, path, now, time.time_ns())], MANIFEST_TYPE
         )
         row.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return path

@@ -121,3 +121,25 @@ def test_product_names_compare_exactly(spark):
 def test_panel_counts_empty(spark):
     empty = _obs(spark, []).where("false")
     assert tuple(panel.panel_counts(empty).first()) == (0, 8, 0, 0, 0, 0)
+
+
+def test_parse_matches_plain_decimal_pattern(spark):
+    """The cast-based parse accepts exactly the plain-decimal pattern (on generated text)."""
+    import random
+    import re
+
+    from pricelens.functions.numeric import PLAIN_DECIMAL
+
+    rng = random.Random(11)
+    alphabet = "0123456789+-.eE xdfINa_,$"
+    texts = {"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(4000)}
+    texts |= {"1e", "+-1", ".", "-.5", "5.e3", "1e+", "e5", "1.2.3", "0x1p3", "1e400", "-1e400"}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r["t"]: r["v"] for r in df.select("t", parse_decimal(F.col("t")).alias("v")).collect()}
+    pattern = re.compile(PLAIN_DECIMAL)
+    for text, value in got.items():
+        s = text.strip(" \t\n\r\f\v")
+        if pattern.match(s) and abs(float(s)) != float("inf"):
+            assert value == float(s), text
+        else:
+            assert value is None, text
