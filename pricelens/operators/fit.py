@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import round_half_even, safe_divide
+from pricelens.operators.panel import modal_category
 from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
 
 ESTIMATE_COLUMNS = (
@@ -61,10 +62,16 @@ def fit_statistics(cleaned: DataFrame) -> DataFrame:
     """Per product: counts, centred sums of the logs, plain means and the modal category.
 
     ``cleaned`` holds positive prices and demands (see ``clean_observations``).
+    The numeric part is one hash aggregate; the modal category comes from a
+    (product, category) count aggregate. Both end partitioned by product, so
+    their join needs no further shuffle. Keeping ``mode`` out of the main
+    aggregate keeps it a ``HashAggregate``: ``mode`` would turn it into an
+    ``ObjectHashAggregate`` that falls back to sorting its input once a task
+    sees more than a few hundred groups.
     """
     x = F.log(F.col("price"))
     y = F.log(F.col("demand"))
-    return cleaned.groupBy("product").agg(
+    numeric = cleaned.groupBy("product").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("price").alias("distinct_prices"),
         F.regr_sxx(y, x).alias("sxx"),
@@ -74,8 +81,9 @@ def fit_statistics(cleaned: DataFrame) -> DataFrame:
         F.avg("demand").alias("mean_demand"),
         F.min("demand").alias("min_demand"),
         F.max("demand").alias("max_demand"),
-        F.mode("category", True).alias("modal_category"),
     )
+    modal = modal_category(cleaned).select("product", F.col("category").alias("modal_category"))
+    return numeric.join(modal, "product")
 
 
 def qualifies(settings: EstimationSettings) -> Column:
