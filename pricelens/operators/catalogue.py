@@ -126,8 +126,12 @@ def positions(df: DataFrame, order: str | Column | list[Column], name: str) -> D
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     sort = list(order) if isinstance(order, (list, tuple)) else [order]
+    # The input is usually an aggregate (estimates): pin it once, so that the
+    # range partitioner's sampling pass and the sort read it instead of
+    # recomputing it.
+    pinned = df.checkpoint(eager=True)
     tagged = (
-        df.repartitionByRange(*sort)
+        pinned.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumn("_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -265,16 +265,17 @@ def constant_price_products(cleaned: DataFrame) -> DataFrame:
 def price_point_profile(cleaned: DataFrame) -> DataFrame:
     """Per product and price point: rows, mean demand and share of the product's rows.
 
-    The product total comes from a window over the already aggregated
-    (product, price) rows, which Spark evaluates on the aggregate's output.
+    The product totals are a second aggregate over the (product, price)
+    rows joined back on product, rather than a window: a window would hold
+    all price points of a product in one task, while the join side is
+    either broadcast (measured small) or has its hot keys split by adaptive
+    execution.
     """
-    from pyspark.sql.window import Window
-
     points = cleaned.groupBy("product", "price").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("demand").alias("avg_demand"),
     )
-    total = F.sum("rows").over(Window.partitionBy("product"))
-    return points.select(
-        "product", "price", "rows", "avg_demand", (F.col("rows") / total).alias("share")
+    totals = points.groupBy("product").agg(F.sum("rows").alias("_total"))
+    return points.join(totals, "product").select(
+        "product", "price", "rows", "avg_demand", (F.col("rows") / F.col("_total")).alias("share")
     )

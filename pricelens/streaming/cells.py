@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pricelens.operators.fit import estimates_from_statistics
 from pricelens.operators.panel import modal_from_counts
@@ -50,19 +49,17 @@ def cells(cleaned: DataFrame) -> DataFrame:
 def statistics_from_cells(cell_rows: DataFrame) -> DataFrame:
     """The columns ``estimates_from_statistics`` expects, computed from cells.
 
-    The product means come from a window over the product's cells; the
-    aggregate by product then reuses the window's partitioning.
+    The product means are an aggregate of the cells joined back on product
+    (broadcast when measured small, hot keys split otherwise), so no task
+    has to hold all cells of one product.
     """
-    w = Window.partitionBy("product")
     x = F.log(F.col("price"))
     n = F.col("n").cast("double")
-    total = F.sum(n).over(w)
-    centred = cell_rows.select(
-        "*",
-        x.alias("x"),
-        (F.sum(n * x).over(w) / total).alias("xbar"),
-        (F.sum(n * F.col("mean_y")).over(w) / total).alias("ybar"),
+    means = cell_rows.groupBy("product").agg(
+        (F.sum(n * x) / F.sum(n)).alias("xbar"),
+        (F.sum(n * F.col("mean_y")) / F.sum(n)).alias("ybar"),
     )
+    centred = cell_rows.join(means, "product").select("*", x.alias("x"))
     dx = F.col("x") - F.col("xbar")
     dy = F.col("mean_y") - F.col("ybar")
     stats = centred.groupBy("product").agg(
