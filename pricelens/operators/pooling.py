@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import round_half_even
+from pricelens.session import ensure_checkpoint_dir
 from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
 
 POOLED_COLUMNS = (
@@ -47,7 +48,14 @@ POOLED_COLUMNS = (
 
 
 def pool_by_category(slopes: DataFrame, settings: EstimationSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Pooled slopes of every product in ``slope_table`` output."""
+    """Pooled slopes of every product in ``slope_table`` output.
+
+    The per-product table feeds three aggregates and three joins; it is
+    checkpointed once (in the session's shared checkpoint folder) so the fit
+    behind it runs once, not once per branch.
+    """
+    ensure_checkpoint_dir(slopes.sparkSession)
+    slopes = slopes.checkpoint(eager=True)
     usable = ~F.col("flat") & (F.col("se") > 0)
     units = slopes.withColumn("v", F.when(usable, F.col("se") * F.col("se")))
     w = F.lit(1.0) / F.col("v")
