@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.fit import estimates_from_statistics
 from pricelens.operators.panel import modal_from_counts
+from pricelens.session import ensure_checkpoint_dir
 from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
 
 CELL_KEYS = ("product", "price", "category")
@@ -49,9 +50,9 @@ def cells(cleaned: DataFrame) -> DataFrame:
 def statistics_from_cells(cell_rows: DataFrame) -> DataFrame:
     """The columns ``estimates_from_statistics`` expects, computed from cells.
 
-    The product means are an aggregate of the cells joined back on product
-    (broadcast when measured small, hot keys split otherwise), so no task
-    has to hold all cells of one product.
+    The cells feed the product means (joined back on product), the centred
+    sums with the distinct prices, and the modal category; pass them pinned
+    (see ``pin_cells``) so they are computed once for all three.
     """
     x = F.log(F.col("price"))
     n = F.col("n").cast("double")
@@ -79,8 +80,19 @@ def statistics_from_cells(cell_rows: DataFrame) -> DataFrame:
     return stats.join(modal, "product")
 
 
+def pin_cells(cell_rows: DataFrame) -> DataFrame:
+    """Cells checkpointed in the session's shared checkpoint folder.
+
+    The cells feed several aggregates; pinning them once means whatever
+    produced them runs once, and the cut lineage means a lost executor costs
+    a re-read of the small cell table, not a recomputation.
+    """
+    ensure_checkpoint_dir(cell_rows.sparkSession)
+    return cell_rows.checkpoint(eager=True)
+
+
 def estimates_from_cells(
     cell_rows: DataFrame, settings: EstimationSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Estimates of the qualifying products from their cells."""
-    return estimates_from_statistics(statistics_from_cells(cell_rows), settings)
+    return estimates_from_statistics(statistics_from_cells(pin_cells(cell_rows)), settings)
