@@ -45,15 +45,24 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def score_requests(requests: DataFrame, estimates: DataFrame) -> DataFrame:
+def score_requests(requests: DataFrame, estimates: DataFrame, strict: bool = False) -> DataFrame:
     """New price, demand and revenue change for every scorable request.
 
     A request is scored when its product equals an estimated product exactly
     and its price change is not null; unreliable estimates are used too.
+    Other requests are left out (``request_rejections`` lists them), or, with
+    ``strict``, a request naming no estimated product fails the job.
     """
     req = distinct_requests(requests).where(F.col("price_change").isNotNull())
-    est = estimates.select("product", "elasticity", "avg_price", "elastic")
-    joined = req.join(est, "product")
+    est = estimates.select("product", "elasticity", "avg_price", "elastic", F.lit(True).alias("_known"))
+    if strict:
+        joined = req.join(est, "product", "left")
+        unknown = F.raise_error(
+            F.concat(F.lit("No estimate for product: "), F.coalesce(F.col("product"), F.lit("<null>")))
+        )
+        joined = joined.where(F.when(F.col("_known").isNull(), unknown).isNull())
+    else:
+        joined = req.join(est, "product")
     return joined.select(
         "request_id",
         "product",

@@ -81,3 +81,17 @@ def test_blanket_vs_targeted_and_first(spark):
     assert first["product"] == "a" and first["demand_change_pct"] > 0
     empty = scenarios.blanket_vs_targeted(est.where("false")).first()
     assert (empty["blanket_change_pct"], empty["targeted_change_pct"]) == (0.0, 0.0)
+
+
+def test_strict_scoring_fails_on_unknown_product(spark):
+    from pricelens.operators import requests
+
+    est = _estimates(spark, [("a", -2.0, -2.5, -1.5, 0.5, 20, 10.0, 5.0, "c", True, True, True)])
+    reqs = spark.createDataFrame(
+        [(1, "a", -0.1), (2, "A", -0.1)], "request_id bigint, product string, price_change double"
+    )
+    assert requests.score_requests(reqs, est).count() == 1
+    with pytest.raises(Exception, match="No estimate for product: A"):
+        requests.score_requests(reqs, est, strict=True).collect()
+    only_known = reqs.where("product = 'a'")
+    assert requests.score_requests(only_known, est, strict=True).count() == 1
