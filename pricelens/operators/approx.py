@@ -19,7 +19,7 @@ DISTINCT_RSD = 0.01
 
 # Accuracy of the quantile summaries: rank error at most m / accuracy, far
 # inside 1% of the group size.
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_price_points(cleaned: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def statements() -> dict[str, str]:
     """Job name to SQL text, for every job that has a statement."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -84,7 +84,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 
     Jobs that run Python inside tasks (the CSV parser) pickle functions by
-    module reference, so workers must import ``pricelens``. A zip of the
+    module name, so workers must import ``pricelens``. A zip of the
     package is added with ``addPyFile``, which Spark distributes to every
     executor, as ``--py-files`` would.
     """

@@ -10,6 +10,8 @@ from pricelens.sources import landed
 
 
 def test_parse_quotes_newlines_and_tokens():
+    # Made-up CSV text for the test: quoted commas, a doubled quote, CRLF and
+    # LF line ends, a blank line, a quoted line break, a short record.
     text = (
         'product,category,price,demand\r\n'
         '"Sub 10"" - Black","a, b",12.5,NA\r\n'
@@ -27,12 +29,14 @@ def test_parse_quotes_newlines_and_tokens():
 
 
 def test_header_by_name_and_missing_category():
+    # Made-up file with reordered columns, an extra column and no category.
     outcome, records = landed.parse_csv_text("demand,price,product,merchant\n4,2.5,tv,shop")
     assert outcome == landed.PARSED
     assert records == [("tv", None, "2.5", "4")]
 
 
 def test_extra_field_rejects_file():
+    # Made-up file whose second record has one field too many.
     outcome, records = landed.parse_csv_text("product,price,demand\na,1,2\nb,1,2,3\n")
     assert (outcome, records) == (landed.REJECTED, [])
 
@@ -48,6 +52,8 @@ def _files(spark, rows):
 
 
 def test_digests_duplicates_and_report(spark):
+    # Made-up landed files: a repeated content, an unreadable file, a
+    # malformed file and an empty one.
     t0 = dt.datetime(2024, 1, 1)
     a = b"product,price,demand\nx,1,2\n"
     rows = [

@@ -12,6 +12,7 @@ from tests.panels import RAW_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
 
+# Generated, made-up observations: a few products, prices and demands.
 observation = st.tuples(
     st.sampled_from(["p", "q", "r"]),
     st.sampled_from([1.0, 2.5, 4.0, 9.99, 20.0]),

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from pricelens.plans import estimation, landing, panel, serving
-from pricelens.plans.sql import reference_sql
-from tests.oracle import compare
+from pricelens.plans.sql import statements
+from tests.sql_compare import compare
 
-STATEMENTS = reference_sql()
+STATEMENTS = statements()
 MODULES = (estimation, serving, panel, landing)
 
 

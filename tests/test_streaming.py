@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from pricelens.operators import fit, panel, requests
 from pricelens.sources import landed, storage, tables
 from pricelens.streaming import jobs
-from tests.oracle import _norm
+from tests.sql_compare import _norm
 
 
 def _split(spark, folder, name, out, order, parts=4):
