@@ -58,10 +58,11 @@ SUFFICIENT_STATISTIC_COLUMNS = (
 )
 
 
-def fit_statistics(cleaned: DataFrame) -> DataFrame:
+def fit_statistics(cleaned: DataFrame, keys: tuple[str, ...] = ("product",)) -> DataFrame:
     """Per product: counts, centred sums of the logs, plain means and the modal category.
 
-    ``cleaned`` holds positive prices and demands (see ``clean_observations``).
+    ``cleaned`` holds positive prices and demands (see ``clean_observations``);
+    ``keys`` are the group columns (a product, or a product and a period).
     The numeric part is one hash aggregate; the modal category comes from a
     (product, category) count aggregate. Both end partitioned by product, so
     their join needs no further shuffle. Keeping ``mode`` out of the main
@@ -71,7 +72,7 @@ def fit_statistics(cleaned: DataFrame) -> DataFrame:
     """
     x = F.log(F.col("price"))
     y = F.log(F.col("demand"))
-    numeric = cleaned.groupBy("product").agg(
+    numeric = cleaned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("price").alias("distinct_prices"),
         F.regr_sxx(y, x).alias("sxx"),
@@ -82,8 +83,8 @@ def fit_statistics(cleaned: DataFrame) -> DataFrame:
         F.min("demand").alias("min_demand"),
         F.max("demand").alias("max_demand"),
     )
-    modal = modal_category(cleaned).select("product", F.col("category").alias("modal_category"))
-    return numeric.join(modal, "product")
+    modal = modal_category(cleaned, keys).select(*keys, F.col("category").alias("modal_category"))
+    return numeric.join(modal, list(keys))
 
 
 def qualifies(settings: EstimationSettings) -> Column:
@@ -129,6 +130,7 @@ def estimates_from_statistics(
     stats: DataFrame,
     settings: EstimationSettings = DEFAULT_SETTINGS,
     interval_names: tuple[str, str] = ("ci95_low", "ci95_high"),
+    keys: tuple[str, ...] = ("product",),
 ) -> DataFrame:
     """Estimates of the qualifying products from ``fit_statistics`` output.
 
@@ -147,7 +149,7 @@ def estimates_from_statistics(
     r2 = F.col("r2_raw")
     well_fit = r2 >= settings.min_r2
     return with_se.select(
-        "product",
+        *keys,
         round_half_even(beta, 4).alias("elasticity"),
         round_half_even(beta - F.col("t") * F.col("se"), 4).alias(low_name),
         round_half_even(beta + F.col("t") * F.col("se"), 4).alias(high_name),
@@ -165,7 +167,9 @@ def estimates_from_statistics(
 
 
 def estimate_products(
-    cleaned: DataFrame, settings: EstimationSettings = DEFAULT_SETTINGS
+    cleaned: DataFrame,
+    settings: EstimationSettings = DEFAULT_SETTINGS,
+    keys: tuple[str, ...] = ("product",),
 ) -> DataFrame:
     """One estimate per qualifying product of a cleaned panel.
 
@@ -173,7 +177,7 @@ def estimate_products(
     of the same aggregate and filter its output, so the panel is grouped once
     and never joined back to its qualifying keys.
     """
-    return estimates_from_statistics(fit_statistics(cleaned), settings)
+    return estimates_from_statistics(fit_statistics(cleaned, keys), settings, keys=keys)
 
 
 def sufficient_statistics(

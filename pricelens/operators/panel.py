@@ -218,11 +218,12 @@ def product_profile(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def modal_from_counts(pairs: DataFrame) -> DataFrame:
-    """Most frequent non-null category per product from (product, category, cnt) rows.
+def modal_from_counts(pairs: DataFrame, keys: tuple[str, ...] = ("product",)) -> DataFrame:
+    """Most frequent non-null category per group from (keys..., category, cnt) rows.
 
     Keeps the value with the highest count, ties to the smallest value in
-    code-point order; all-null products get the empty string.
+    code-point order; groups whose categories are all null get the empty
+    string.
     """
     best = F.min(
         F.when(
@@ -230,7 +231,7 @@ def modal_from_counts(pairs: DataFrame) -> DataFrame:
             F.struct((-F.col("cnt")).alias("neg"), F.col("category").alias("value")),
         )
     )
-    return pairs.groupBy("product").agg(
+    return pairs.groupBy(*keys).agg(
         F.coalesce(best.getField("value"), F.lit("")).alias("category"),
         F.coalesce(F.sum(F.when(F.col("category").isNotNull(), F.col("cnt"))), F.lit(0))
         .cast("bigint")
@@ -238,14 +239,14 @@ def modal_from_counts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def modal_category(cleaned: DataFrame) -> DataFrame:
-    """Per product: the most frequent non-null category and rows carrying one.
+def modal_category(cleaned: DataFrame, keys: tuple[str, ...] = ("product",)) -> DataFrame:
+    """Per product (or other group keys): the most frequent non-null category and rows carrying one.
 
-    Counts (product, category) pairs first (combined map-side), so each
-    product's second-level state is one row per category value.
+    Counts (keys..., category) pairs first (combined map-side), so each
+    group's second-level state is one row per category value.
     """
-    pairs = cleaned.groupBy("product", "category").agg(F.count(F.lit(1)).alias("cnt"))
-    return modal_from_counts(pairs)
+    pairs = cleaned.groupBy(*keys, "category").agg(F.count(F.lit(1)).alias("cnt"))
+    return modal_from_counts(pairs, keys)
 
 
 def constant_price_products(cleaned: DataFrame) -> DataFrame:

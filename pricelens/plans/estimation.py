@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import catalogue, cross_price, fit, panel, pooling, requests, scenarios
+from pricelens.operators import (
+    catalogue,
+    cross_price,
+    fit,
+    panel,
+    periods,
+    pooling,
+    requests,
+    scenarios,
+)
 from pricelens.operators.fit import ESTIMATE_COLUMNS
 from pricelens.plans.locations import estimate_store, output_folder
 from pricelens.settings import DEFAULT_SETTINGS, STRICT_SETTINGS, EstimationSettings
@@ -134,3 +143,9 @@ def cross_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """Own and cross-price slopes against each product's category substitutes."""
     cleaned = panel.clean_observations(tables.observations(spark, folder))
     return cross_price.cross_price_elasticity(cleaned, DEFAULT_SETTINGS)
+
+
+def elasticity_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and UTC quarter seen: the estimate and its change from the previous quarter."""
+    cleaned = panel.clean_observations(tables.observations(spark, folder))
+    return periods.estimate_by_quarter(cleaned, DEFAULT_SETTINGS)
