@@ -149,3 +149,9 @@ def elasticity_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and UTC quarter seen: the estimate and its change from the previous quarter."""
     cleaned = panel.clean_observations(tables.observations(spark, folder))
     return periods.estimate_by_quarter(cleaned, DEFAULT_SETTINGS)
+
+
+def elasticity_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and merchant: the estimate of that seller's observations."""
+    cleaned = panel.clean_observations(tables.observations(spark, folder))
+    return periods.estimate_by_merchant(cleaned, DEFAULT_SETTINGS)
