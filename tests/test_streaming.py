@@ -68,11 +68,39 @@ def test_streaming_request_scoring(spark, sf001, scratch):
     cols = list(requests.SCORED_COLUMNS)
     assert _rows(got, cols) == _rows(want, cols)
     assert got.select("request_id").distinct().count() == got.count()
+    again = jobs.run_streaming_request_scoring(spark, source, stored, settings)
+    assert _rows(again, cols) == _rows(want, cols)
 
 
 def test_streaming_csv_ingest(spark, sf001, scratch):
     source = _split(spark, sf001, tables.LANDED_FILES, os.path.join(scratch, "in"), ["landed_at", "file_id"])
-    got = jobs.run_streaming_csv_ingest(spark, source, jobs.StreamSettings(os.path.join(scratch, "i"), 1))
+    settings = jobs.StreamSettings(os.path.join(scratch, "i"), 1)
+    got = jobs.run_streaming_csv_ingest(spark, source, settings)
     want = landed.loaded_records(tables.landed_files(spark, sf001))
     cols = list(landed.RECORD_COLUMNS)
     assert _rows(got, cols) == _rows(want, cols)
+    again = jobs.run_streaming_csv_ingest(spark, source, settings)
+    assert _rows(again, cols) == _rows(want, cols)
+
+
+def test_streaming_estimates_resume_after_new_files(spark, sf0001, scratch):
+    obs = tables.observations(spark, sf0001)
+    ranked = obs.withColumn("_part", F.ntile(4).over(Window.orderBy("ingested_at", "record_id")))
+    landing = os.path.join(scratch, "landing")
+
+    def land(parts):
+        for p in parts:
+            ranked.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(
+                os.path.join(landing, f"part{p}")
+            )
+
+    settings = jobs.StreamSettings(os.path.join(scratch, "job"), max_files_per_trigger=1)
+    source = os.path.join(landing, "part*")
+    land([1, 2])
+    first = jobs.run_streaming_estimates(spark, source, settings)
+    land([3, 4])
+    final = jobs.run_streaming_estimates(spark, source, settings)
+    cols = list(fit.ESTIMATE_COLUMNS)
+    batch = fit.estimate_products(panel.clean_observations(obs))
+    assert _rows(final.select(*cols), cols) == _rows(batch, cols)
+    assert first.count() <= final.count()
