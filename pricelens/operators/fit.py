@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import round_half_even, safe_divide
-from pricelens.operators.panel import modal_category
 from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
 
 ESTIMATE_COLUMNS = (
@@ -63,16 +62,15 @@ def fit_statistics(cleaned: DataFrame, keys: tuple[str, ...] = ("product",)) ->
 
     ``cleaned`` holds positive prices and demands (see ``clean_observations``);
     ``keys`` are the group columns (a product, or a product and a period).
-    The numeric part is one hash aggregate; the modal category comes from a
-    (product, category) count aggregate. Both end partitioned by product, so
-    their join needs no further shuffle. Keeping ``mode`` out of the main
-    aggregate keeps it a ``HashAggregate``: ``mode`` would turn it into an
-    ``ObjectHashAggregate`` that falls back to sorting its input once a task
-    sees more than a few hundred groups.
+    Everything is one aggregate over one scan of the panel. ``mode`` (ties
+    to the smallest value) makes it an ``ObjectHashAggregate``, whose partial
+    aggregation sorts its input once a task holds many groups; measured, that
+    costs no more than a second scan for a separate category count, and at
+    scale reading the panel once is what matters.
     """
     x = F.log(F.col("price"))
     y = F.log(F.col("demand"))
-    numeric = cleaned.groupBy(*keys).agg(
+    return cleaned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("price").alias("distinct_prices"),
         F.regr_sxx(y, x).alias("sxx"),
@@ -82,9 +80,8 @@ def fit_statistics(cleaned: DataFrame, keys: tuple[str, ...] = ("product",)) ->
         F.avg("demand").alias("mean_demand"),
         F.min("demand").alias("min_demand"),
         F.max("demand").alias("max_demand"),
+        F.mode("category", True).alias("modal_category"),
     )
-    modal = modal_category(cleaned, keys).select(*keys, F.col("category").alias("modal_category"))
-    return numeric.join(modal, list(keys))
 
 
 def qualifies(settings: EstimationSettings) -> Column:
