@@ -116,22 +116,26 @@ def scenario_report(estimates: DataFrame) -> DataFrame:
     )
 
 
-def best_price_step(estimates: DataFrame) -> DataFrame:
-    """Per reliable product, the step with the highest rounded revenue change.
+def best_step(elasticity: Column) -> Column:
+    """Struct (rev, near_zero, low, step) of the step with the highest rounded revenue change.
 
     All 15 steps are evaluated inside the row as an array and the best one
     taken with ``array_max`` over (revenue, -|step|, -step): ties go to the
     step nearest 0, then to the lower step. No explode, no shuffle.
     """
-    e = F.col("elasticity")
 
     def outcome(step: Column) -> Column:
-        rev = revenue_change_pct(price_ratio(step / F.lit(100.0)), e)
+        rev = revenue_change_pct(price_ratio(step / F.lit(100.0)), elasticity)
         return F.struct(
             rev.alias("rev"), (-F.abs(step)).alias("near_zero"), (-step).alias("low"), step.alias("step")
         )
 
-    best = F.array_max(F.transform(_steps(), outcome))
+    return F.array_max(F.transform(_steps(), outcome))
+
+
+def best_price_step(estimates: DataFrame) -> DataFrame:
+    """Per reliable product, the step with the highest rounded revenue change."""
+    best = best_step(F.col("elasticity"))
     return estimates.where(F.col("reliable")).select(
         "product",
         "elasticity",
@@ -140,6 +144,38 @@ def best_price_step(estimates: DataFrame) -> DataFrame:
     )
 
 
+def category_discount_opportunity(estimates: DataFrame) -> DataFrame:
+    """Per category: baseline revenue of reliable products and revenue at each one's best step.
+
+    Baseline revenue is avg_price * avg_demand; at a product's best step
+    (as in ``best_price_step``) it becomes baseline * ratio^(1 + e),
+    unrounded. Counts say how many products the best step discounts, raises
+    or holds. One aggregate per category after a per-row evaluation.
+    """
+    best = best_step(F.col("elasticity"))
+    step = best.getField("step")
+    baseline = F.col("avg_price") * F.col("avg_demand")
+    at_best = baseline * F.pow(
+        price_ratio(step / F.lit(100.0)), F.col("elasticity") + F.lit(1.0)
+    )
+    per_product = estimates.where(F.col("reliable")).select(
+        "category", step.alias("step"), baseline.alias("baseline"), at_best.alias("at_best")
+    )
+    totals = per_product.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(F.col("step") < 0).alias("discounted"),
+        F.count_if(F.col("step") > 0).alias("raised"),
+        F.count_if(F.col("step") == 0).alias("held"),
+        F.sum("baseline").alias("baseline_revenue"),
+        F.sum("at_best").alias("best_step_revenue"),
+    )
+    gain = F.when(
+        F.col("baseline_revenue") != 0,
+        round_half_even((F.col("best_step_revenue") / F.col("baseline_revenue") - 1.0) * 100.0, 1),
+    ).otherwise(F.lit(0.0))
+    return totals.select("*", gain.alias("gain_pct"))
+
+
 def blanket_vs_targeted(estimates: DataFrame, price_change: float = -0.10) -> DataFrame:
     """Baseline-weighted revenue of a discount on all reliable products against elastic ones only."""
     reliable = estimates.where(F.col("reliable"))

@@ -110,6 +110,11 @@ def best_price_step(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.best_price_step(tables.stored_estimates(spark, folder))
 
 
+def category_discount_opportunity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: revenue gain if every reliable stored product moved to its best step."""
+    return scenarios.category_discount_opportunity(tables.stored_estimates(spark, folder))
+
+
 def blanket_vs_targeted_discount(spark: SparkSession, folder: str) -> DataFrame:
     """A 10% discount on all reliable stored products against elastic ones only."""
     return scenarios.blanket_vs_targeted(tables.stored_estimates(spark, folder), -0.10)
