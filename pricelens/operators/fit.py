@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import round_half_even, safe_divide
+from pricelens.operators.panel import modal_category
 from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
 
 ESTIMATE_COLUMNS = (
@@ -62,15 +63,19 @@ def fit_statistics(cleaned: DataFrame, keys: tuple[str, ...] = ("product",)) ->
 
     ``cleaned`` holds positive prices and demands (see ``clean_observations``);
     ``keys`` are the group columns (a product, or a product and a period).
-    Everything is one aggregate over one scan of the panel. ``mode`` (ties
-    to the smallest value) makes it an ``ObjectHashAggregate``, whose partial
-    aggregation sorts its input once a task holds many groups; measured, that
-    costs no more than a second scan for a separate category count, and at
-    scale reading the panel once is what matters.
+    The numeric part is one hash aggregate; the modal category comes from a
+    (keys, category) count aggregate, left-joined on the keys (every group of
+    the numeric part has a category row). Keeping ``mode`` out of the numeric
+    aggregate keeps it a ``HashAggregate``: ``mode`` would make it an
+    ``ObjectHashAggregate`` that sorts its input once a task holds more than
+    a few hundred groups, which measured slower than the second pruned scan.
+    A job that never reads the category (summaries, scenarios) gets the
+    category branch removed by the optimizer, since the left join's right
+    side is unique on the keys.
     """
     x = F.log(F.col("price"))
     y = F.log(F.col("demand"))
-    return cleaned.groupBy(*keys).agg(
+    numeric = cleaned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("price").alias("distinct_prices"),
         F.regr_sxx(y, x).alias("sxx"),
@@ -80,8 +85,9 @@ def fit_statistics(cleaned: DataFrame, keys: tuple[str, ...] = ("product",)) ->
         F.avg("demand").alias("mean_demand"),
         F.min("demand").alias("min_demand"),
         F.max("demand").alias("max_demand"),
-        F.mode("category", True).alias("modal_category"),
     )
+    modal = modal_category(cleaned, keys).select(*keys, F.col("category").alias("modal_category"))
+    return numeric.join(modal, list(keys), "left")
 
 
 def qualifies(settings: EstimationSettings) -> Column:

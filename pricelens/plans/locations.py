@@ -1,8 +1,9 @@
 """Where jobs keep their stored outputs.
 
 Every job writes under the session's shared working folder (see
-``pricelens.session.work_root``), in a sub-folder named for the job and the
-source folder it read, so runs over different panels never mix.
+``pricelens.session.work_root``), in a sub-folder named for the output scope
+(``spark.pricelens.scope``), the job and the source folder it read, so runs
+over different panels or in different environments never mix.
 """
 
 from __future__ import annotations
@@ -11,14 +12,14 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-from pricelens.session import work_root
+from pricelens.session import output_scope, work_root
 from pricelens.sources.storage import EstimateStore
 
 
 def output_folder(spark: SparkSession, source_folder: str, job: str) -> str:
     """Folder for ``job``'s outputs over ``source_folder``."""
     tag = hashlib.sha1(source_folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/{job}/{tag}"
+    return f"{work_root(spark)}/{output_scope(spark)}/{job}/{tag}"
 
 
 def estimate_store(spark: SparkSession, source_folder: str, job: str = "estimates") -> EstimateStore:

@@ -15,6 +15,11 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Runtime setting naming a sub-folder for job outputs (stored runs, stream
+# state), so independent environments can share one checkpoint folder.
+SCOPE_KEY = "spark.pricelens.scope"
+DEFAULT_SCOPE = "default"
+
 # Session options the jobs are written for: adaptive execution (runtime
 # broadcast of small aggregated sides, skew-join splitting, partition
 # coalescing), UTC timestamps, Arrow for the few pandas-backed steps.
@@ -49,9 +54,9 @@ def _is_local(spark: SparkSession) -> bool:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored runs, checkpoints and stream progress.
 
-    Taken from ``spark.checkpoint.dir``. When it is unset, a local session
-    gets a fresh folder (set as its checkpoint folder too); any other session
-    must name one.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a local session gets a fresh folder, set as its
+    checkpoint folder; any other session must name one.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not configured:
@@ -64,9 +69,13 @@ def work_root(spark: SparkSession) -> str:
             "stored runs and stream progress are written there."
         )
     folder = tempfile.mkdtemp(prefix="pricelens-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def output_scope(spark: SparkSession) -> str:
+    """The output scope of this session (``spark.pricelens.scope``, default ``default``)."""
+    return spark.conf.get(SCOPE_KEY, DEFAULT_SCOPE) or DEFAULT_SCOPE
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -32,11 +32,19 @@ def test_no_python_evaluation(spark, sf001, job):
     assert not any(node in text for node in PYTHON_NODES), text
 
 
-def test_fit_reads_the_panel_once_with_two_shuffles(spark, sf001):
+def test_fit_plan_is_hash_aggregates_with_pruned_scans(spark, sf001):
     df = estimation.fresh_estimates(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<product:string,category:string,price:string,demand:string>" in text
+    assert "ObjectHashAggregate" not in text
+    # Two-level numeric aggregate (product+price, then product) and two-level
+    # category count (product+category, then product); the join adds none.
+    assert text.count("Exchange hashpartitioning") == 4
+    assert "Exchange hashpartitioning(product#" in text
+
+
+def test_jobs_without_category_read_the_panel_once(spark, sf001):
+    df = estimation.catalogue_summary(spark, sf001)
+    text = df._jdf.queryExecution().executedPlan().toString()
     assert text.count("FileScan parquet") == 1
-    # Two-level aggregate: (product, price), then product.
     assert text.count("Exchange hashpartitioning") == 2
-    assert "Exchange hashpartitioning(product#" in text
