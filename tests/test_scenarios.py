@@ -95,3 +95,27 @@ def test_strict_scoring_fails_on_unknown_product(spark):
         requests.score_requests(reqs, est, strict=True).collect()
     only_known = reqs.where("product = 'a'")
     assert requests.score_requests(only_known, est, strict=True).count() == 1
+
+
+def test_rankings_on_empty_and_single_inputs(spark):
+    from pricelens.operators import catalogue
+
+    one = _estimates(spark, [("a", -2.0, -2.5, -1.5, 0.5, 20, 10.0, 5.0, "c", True, True, True)])
+    none = one.where("false")
+    assert scenarios.discount_winners(none).count() == 0
+    assert catalogue.list_products(none).count() == 0
+    assert [tuple(r) for r in catalogue.list_products(one).collect()] == [("a", 1)]
+    assert scenarios.discount_winners(one).first()["rank"] == 1
+    assert scenarios.first_reliable_discount(none).count() == 0
+
+
+def test_positions_follow_the_sort_order(spark):
+    from pricelens.operators import catalogue
+
+    rows = [(f"p{i:03d}", float((i * 37) % 11)) for i in range(200)]
+    df = spark.createDataFrame(rows, "product string, v double").repartition(7)
+    ranked = catalogue.positions(df, [F.col("v").desc(), F.col("product").asc()], "pos").collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    got = sorted(((r["product"], r["v"], r["pos"]) for r in ranked), key=lambda r: r[2])
+    assert [g[:2] for g in got] == want
+    assert [g[2] for g in got] == list(range(1, 201))
