@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: each takes and returns lazy DataFrames."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and the state tables they keep."""
