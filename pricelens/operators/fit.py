@@ -106,10 +106,15 @@ def slope_columns(settings: EstimationSettings) -> list[Column]:
     """
     flat = F.col("flat")
     beta = F.when(flat, F.lit(0.0)).otherwise(safe_divide(F.col("sxy"), F.col("sxx")))
+    # A vanishing denominator (log demand constant to double precision even
+    # though demand is not) gives a fit score of 0, not a missing one.
     r2 = F.when(flat, F.lit(0.0)).otherwise(
         F.least(
             F.lit(1.0),
-            safe_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy")),
+            F.coalesce(
+                safe_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy")),
+                F.lit(0.0),
+            ),
         )
     )
     se = F.when(flat | (F.col("n") == 2), F.lit(0.0)).otherwise(

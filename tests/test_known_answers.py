@@ -80,3 +80,17 @@ def test_rescaling_price_and_demand_keeps_slopes(spark):
     a = {r["product"]: r["elasticity"] for r in fit.estimate_products(panel.clean_observations(base)).collect()}
     b = {r["product"]: r["elasticity"] for r in fit.estimate_products(panel.clean_observations(scaled)).collect()}
     assert a == pytest.approx(b, abs=1e-4)
+
+
+def test_constant_log_demand_scores_zero(spark):
+    import math
+
+    from tests.panels import RAW_SCHEMA, raw_rows
+
+    low, high = 1e15, 1e15 + 0.125
+    assert low != high and math.log(low) == math.log(high)
+    prices = [1.0, 2.0, 3.0] * 4
+    rows = raw_rows({"same_log": [low, high] * 6}, prices=prices)
+    est = fit.estimate_products(panel.clean_observations(spark.createDataFrame(rows, RAW_SCHEMA))).first()
+    assert (est["elasticity"], est["r2"], est["ci95_low"], est["ci95_high"]) == (0.0, 0.0, 0.0, 0.0)
+    assert not est["well_fit"] and not est["reliable"]
