@@ -23,8 +23,18 @@ BROADCAST_ID_LIMIT = 2_000_000
 
 
 def scan_csv_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Observation records parsed from every readable, well-formed landed file."""
-    return landed.scan_csv_observations(tables.landed_files(spark, folder))
+    """Observation records parsed from every readable, well-formed landed file.
+
+    The files are parsed once into the job's folder; the files rejected for
+    a record longer than their header are written beside the records.
+    """
+    out = output_folder(spark, folder, "csv_scan")
+    files = tables.landed_files(spark, folder)
+    landed.parse_landed_files(files).write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    rejected = landed.rejected_files(parsed).join(files.select("file_id", "path"), "file_id")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
+    return parsed.where(F.col("record_no").isNotNull()).select(*landed.RECORD_COLUMNS)
 
 
 def source_fingerprint(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,3 +94,16 @@ def test_staging_skips_staged_files(spark, scratch):
     again = stage_files(spark, both, scratch)
     assert again.count() == 2
     assert {bytes(r["content"]) for r in again.collect()} == {b"x", b"y"}
+
+
+def test_scan_job_records_rejected_files(spark, sf001):
+    import os
+
+    from pricelens.plans import landing
+    from pricelens.plans.locations import output_folder
+
+    records = landing.scan_csv_observations(spark, sf001)
+    direct = landed.scan_csv_observations(spark.read.parquet(os.path.join(sf001, "landed_files.parquet")))
+    assert records.count() == direct.count()
+    rejected = spark.read.parquet(f"{output_folder(spark, sf001, 'csv_scan')}/rejected_files")
+    assert set(rejected.columns) == {"file_id", "path"}
