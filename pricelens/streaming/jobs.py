@@ -4,8 +4,9 @@ Every job reads its input as a file stream, keeps its progress in a
 checkpoint folder and writes its output so that a restart after a stop
 neither loses nor repeats rows:
 
-* stateful aggregates live in Spark's state store (checkpointed) and their
-  changed keys are folded into a ``VersionedTable`` per micro-batch;
+* stateful aggregates live in Spark's state store (checkpointed) and the
+  rows of their changed keys are folded into a ``VersionedTable`` per
+  micro-batch;
 * row outputs go to a Parquet file sink, whose commit log makes appends
   exactly-once, or to a per-micro-batch folder that a replay overwrites.
 
@@ -25,8 +26,7 @@ from pricelens.functions.numeric import parse_decimal
 from pricelens.operators import panel, requests
 from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
 from pricelens.sources import landed
-from pricelens.sources.storage import EstimateStore
-from pricelens.streaming.cells import CELL_KEYS, cells, estimates_from_cells
+from pricelens.operators.fit import estimates_from_statistics
 from pricelens.streaming.sources import VersionedTable, read_stream
 
 OBSERVATION_SCHEMA = T.StructType(
@@ -87,6 +87,31 @@ def _run(writer, settings: StreamSettings) -> None:
     query.awaitTermination()
 
 
+def product_state_aggregates() -> list:
+    """Per-product streaming state: everything the fit needs, mergeable across micro-batches.
+
+    The centred co-moments (``regr_*``), means, extremes and the category
+    mode are ordinary aggregates that Spark's state store merges batch
+    after batch; the distinct prices are kept as the set of the product's
+    prices (bounded by its price points, not its rows), since distinct
+    counts are not mergeable.
+    """
+    x = F.log(F.col("price"))
+    y = F.log(F.col("demand"))
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.size(F.collect_set("price")).cast("bigint").alias("distinct_prices"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+        F.avg("price").alias("mean_price"),
+        F.avg("demand").alias("mean_demand"),
+        F.min("demand").alias("min_demand"),
+        F.max("demand").alias("max_demand"),
+        F.mode("category", True).alias("modal_category"),
+    ]
+
+
 def run_streaming_estimates(
     spark: SparkSession,
     source: str,
@@ -95,30 +120,25 @@ def run_streaming_estimates(
 ) -> DataFrame:
     """Keep per-product estimates current while observation rows stream in.
 
-    State is the cells of the cleaned rows (Spark streaming aggregation,
-    update mode). Each micro-batch folds the changed cells into the cells
-    table and publishes fresh estimates of every qualifying product. Rows
-    are never dropped for lateness: no watermark is used.
+    The state is one row of fit statistics per product (Spark streaming
+    aggregation, update mode), so each micro-batch emits only the products
+    its rows touched. Their estimates are recomputed from the merged state
+    and replace the stored ones; a product that qualifies keeps qualifying,
+    since its rows and prices only grow. Rows are never dropped for
+    lateness: no watermark is used.
     """
     stream = read_stream(spark, source, OBSERVATION_SCHEMA, settings.max_files_per_trigger)
-    cell_stream = cells(panel.clean_observations(stream))
-    cell_table = VersionedTable(spark, f"{settings.work}/cells", CELL_KEYS)
-    store = EstimateStore(spark, f"{settings.work}/estimates")
+    stats = panel.clean_observations(stream).groupBy("product").agg(*product_state_aggregates())
+    table = VersionedTable(spark, f"{settings.work}/estimates", ("product",))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        current = cell_table.upsert(batch, batch_id)
-        path = store.begin_run(f"batch{batch_id:09d}")
-        estimates_from_cells(current, estimation).write.mode("overwrite").parquet(
-            f"{path}/estimates"
-        )
-        store.publish(path)
+        table.upsert(estimates_from_statistics(batch, estimation), batch_id)
 
-    _run(cell_stream.writeStream.outputMode("update").foreachBatch(fold), settings)
-    if not store.has_run():
-        return estimates_from_cells(
-            spark.createDataFrame([], cell_stream.schema), estimation
-        )
-    return store.estimates()
+    _run(stats.writeStream.outputMode("update").foreachBatch(fold), settings)
+    current = table.current()
+    if current is None:
+        return estimates_from_statistics(spark.createDataFrame([], stats.schema), estimation)
+    return current
 
 
 def run_streaming_panel_counts(
