@@ -149,8 +149,9 @@ def run_streaming_panel_counts(
 ) -> DataFrame:
     """Running per-product raw and valid row counts and distinct valid prices.
 
-    The streaming state is one count per (product, valid price or null); the
-    per-product figures are derived from that table after each micro-batch.
+    The streaming state is one row per product (its counts and the set of
+    its valid prices); each micro-batch republishes only the products it
+    touched.
     """
     stream = read_stream(spark, source, OBSERVATION_SCHEMA, settings.max_files_per_trigger)
     price = parse_decimal(F.col("price"))
@@ -158,39 +159,42 @@ def run_streaming_panel_counts(
     counts = (
         stream.where(F.col("product").isNotNull())
         .select("product", F.when(valid, price).alias("valid_price"))
-        .groupBy("product", "valid_price")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("product")
+        .agg(
+            F.count(F.lit(1)).alias("raw_rows"),
+            F.count("valid_price").alias("valid_rows"),
+            F.size(F.collect_set("valid_price")).cast("bigint").alias("distinct_prices"),
+        )
     )
-    table = VersionedTable(spark, f"{settings.work}/counts", ("product", "valid_price"))
+    table = VersionedTable(spark, f"{settings.work}/counts", ("product",))
     _run(
         counts.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: table.upsert(batch, batch_id)
+            lambda batch, batch_id: table.upsert(with_qualifies(batch, estimation), batch_id)
         ),
         settings,
     )
     current = table.current()
     if current is None:
-        current = spark.createDataFrame(
-            [], "product string, valid_price double, rows bigint"
+        empty = spark.createDataFrame(
+            [], "product string, raw_rows bigint, valid_rows bigint, distinct_prices bigint"
         )
-    return panel_counts_from_table(current, estimation)
+        return with_qualifies(empty, estimation)
+    return current
 
 
-def panel_counts_from_table(
+def with_qualifies(
     counts: DataFrame, estimation: EstimationSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Per product: raw rows, valid rows, distinct valid prices, qualifies."""
-    per_product = counts.groupBy("product").agg(
-        F.sum("rows").cast("bigint").alias("raw_rows"),
-        F.coalesce(F.sum(F.when(F.col("valid_price").isNotNull(), F.col("rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("valid_rows"),
-        F.count("valid_price").alias("distinct_prices"),
-    )
-    return per_product.withColumn(
-        "qualifies",
-        (F.col("valid_rows") >= estimation.min_observations)
-        & (F.col("distinct_prices") >= estimation.min_price_points),
+    """Per-product counts with ``qualifies`` (enough valid rows and distinct prices)."""
+    return counts.select(
+        "product",
+        "raw_rows",
+        "valid_rows",
+        "distinct_prices",
+        (
+            (F.col("valid_rows") >= estimation.min_observations)
+            & (F.col("distinct_prices") >= estimation.min_price_points)
+        ).alias("qualifies"),
     )
 
 
