@@ -20,7 +20,7 @@ from pricelens.operators import (
     scenarios,
 )
 from pricelens.operators.fit import ESTIMATE_COLUMNS
-from pricelens.plans.locations import estimate_store, output_folder
+from pricelens.plans.locations import estimate_store, new_run_folder
 from pricelens.settings import DEFAULT_SETTINGS, STRICT_SETTINGS, EstimationSettings
 from pricelens.sources import storage, tables
 
@@ -104,7 +104,7 @@ def upsert_estimates(spark: SparkSession, folder: str) -> DataFrame:
     merged = storage.upsert(tables.stored_estimates(spark, folder), fresh_estimates(spark, folder))
     store = estimate_store(spark, folder, "merged_estimates")
     path = store.begin_run()
-    merged.write.mode("overwrite").parquet(f"{path}/estimates")
+    merged.write.mode("errorifexists").parquet(f"{path}/estimates")
     store.publish(path)
     return spark.read.parquet(f"{store.current_run()}/estimates")
 
@@ -124,12 +124,12 @@ def score_requests_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
     Requests without a fresh estimate are written beside the scored table.
     """
-    out = output_folder(spark, folder, "end_to_end_scoring")
+    out = new_run_folder(spark, folder, "end_to_end_scoring")
     # The fit runs once: its result is written, then read by both outputs.
-    fresh_estimates(spark, folder).write.mode("overwrite").parquet(f"{out}/estimates")
+    fresh_estimates(spark, folder).write.mode("errorifexists").parquet(f"{out}/estimates")
     fresh = spark.read.parquet(f"{out}/estimates")
     reqs = tables.price_requests(spark, folder)
-    requests.request_rejections(reqs, fresh).write.mode("overwrite").parquet(f"{out}/unscored")
+    requests.request_rejections(reqs, fresh).write.mode("errorifexists").parquet(f"{out}/unscored")
     return requests.score_requests(reqs, fresh)
 
 

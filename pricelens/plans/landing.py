@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import fit, panel
 from pricelens.operators.fit import ESTIMATE_COLUMNS
-from pricelens.plans.locations import estimate_store, output_folder
+from pricelens.plans.locations import estimate_store, new_run_folder, output_folder
 from pricelens.sources import landed, tables
+from pricelens.sources.storage import EstimateStore
 
 # Beyond this many already-staged ids, skipping them uses a shuffle join
 # rather than a broadcast of the id list.
@@ -28,12 +29,12 @@ def scan_csv_observations(spark: SparkSession, folder: str) -> DataFrame:
     The files are parsed once into the job's folder; the files rejected for
     a record longer than their header are written beside the records.
     """
-    out = output_folder(spark, folder, "csv_scan")
+    out = new_run_folder(spark, folder, "csv_scan")
     files = tables.landed_files(spark, folder)
-    landed.parse_landed_files(files).write.mode("overwrite").parquet(f"{out}/parsed")
+    landed.parse_landed_files(files).write.mode("errorifexists").parquet(f"{out}/parsed")
     parsed = spark.read.parquet(f"{out}/parsed")
     rejected = landed.rejected_files(parsed).join(files.select("file_id", "path"), "file_id")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected_files")
     return parsed.where(F.col("record_no").isNotNull()).select(*landed.RECORD_COLUMNS)
 
 
@@ -52,26 +53,22 @@ def csv_drop_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return landed.load_report(tables.landed_files(spark, folder))
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def stage_files(spark: SparkSession, files: DataFrame, raw_zone: str, force: bool = False) -> DataFrame:
-    """Copy each readable file into ``raw_zone`` once; return the staged manifest.
-
-    Files already staged are skipped unless ``force``; files without content
-    are written to a ``missing`` report instead. Each stage is one appending
-    Spark job, committed whole or not at all, so a rerun after a stop stages
-    exactly the files still missing. The id list of staged files is
-    broadcast only after its size is checked against ``BROADCAST_ID_LIMIT``.
+    """Copy each readable file into ``raw_zone`` once; return the staged files.
+
+    Staged files form a generation: the first staging (or a forced one)
+    writes a complete new generation and publishes it through the zone's
+    manifest; later stagings append only the files the current generation
+    lacks. Each write is one committed Spark job, so a rerun after a stop
+    stages exactly what is still missing and never a second copy; nothing
+    staged is ever deleted or overwritten. Files without content are written
+    to a ``missing`` report of this staging instead. The id list of staged
+    files is broadcast only after its size is checked against
+    ``BROADCAST_ID_LIMIT``.
     """
-    staged_path = f"{raw_zone}/files"
-    landed.missing_content(files).write.mode("overwrite").parquet(f"{raw_zone}/missing")
+    generations = EstimateStore(spark, raw_zone)
+    stamp = generations.begin_run("missing").rsplit("/", 1)[-1]
+    landed.missing_content(files).write.mode("errorifexists").parquet(f"{raw_zone}/missing/{stamp}")
     readable = files.where(F.col("content").isNotNull()).select(
         "file_id",
         "path",
@@ -80,16 +77,17 @@ def stage_files(spark: SparkSession, files: DataFrame, raw_zone: str, force: boo
         landed.sha256_hex(F.col("content")).alias("sha256"),
         "content",
     )
-    existing = None if force else _read_if_present(spark, staged_path)
-    if existing is None:
-        readable.write.mode("overwrite").parquet(staged_path)
+    if force or not generations.has_run():
+        path = generations.begin_run("staged")
+        readable.write.mode("errorifexists").parquet(f"{path}/files")
+        generations.publish(path)
     else:
-        ids = existing.select("file_id").distinct()
+        path = generations.current_run()
+        ids = spark.read.parquet(f"{path}/files").select("file_id").distinct()
         if ids.count() <= BROADCAST_ID_LIMIT:
             ids = F.broadcast(ids)
-        todo = readable.join(ids, "file_id", "left_anti")
-        todo.write.mode("append").parquet(staged_path)
-    return spark.read.parquet(staged_path)
+        readable.join(ids, "file_id", "left_anti").write.mode("append").parquet(f"{path}/files")
+    return spark.read.parquet(f"{generations.current_run()}/files")
 
 
 def stage_raw_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +107,9 @@ def estimate_from_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = output_folder(spark, folder, "csv_drops")
     staged = stage_files(spark, tables.landed_files(spark, folder), f"{work}/raw_zone")
-    landed.parse_landed_files(staged).write.mode("overwrite").parquet(f"{work}/parsed")
-    parsed = spark.read.parquet(f"{work}/parsed")
+    run = new_run_folder(spark, folder, "csv_drops")
+    landed.parse_landed_files(staged).write.mode("errorifexists").parquet(f"{run}/parsed")
+    parsed = spark.read.parquet(f"{run}/parsed")
     digests = staged.select("file_id", "path", "landed_at", "bytes", "sha256")
     # Digests of all landed files without reading their bytes again: metadata
     # of every file, with size and digest taken from the staged copy.

@@ -9,6 +9,8 @@ over different panels or in different environments never mix.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,12 @@ def output_folder(spark: SparkSession, source_folder: str, job: str) -> str:
     return f"{work_root(spark)}/{output_scope(spark)}/{job}/{tag}"
 
 
+def new_run_folder(spark: SparkSession, source_folder: str, job: str) -> str:
+    """A fresh folder for one run of ``job``: nothing earlier is ever replaced."""
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{output_folder(spark, source_folder, job)}/runs/{stamp}"
+
+
 def estimate_store(spark: SparkSession, source_folder: str, job: str = "estimates") -> EstimateStore:
     """The run store of estimation job ``job`` over ``source_folder``."""
     return EstimateStore(spark, output_folder(spark, source_folder, job))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import approx, fit, observations, panel
-from pricelens.plans.locations import output_folder
+from pricelens.plans.locations import new_run_folder
 from pricelens.settings import DEFAULT_SETTINGS
 from pricelens.sources import tables
 
@@ -32,11 +32,11 @@ def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows with their first failing reason, written to a quarantine table.
 
-    The table is replaced as a whole by each run; it is returned as stored.
+    Each run writes its own quarantine table; it is returned as stored.
     """
     rejected = panel.quarantine_invalid_rows(tables.observations(spark, folder))
-    path = f"{output_folder(spark, folder, 'quarantine')}/invalid_rows"
-    rejected.write.mode("overwrite").parquet(path)
+    path = f"{new_run_folder(spark, folder, 'quarantine')}/invalid_rows"
+    rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import approx, catalogue, requests, scenarios
-from pricelens.plans.locations import output_folder
+from pricelens.plans.locations import new_run_folder
 from pricelens.sources import storage, tables
 
 
@@ -57,16 +57,16 @@ def model_card(spark: SparkSession, folder: str) -> DataFrame:
         dataset=storage.DEFAULT_DATASET,
         data_sha256=storage.UNKNOWN_DIGEST,
     )
-    return storage.write_model_card(card, f"{output_folder(spark, folder, 'model_card')}/card")
+    return storage.write_model_card(card, f"{new_run_folder(spark, folder, 'model_card')}/card")
 
 
 def score_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Score every request against the stored estimates; write scored and unscored tables."""
     stored = _stored(spark, folder)
     reqs = tables.price_requests(spark, folder)
-    out = output_folder(spark, folder, "request_scoring")
-    requests.request_rejections(reqs, stored).write.mode("overwrite").parquet(f"{out}/unscored")
-    requests.score_requests(reqs, stored).write.mode("overwrite").parquet(f"{out}/scored")
+    out = new_run_folder(spark, folder, "request_scoring")
+    requests.request_rejections(reqs, stored).write.mode("errorifexists").parquet(f"{out}/unscored")
+    requests.score_requests(reqs, stored).write.mode("errorifexists").parquet(f"{out}/scored")
     return spark.read.parquet(f"{out}/scored")
 
 
@@ -74,9 +74,9 @@ def lookup_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """The stored estimate record of each request whose product is known."""
     stored = _stored(spark, folder)
     reqs = tables.price_requests(spark, folder)
-    out = output_folder(spark, folder, "request_lookup")
+    out = new_run_folder(spark, folder, "request_lookup")
     requests.request_rejections(reqs, stored).where("reason != 'null_price_change'").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{out}/unmatched")
     return requests.lookup_estimates(reqs, stored)
 

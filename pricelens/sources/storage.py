@@ -202,7 +202,7 @@ def model_card(
 
 def write_model_card(card: DataFrame, path: str) -> DataFrame:
     """Write the card as a JSON document (null fields kept) and read it back."""
-    card.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    card.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return card.sparkSession.read.schema(CARD_TYPE).json(path)
 
 
@@ -277,14 +277,14 @@ class EstimateStore:
         are then derived from the written table, not from the fit again.
         """
         path = self.begin_run()
-        with_schema_version(estimates).write.mode("overwrite").parquet(f"{path}/estimates")
+        with_schema_version(estimates).write.mode("errorifexists").parquet(f"{path}/estimates")
         written = self.spark.read.parquet(f"{path}/estimates")
-        catalogue_summary(written).coalesce(1).write.mode("overwrite").parquet(f"{path}/summary")
+        catalogue_summary(written).coalesce(1).write.mode("errorifexists").parquet(f"{path}/summary")
         write_model_card(
             model_card(written, created_at, dataset, data_sha256), f"{path}/model_card"
         )
         for name, df in (extra or {}).items():
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            df.write.mode("errorifexists").parquet(f"{path}/{name}")
         return self.publish(path)
 
     def estimates(self) -> DataFrame:

@@ -8,7 +8,8 @@ neither loses nor repeats rows:
   rows of their changed keys are folded into a ``VersionedTable`` per
   micro-batch;
 * row outputs go to a Parquet file sink, whose commit log makes appends
-  exactly-once, or to a per-micro-batch folder that a replay overwrites.
+  exactly-once, or to a per-micro-batch folder; a micro-batch replayed by
+  the same query after a restart rewrites its own folder with the same rows.
 
 Each ``run_*`` function processes everything available (``availableNow``)
 and returns the output table as stored.

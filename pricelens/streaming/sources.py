@@ -69,6 +69,6 @@ class VersionedTable:
             )
             merged = old.join(new, same_key, "left_anti").unionByName(updates)
         path = self.store.begin_run(f"batch{batch_id:09d}")
-        merged.write.mode("overwrite").parquet(f"{path}/table")
+        merged.write.mode("errorifexists").parquet(f"{path}/table")
         self.store.publish(path)
         return self.spark.read.parquet(f"{path}/table")

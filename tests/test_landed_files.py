@@ -105,5 +105,5 @@ def test_scan_job_records_rejected_files(spark, sf001):
     records = landing.scan_csv_observations(spark, sf001)
     direct = landed.scan_csv_observations(spark.read.parquet(os.path.join(sf001, "landed_files.parquet")))
     assert records.count() == direct.count()
-    rejected = spark.read.parquet(f"{output_folder(spark, sf001, 'csv_scan')}/rejected_files")
+    rejected = spark.read.parquet(f"{output_folder(spark, sf001, 'csv_scan')}/runs/*/rejected_files")
     assert set(rejected.columns) == {"file_id", "path"}
