@@ -11,12 +11,13 @@ the least-squares slope of y on x:
 where Sxx, Syy and Sxy are the centred sums of squares and cross products.
 A product whose demand never varies gets slope, R-squared and interval 0.
 
-The whole fit is one ``groupBy(product).agg(...)``. Spark's ``regr_sxx``,
-``regr_syy`` and ``regr_sxy`` keep running means and centred co-moments in
-their buffers and merge them pairwise, so partial aggregation is both
-map-side and numerically stable, and the single ``count_distinct`` turns the
-plan into a two-level aggregate (on product and price, then on product) that
-spreads a hot product over many tasks.
+The numeric part of the fit is one ``groupBy(product).agg(...)``. Spark's
+``regr_sxx``, ``regr_syy`` and ``regr_sxy`` keep running means and centred
+co-moments in their buffers and merge them pairwise, so partial aggregation
+is both map-side and numerically stable, and the single ``count_distinct``
+turns the plan into a two-level aggregate (on product and price, then on
+product) that spreads a hot product over many tasks. The modal category is
+a second, (product, category) count aggregate joined on product.
 """
 
 from __future__ import annotations

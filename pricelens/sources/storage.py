@@ -88,6 +88,7 @@ def utc_now_text() -> str:
 
 
 def with_schema_version(estimates: DataFrame) -> DataFrame:
+    """The estimate columns in stored order, tagged with the schema version."""
     return estimates.select(*ESTIMATE_COLUMNS, F.lit(SCHEMA_VERSION).alias("schema_version"))
 
 

@@ -38,16 +38,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw observation rows (price and demand as text)."""
     return read_table(spark, folder, OBSERVATIONS)
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV files, one row per file with its bytes."""
     return read_table(spark, folder, LANDED_FILES)
 
 
 def price_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested price changes to score."""
     return read_table(spark, folder, PRICE_REQUESTS)
 
 
 def stored_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimates stored by an earlier run."""
     return read_table(spark, folder, STORED_ESTIMATES)
