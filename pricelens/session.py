@@ -35,10 +35,18 @@ RECOMMENDED_CONF = {
 
 
 def build_session(
-    master: str = "local[*]", app_name: str = "pricelens", shuffle_partitions: int = 8, **conf: str
+    master: str | None = "local[*]",
+    app_name: str = "pricelens",
+    shuffle_partitions: int = 8,
+    **conf: str,
 ) -> SparkSession:
-    """Create (or reuse) a session with the recommended options."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the recommended options.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
