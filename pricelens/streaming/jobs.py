@@ -79,13 +79,14 @@ class StreamSettings:
         return f"{self.work}/output"
 
 
-def _run(writer, settings: StreamSettings) -> None:
+def _run(writer, settings: StreamSettings):
     query = (
         writer.option("checkpointLocation", settings.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return query
 
 
 def product_state_aggregates() -> list:
@@ -315,6 +316,26 @@ def run_streaming_csv_ingest(spark: SparkSession, source: str, settings: StreamS
     return records.select(*landed.RECORD_COLUMNS)
 
 
+def record_late_drops(spark: SparkSession, query, folder: str) -> None:
+    """Append one row per micro-batch of this run: rows the watermark dropped as too late.
+
+    Taken from the query's progress reports (driver-side metadata, one small
+    row per micro-batch), so the dropping is visible rather than silent.
+    """
+    rows = [
+        (
+            int(p["batchId"]),
+            int(sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))),
+            int(p.get("numInputRows", 0)),
+        )
+        for p in query.recentProgress
+    ]
+    if rows:
+        spark.createDataFrame(
+            rows, "batch_id bigint, rows_dropped_late bigint, input_rows bigint"
+        ).coalesce(1).write.mode("append").parquet(folder)
+
+
 def run_windowed_observation_counts(
     spark: SparkSession,
     source: str,
@@ -325,8 +346,8 @@ def run_windowed_observation_counts(
 
     A day closes once the watermark (the latest seen_at minus ``lateness``)
     passes its end; its count is then appended once, and rows arriving after
-    that are dropped as too late. State is one counter per open day and
-    product.
+    that are dropped as too late (counted per micro-batch in ``late_drops``
+    beside the output). State is one counter per open day and product.
     """
     stream = read_stream(spark, source, OBSERVATION_SCHEMA, settings.max_files_per_trigger)
     daily = (
@@ -341,10 +362,11 @@ def run_windowed_observation_counts(
             "observations",
         )
     )
-    _run(
+    query = _run(
         daily.writeStream.format("parquet").outputMode("append").option("path", settings.output),
         settings,
     )
+    record_late_drops(spark, query, f"{settings.work}/late_drops")
     return spark.read.schema("seen_date date, product string, observations bigint").parquet(
         settings.output
     )

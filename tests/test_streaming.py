@@ -104,3 +104,16 @@ def test_streaming_estimates_resume_after_new_files(spark, sf0001, scratch):
     batch = fit.estimate_products(panel.clean_observations(obs))
     assert _rows(final.select(*cols), cols) == _rows(batch, cols)
     assert first.count() <= final.count()
+
+
+def test_windowed_counts_drop_only_late_rows(spark, sf0001, scratch):
+    source = _split(spark, sf0001, tables.OBSERVATIONS, os.path.join(scratch, "in"), ["ingested_at", "record_id"])
+    settings = jobs.StreamSettings(os.path.join(scratch, "w"), max_files_per_trigger=1)
+    counts = jobs.run_windowed_observation_counts(spark, source, settings, lateness="3 days")
+    drops = spark.read.parquet(os.path.join(scratch, "w", "late_drops"))
+    total = tables.observations(spark, sf0001).count()
+    counted = counts.agg(F.sum("observations")).first()[0] or 0
+    dropped = drops.agg(F.sum("rows_dropped_late")).first()[0] or 0
+    # Days still open when the input ends are not emitted in append mode.
+    assert counted + dropped <= total
+    assert drops.agg(F.sum("input_rows")).first()[0] == total
