@@ -48,3 +48,10 @@ def test_jobs_without_category_read_the_panel_once(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert text.count("FileScan parquet") == 1
     assert text.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("job", [serving.revenue_curve, serving.scenario_report, serving.best_price_step])
+def test_scenario_grids_need_no_shuffle(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    assert "Exchange" not in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
