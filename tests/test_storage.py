@@ -68,3 +68,20 @@ def test_upsert_replaces_and_keeps(spark):
     fresh = est.where("product in ('steep', 'noisy')").withColumn("n", est["n"] + 1)
     merged = {r["product"]: (r["n"], r["origin"]) for r in storage.upsert(stored, fresh).collect()}
     assert merged == {"steep": (13, "new"), "noisy": (13, "new"), "flat": (12, "stored")}
+
+
+def test_model_card_job_defaults_and_summary(spark, sf001):
+    from pricelens.plans import serving
+
+    card = serving.model_card(spark, sf001).first()
+    assert (card["schema_version"], card["created_at"], card["dataset"], card["data_sha256"]) == (
+        "1.0",
+        "2026-07-01T00:00:00+00:00",
+        "electronics-price-panel",
+        "unknown",
+    )
+    summary = serving.summarize_stored_estimates(spark, sf001).first()
+    assert tuple(card["summary"]) == tuple(summary)
+    most = serving.most_elastic(spark, sf001).orderBy("rank").collect()
+    assert [e["product"] for e in card["most_elastic"]] == [r["product"] for r in most]
+    assert [e["ci95"] for e in card["most_elastic"]] == [[r["ci95_low"], r["ci95_high"]] for r in most]
