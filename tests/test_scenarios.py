@@ -119,3 +119,23 @@ def test_positions_follow_the_sort_order(spark):
     got = sorted(((r["product"], r["v"], r["pos"]) for r in ranked), key=lambda r: r[2])
     assert [g[:2] for g in got] == want
     assert [g[2] for g in got] == list(range(1, 201))
+
+
+def test_run_comparison_statuses(spark):
+    from pricelens.operators import catalogue
+
+    def est(rows):
+        return _estimates(
+            spark, [(p, e, e - 1, e + 1, 0.5, 20, 10.0, 5.0, "c", True, False, r) for p, e, r in rows]
+        )
+
+    old = est([("kept", -1.0, True), ("lost", -2.0, True), ("gained", -0.5, False), ("gone", -1.0, True)])
+    new = est([("kept", -1.23456, True), ("lost", -2.0, False), ("gained", -0.6, True), ("fresh", -3.0, True)])
+    got = {r["product"]: (r["status"], r["change"]) for r in catalogue.compare_runs(old, new).collect()}
+    assert got == {
+        "kept": ("same_reliability", -0.2346),
+        "lost": ("lost_reliable", 0.0),
+        "gained": ("gained_reliable", -0.1),
+        "gone": ("dropped", None),
+        "fresh": ("new", None),
+    }
