@@ -139,3 +139,29 @@ def test_run_comparison_statuses(spark):
         "gone": ("dropped", None),
         "fresh": ("new", None),
     }
+
+
+def test_request_products_match_exactly(spark):
+    from pricelens.operators import requests
+
+    est = _estimates(spark, [("Tv 55", -2.0, -2.5, -1.5, 0.5, 20, 10.0, 5.0, "c", True, True, True)])
+    # Made-up requests: exact name, case and white-space variants, a null
+    # product, a null change and a repeated request.
+    reqs = spark.createDataFrame(
+        [
+            (1, "Tv 55", -0.1),
+            (2, "tv 55", -0.1),
+            (3, " Tv 55", 0.05),
+            (4, None, -0.1),
+            (5, "Tv 55", None),
+            (6, "tv 55", 0.2),
+            (1, "Tv 55", -0.1),
+        ],
+        "request_id bigint, product string, price_change double",
+    )
+    assert [r["request_id"] for r in requests.score_requests(reqs, est).collect()] == [1]
+    assert sorted(r["request_id"] for r in requests.lookup_estimates(reqs, est).collect()) == [1, 5]
+    unknown = {r["product"]: r["requests"] for r in requests.unknown_request_products(reqs, est).collect()}
+    assert unknown == {"tv 55": 2, " Tv 55": 1}
+    reasons = {r["request_id"]: r["reason"] for r in requests.request_rejections(reqs, est).collect()}
+    assert reasons == {2: "unknown_product", 3: "unknown_product", 4: "null_product", 5: "null_price_change", 6: "unknown_product"}
