@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pandas as pd
 import regex
@@ -24,6 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.words import rows_per_batch
 from pricelens.session import ship_package
 from pricelens.sources.tables import read_table
 
@@ -56,15 +57,16 @@ class Codec:
             spec = json.load(file)
         symbols = _byte_symbols()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {
-            bytes(symbols[c] for c in token): i
-            for token, i in spec["model"]["vocab"].items()
-            if token not in special
+        self.special = special
+        self.tokens = {i: token.encode() for token, i in special.items()} | {
+            i: bytes(symbols[c] for c in token) for token, i in spec["model"]["vocab"].items() if token not in special
         }
-        self.special = tuple(special)
-        self.encoding = tiktoken.Encoding(
-            "byte-level", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special
-        )
+
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        """The merge tables; processes that only decode never build them."""
+        ranks = {token: i for i, token in self.tokens.items() if i not in self.special.values()}
+        return tiktoken.Encoding("byte-level", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=self.special)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the vocabulary's special strings become their own ids."""
@@ -77,7 +79,7 @@ class Codec:
         return self.encoding._encode_single_piece(part) if part else []
 
     def decode_bytes(self, ids: list[int]) -> bytes:
-        return self.encoding.decode_bytes(ids)
+        return b"".join(map(self.tokens.__getitem__, ids))
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two neighbouring parts of one pre-token, from theirs."""
@@ -145,6 +147,7 @@ def encode_texts(
     Other columns of ``docs`` are not looked at.
     """
     ship_package(docs.sparkSession)
+    rows_per_batch(docs.sparkSession, 1000)
     id_type = docs.schema[id_col].dataType
     # As text, so that pandas keeps large ids exact beside null ones.
     texts = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -157,7 +160,7 @@ def encode_texts(
                 yield pd.DataFrame({"id": rows["id"], "ids": [own.encode(t) for t in rows["text"]]})
 
     def cut_long(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        special = codec(tokenizer).special
+        special = tuple(codec(tokenizer).special)
         for frame in frames:
             for row in frame.itertuples():
                 pieces = list(cut(row.text, special, piece_chars))

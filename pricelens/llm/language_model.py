@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.words import Slice, mixed, slices, split_words
+from pricelens.llm.words import Slice, mixed, rows_per_batch, slices, split_words
 from pricelens.session import ship_package, work_root
 from pricelens.sources.tables import read_table
 
@@ -200,6 +200,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
+    rows_per_batch(spark, 10_000)  # a batch becomes a block, and larger blocks repeat fewer words
     texts = docs.select(
         F.col("id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"),

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -53,6 +54,11 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return known[:n]
 
 
+def rows_per_batch(spark: SparkSession, rows: int) -> None:
+    """Let Python tasks of this session get so many rows at a time, as whole texts are large."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 @dataclass
 class Slice:
     """Some neighbouring texts of a column: rows [first, last) with their bytes."""
