@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import parse_decimal, round_half_even
+from pricelens.session import stored
 from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
 
 CLEAN_COLUMNS = (
@@ -160,12 +161,11 @@ def qualify_products(
 ) -> DataFrame:
     """Every cleaned row of the qualifying products, repeats included.
 
-    A left semi join of the rows with the qualifying keys. The keys come from
-    an aggregate, so adaptive execution sees their real size: small key sets
-    become a broadcast, and a product with a large share of the rows is split
-    by the skew-join handling instead of landing in one task.
+    A left semi join of the rows with the qualifying keys, which are written
+    and read back: a small key set becomes a broadcast, and beyond that a
+    product with a large share of the rows is split over several tasks.
     """
-    keys = qualifying_products(cleaned, settings)
+    keys = stored(qualifying_products(cleaned, settings))
     return cleaned.join(keys, "product", "left_semi").select(*cleaned.columns)
 
 
@@ -268,15 +268,14 @@ def price_point_profile(cleaned: DataFrame) -> DataFrame:
 
     The product totals are a second aggregate over the (product, price)
     rows joined back on product, rather than a window: a window would hold
-    all price points of a product in one task, while the join side is
-    either broadcast (measured small) or has its hot keys split by adaptive
-    execution.
+    all price points of a product in one task. The totals are written and read
+    back, so they are broadcast if small, and hot products are split otherwise.
     """
     points = cleaned.groupBy("product", "price").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("demand").alias("avg_demand"),
     )
-    totals = points.groupBy("product").agg(F.sum("rows").alias("_total"))
+    totals = stored(points.groupBy("product").agg(F.sum("rows").alias("_total")))
     return points.join(totals, "product").select(
         "product", "price", "rows", "avg_demand", (F.col("rows") / F.col("_total")).alias("share")
     )

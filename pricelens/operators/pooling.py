@@ -56,7 +56,11 @@ def pool_by_category(slopes: DataFrame, settings: EstimationSettings = DEFAULT_S
     """
     ensure_checkpoint_dir(slopes.sparkSession)
     slopes = slopes.checkpoint(eager=True)
-    usable = ~F.col("flat") & (F.col("se") > 0)
+    # A fit that is exact up to rounding has no usable variance, and products
+    # without a category have nothing in common to be pulled toward.
+    usable = (
+        ~F.col("flat") & (F.col("se") > 0) & (F.col("r2") < 1 - 1e-12) & (F.col("category") != "")
+    )
     units = slopes.withColumn("v", F.when(usable, F.col("se") * F.col("se")))
     w = F.lit(1.0) / F.col("v")
 

@@ -18,9 +18,20 @@ from pricelens.plans.locations import estimate_store, new_run_folder, output_fol
 from pricelens.sources import landed, tables
 from pricelens.sources.storage import EstimateStore
 
-# Beyond this many already-staged ids, skipping them uses a shuffle join
-# rather than a broadcast of the id list.
-BROADCAST_ID_LIMIT = 2_000_000
+
+# What makes a staged file the same as a landed one.
+STAGED_KEY = ["file_id", "sha256"]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in whatever store it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def raw_zone(spark: SparkSession, folder: str) -> str:
+    """The raw zone of a folder's landed files, shared by all jobs."""
+    return output_folder(spark, folder, "raw_zone")
 
 
 def scan_csv_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,22 +64,22 @@ def csv_drop_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return landed.load_report(tables.landed_files(spark, folder))
 
 
-def stage_files(spark: SparkSession, files: DataFrame, raw_zone: str, force: bool = False) -> DataFrame:
-    """Copy each readable file into ``raw_zone`` once; return the staged files.
+def stage_files(spark: SparkSession, files: DataFrame, zone: str, force: bool = False) -> DataFrame:
+    """Copy each readable file into a raw zone once; return the staged files.
 
-    Staged files form a generation: the first staging (or a forced one)
-    writes a complete new generation and publishes it through the zone's
-    manifest; later stagings append only the files the current generation
-    lacks. Each write is one committed Spark job, so a rerun after a stop
-    stages exactly what is still missing and never a second copy; nothing
-    staged is ever deleted or overwritten. Files without content are written
-    to a ``missing`` report of this staging instead. The id list of staged
-    files is broadcast only after its size is checked against
-    ``BROADCAST_ID_LIMIT``.
+    Staged files form a generation, which is published through the zone's
+    manifest before anything is written to it. Every staging, the first one
+    included, appends the files that the current generation lacks, matched on
+    id and digest, in one committed Spark job. So a rerun after a stop stages
+    exactly what is missing, a file whose bytes changed is staged again, and
+    nothing staged is deleted or overwritten. ``force`` starts a new
+    generation. Only files that ``files`` still holds, with their present
+    bytes, are returned. Files without content are written to a ``missing``
+    report of this staging instead.
     """
-    generations = EstimateStore(spark, raw_zone)
+    generations = EstimateStore(spark, zone)
     stamp = generations.begin_run("missing").rsplit("/", 1)[-1]
-    landed.missing_content(files).write.mode("errorifexists").parquet(f"{raw_zone}/missing/{stamp}")
+    landed.missing_content(files).write.mode("errorifexists").parquet(f"{zone}/missing/{stamp}")
     readable = files.where(F.col("content").isNotNull()).select(
         "file_id",
         "path",
@@ -78,22 +89,20 @@ def stage_files(spark: SparkSession, files: DataFrame, raw_zone: str, force: boo
         "content",
     )
     if force or not generations.has_run():
-        path = generations.begin_run("staged")
-        readable.write.mode("errorifexists").parquet(f"{path}/files")
-        generations.publish(path)
-    else:
-        path = generations.current_run()
-        ids = spark.read.parquet(f"{path}/files").select("file_id").distinct()
-        if ids.count() <= BROADCAST_ID_LIMIT:
-            ids = F.broadcast(ids)
-        readable.join(ids, "file_id", "left_anti").write.mode("append").parquet(f"{path}/files")
-    return spark.read.parquet(f"{generations.current_run()}/files")
+        generations.publish(generations.begin_run("staged"))
+    path = f"{generations.current_run()}/files"
+    staged = spark.read.schema(readable.schema).option("ignoreMissingFiles", True)
+    wanted = readable
+    if exists(spark, path):
+        wanted = readable.join(staged.parquet(path).select(*STAGED_KEY), STAGED_KEY, "left_anti")
+    wanted.select(readable.columns).write.mode("append").parquet(path)
+    current = readable.select(*STAGED_KEY)
+    return staged.parquet(path).join(current, STAGED_KEY, "left_semi").select(readable.columns)
 
 
 def stage_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every readable landed file once; manifest of id, path, time, size, digest."""
-    raw_zone = f"{output_folder(spark, folder, 'raw_zone')}"
-    staged = stage_files(spark, tables.landed_files(spark, folder), raw_zone)
+    staged = stage_files(spark, tables.landed_files(spark, folder), raw_zone(spark, folder))
     return staged.select("file_id", "path", "landed_at", "bytes", "sha256")
 
 
@@ -105,8 +114,7 @@ def estimate_from_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
     report, clean and qualify the records of loaded files, fit every
     product, and store estimates, summary and model card as one run.
     """
-    work = output_folder(spark, folder, "csv_drops")
-    staged = stage_files(spark, tables.landed_files(spark, folder), f"{work}/raw_zone")
+    staged = stage_files(spark, tables.landed_files(spark, folder), raw_zone(spark, folder))
     run = new_run_folder(spark, folder, "csv_drops")
     landed.parse_landed_files(staged).write.mode("errorifexists").parquet(f"{run}/parsed")
     parsed = spark.read.parquet(f"{run}/parsed")
@@ -120,5 +128,38 @@ def estimate_from_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = panel.clean_records(records)
     estimates = fit.estimate_products(cleaned)
     store = estimate_store(spark, folder, "csv_estimates")
-    store.commit_estimates(estimates, extra={"load_report": report})
+    loaded = digests.join(report.where("status = 'loaded'").select("file_id"), "file_id", "left_semi")
+    fingerprint = landed.combined_fingerprint(loaded)
+    store.commit_estimates(estimates, data_sha256=fingerprint, extra={"load_report": report})
+    return store.estimates().select(*ESTIMATE_COLUMNS)
+
+
+def estimate_csv_files(
+    spark: SparkSession,
+    path: str,
+    product: str = "product",
+    price: str = "price",
+    demand: str = "demand",
+    category: str | None = "category",
+) -> DataFrame:
+    """Whole job from a folder of CSV files with headers, or one such file, to stored estimates.
+
+    Columns are found by name in each file, so files may order them
+    differently; without a category column the category is empty. The stored
+    run's model card carries a fingerprint of all files. Fails when the path
+    holds no file.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        .select(F.xxhash64("path").alias("file_id"), "path", "content")
+    )
+    if files.select("file_id").isEmpty():
+        raise FileNotFoundError(f"No CSV file in {path}")
+    run = new_run_folder(spark, path, "csv_files")
+    parsed = landed.parse_landed_files(files, (product, category, price, demand))
+    parsed.write.mode("errorifexists").parquet(f"{run}/parsed")
+    records = spark.read.parquet(f"{run}/parsed").where(F.col("record_no").isNotNull())
+    fingerprint = landed.combined_fingerprint(files.select(landed.sha256_hex(F.col("content")).alias("sha256")))
+    store = estimate_store(spark, path, "csv_estimates")
+    store.commit_estimates(fit.estimate_products(panel.clean_records(records)), data_sha256=fingerprint)
     return store.estimates().select(*ESTIMATE_COLUMNS)

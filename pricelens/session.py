@@ -10,8 +10,9 @@ temporary folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -94,7 +95,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-_SHIPPED: set[int] = set()
+def stored(df: DataFrame) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    A join with an aggregate on the same key reuses the aggregate's shuffle,
+    which adaptive execution must not split. Read back, the table is shuffled
+    for the join itself, so a hot key on the other side is split over tasks.
+    """
+    path = f"{work_root(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -109,7 +122,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     context = spark.sparkContext
-    key = id(context._jsc)
+    key = context.applicationId
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))

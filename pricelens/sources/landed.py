@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -75,14 +76,17 @@ def _cell(value: str | None) -> str | None:
     return value
 
 
-def parse_csv_text(text: str) -> tuple[str, list[tuple[str | None, ...]]]:
+def parse_csv_text(text: str, fields_wanted: tuple[str | None, ...] = FIELDS) -> tuple[str, list[tuple[str | None, ...]]]:
     """Parse one file's text into (outcome, records of product/category/price/demand).
 
     Line ends are LF or CRLF and a carriage return never belongs to a value.
     Blank lines are skipped; the first non-blank record is the header and
     columns are found by name. A short record gets nulls for the missing
     fields; any record longer than the header rejects the whole file.
+    ``fields_wanted`` names the columns that hold product, category, price and
+    demand; None stands for a column that the files do not have.
     """
+    csv.field_size_limit(sys.maxsize)  # a cell may be as long as its file
     text = text.replace("\r\n", "\n").replace("\r", "")
     if text.startswith("\ufeff"):
         text = text[1:]
@@ -95,7 +99,7 @@ def parse_csv_text(text: str) -> tuple[str, list[tuple[str | None, ...]]]:
             continue
         if header is None:
             header = [name.strip() for name in fields]
-            positions = [header.index(f) if f in header else None for f in FIELDS]
+            positions = [header.index(f) if f in header else None for f in fields_wanted]
             continue
         if len(fields) > len(header):
             return REJECTED, []
@@ -108,20 +112,24 @@ def parse_csv_text(text: str) -> tuple[str, list[tuple[str | None, ...]]]:
     return PARSED, records
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out: list[tuple] = []
-        for file_id, content in zip(batch["file_id"], batch["content"]):
-            if content is None:
-                continue
-            outcome, records = parse_csv_text(bytes(content).decode("utf-8", errors="replace"))
-            out.append((file_id, None, None, None, None, None, outcome))
-            for i, rec in enumerate(records, start=1):
-                out.append((file_id, i, *rec, None))
-        yield pd.DataFrame(out, columns=[f.name for f in PARSE_SCHEMA.fields])
+def _parser(fields_wanted: tuple[str | None, ...]):
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One frame per file, so a task never holds the records of many files."""
+        names = [f.name for f in PARSE_SCHEMA.fields]
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"], batch["content"]):
+                text = bytes(content).decode("utf-8", errors="replace")
+                outcome, records = parse_csv_text(text, fields_wanted)
+                out = [(file_id, None, None, None, None, None, outcome)]
+                out += [(file_id, i, *rec, None) for i, rec in enumerate(records, start=1)]
+                yield pd.DataFrame(out, columns=names)
 
+    return parse
 
-def parse_landed_files(landed: DataFrame) -> DataFrame:
+
+def parse_landed_files(
+    landed: DataFrame, fields_wanted: tuple[str | None, ...] = FIELDS
+) -> DataFrame:
     """Parse every readable file.
 
     Output holds, per readable file, one outcome row (record_no null,
@@ -130,7 +138,7 @@ def parse_landed_files(landed: DataFrame) -> DataFrame:
     """
     ship_package(landed.sparkSession)
     files = landed.where(F.col("content").isNotNull()).select("file_id", "content")
-    return files.mapInPandas(_parse_batches, PARSE_SCHEMA)
+    return files.mapInPandas(_parser(fields_wanted), PARSE_SCHEMA)
 
 
 def scan_csv_observations(landed: DataFrame) -> DataFrame:
@@ -242,11 +250,18 @@ def loaded_records(
     return records.join(dups, "file_id", "left_anti")
 
 
-def staging_manifest(landed: DataFrame) -> DataFrame:
-    """Manifest row (id, path, landing time, size, digest) of each readable file."""
-    return file_digests(landed).where(F.col("sha256").isNotNull()).select(
-        "file_id", "path", "landed_at", "bytes", "sha256"
-    )
+def combined_fingerprint(digests: DataFrame) -> str:
+    """One SHA-256 for a set of files, whatever their order; 'unknown' when there is none.
+
+    Sums the digests piecewise, so no list of all files is ever collected.
+    """
+    pieces = [
+        F.sum(F.conv(F.substring("sha256", at, 15), 16, 10).cast("decimal(38,0)")).cast("string")
+        for at in (1, 16, 31, 46)
+    ]
+    count = F.count("sha256")
+    combined = F.sha2(F.concat_ws(":", count.cast("string"), *pieces), 256)
+    return digests.agg(F.when(count > 0, combined).otherwise(F.lit("unknown"))).first()[0]
 
 
 def missing_content(landed: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+import pytest
+
 from pricelens.plans.landing import stage_files
 from pricelens.sources import landed
 
@@ -107,3 +109,47 @@ def test_scan_job_records_rejected_files(spark, sf001):
     assert records.count() == direct.count()
     rejected = spark.read.parquet(f"{output_folder(spark, sf001, 'csv_scan')}/runs/*/rejected_files")
     assert set(rejected.columns) == {"file_id", "path"}
+
+
+def test_staging_after_a_stop_a_removal_a_change_and_by_force(spark, scratch):
+    from pricelens.sources.storage import EstimateStore
+
+    t0 = dt.datetime(2024, 1, 1)
+    zone = EstimateStore(spark, scratch)
+    zone.publish(zone.begin_run("staged"))  # a first staging that stopped before it wrote a file
+    files = _files(spark, [(1, "a", t0, bytearray(b"x")), (2, "b", t0, bytearray(b"y"))])
+    for _ in range(2):
+        assert sorted(r["file_id"] for r in stage_files(spark, files, scratch).collect()) == [1, 2]
+    changed = _files(spark, [(1, "a", t0, bytearray(b"new"))])
+    assert [bytes(r["content"]) for r in stage_files(spark, changed, scratch).collect()] == [b"new"]
+    before = zone.current_run()
+    assert stage_files(spark, changed, scratch, force=True).count() == 1
+    assert zone.current_run() != before
+
+
+def test_very_long_cells():
+    name = "n" * 200_000
+    assert landed.parse_csv_text(f"product,price,demand\n{name},1,2\n") == ("parsed", [(name, None, "1", "2")])
+
+
+def test_files_with_other_column_orders_and_names(spark, scratch):
+    import os
+
+    from pricelens.plans.landing import estimate_csv_files
+
+    rows = [(f"p{i % 2}", str(1 + i % 5), str(100 - 7 * (i % 5) + i)) for i in range(60)]
+    orders = [(0, 1, 2), (2, 0, 1), (1, 2, 0)]
+    names = ("item", "offer", "views")
+    for folder, parts in (("many", 3), ("one", 1)):
+        os.mkdir(f"{scratch}/{folder}")
+        for n in range(parts):
+            order = orders[n]
+            lines = [",".join(names[i] for i in order), *[",".join(r[i] for i in order) for r in rows[n::parts]]]
+            with open(f"{scratch}/{folder}/{n}.csv", "w") as file:
+                file.write("\n".join(lines))
+    columns = {"product": "item", "price": "offer", "demand": "views", "category": None}
+    many, one = (estimate_csv_files(spark, f"{scratch}/{f}", **columns).orderBy("product").collect() for f in ("many", "one"))
+    assert many == one and [r["category"] for r in many] == ["", ""]
+    os.mkdir(f"{scratch}/none")
+    with pytest.raises(FileNotFoundError):
+        estimate_csv_files(spark, f"{scratch}/none")

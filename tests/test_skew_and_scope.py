@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.operators import fit, panel
 from pricelens.plans.locations import output_folder
@@ -60,3 +61,27 @@ def test_output_scopes_are_separate(spark):
         spark.conf.unset("spark.pricelens.scope")
     assert first != second and second.split("/")[-3] == "staging"
     assert output_folder(spark, "/panels/b", "estimates") != first
+
+
+def test_hot_product_is_shared_by_several_tasks(spark):
+    """Half of the rows on one product, with broadcasts off as for a large key table."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        product = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("p"), F.col("id") % 1000))
+        rows = spark.range(0, 400_000, 1, 8).select(
+            product.alias("product"), (F.col("id") % 7 + 1.0).alias("price"), (F.rand(1) + 1).alias("demand")
+        )
+        kept = panel.qualify_products(rows).withColumn("task", F.spark_partition_id())
+        assert kept.where("product = 'hot'").select("task").distinct().count() > 1
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
