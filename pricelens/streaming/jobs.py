@@ -17,6 +17,8 @@ and returns the output table as stored.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -316,24 +318,30 @@ def run_streaming_csv_ingest(spark: SparkSession, source: str, settings: StreamS
     return records.select(*landed.RECORD_COLUMNS)
 
 
-def record_late_drops(spark: SparkSession, query, folder: str) -> None:
-    """Append one row per micro-batch of this run: rows the watermark dropped as too late.
+def _seen_date() -> F.Column:
+    """The UTC day of ``seen_at``."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("seen_at") / F.lit(86_400_000_000)).cast("int"))
+
+
+def record_late_rows(
+    spark: SparkSession, source: str, counts: DataFrame, watermark: str, folder: str
+) -> None:
+    """Per closed day and product, the rows that arrived too late to be counted.
 
-    Taken from the query's progress reports (driver-side metadata, one small
-    row per micro-batch), so the dropping is visible rather than silent.
+    What the source holds for days that ended before ``watermark``, less what
+    was counted: exact for any number of micro-batches, also after a restart.
+    One record for each watermark, named for it in seconds.
     """
-    rows = [
-        (
-            int(p["batchId"]),
-            int(sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))),
-            int(p.get("numInputRows", 0)),
-        )
-        for p in query.recentProgress
-    ]
-    if rows:
-        spark.createDataFrame(
-            rows, "batch_id bigint, rows_dropped_late bigint, input_rows bigint"
-        ).coalesce(1).write.mode("append").parquet(folder)
+    until = int(datetime.fromisoformat(watermark.replace("Z", "+00:00")).timestamp())
+    rows = spark.read.schema(OBSERVATION_SCHEMA).parquet(source)
+    closed = F.unix_seconds(F.timestamp_seconds((F.unix_date("seen_date") + 1) * 86_400)) <= until
+    landed_rows = rows.groupBy(_seen_date().alias("seen_date"), "product").agg(F.count("*").alias("landed")).where(closed)
+    counted = counts.select(F.col("seen_date").alias("day"), F.col("product").alias("counted_product"), "observations")
+    same = (F.col("seen_date") == F.col("day")) & F.col("product").eqNullSafe(F.col("counted_product"))
+    late = F.col("landed") - F.coalesce("observations", F.lit(0))
+    landed_rows.join(counted, same, "left").select("seen_date", "product", late.alias("rows_late")).where(
+        "rows_late > 0"
+    ).write.mode("ignore").parquet(f"{folder}/until={until}")
 
 
 def run_windowed_observation_counts(
@@ -346,7 +354,7 @@ def run_windowed_observation_counts(
 
     A day closes once the watermark (the latest seen_at minus ``lateness``)
     passes its end; its count is then appended once, and rows arriving after
-    that are dropped as too late (counted per micro-batch in ``late_drops``
+    that are dropped as too late (counted per day and product in ``late_rows``
     beside the output). State is one counter per open day and product.
     """
     stream = read_stream(spark, source, OBSERVATION_SCHEMA, settings.max_files_per_trigger)
@@ -366,7 +374,10 @@ def run_windowed_observation_counts(
         daily.writeStream.format("parquet").outputMode("append").option("path", settings.output),
         settings,
     )
-    record_late_drops(spark, query, f"{settings.work}/late_drops")
-    return spark.read.schema("seen_date date, product string, observations bigint").parquet(
+    counts = spark.read.schema("seen_date date, product string, observations bigint").parquet(
         settings.output
     )
+    watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
+    if watermark:
+        record_late_rows(spark, source, counts, watermark, f"{settings.work}/late_rows")
+    return counts

@@ -106,14 +106,22 @@ def test_streaming_estimates_resume_after_new_files(spark, sf0001, scratch):
     assert first.count() <= final.count()
 
 
-def test_windowed_counts_drop_only_late_rows(spark, sf0001, scratch):
-    source = _split(spark, sf0001, tables.OBSERVATIONS, os.path.join(scratch, "in"), ["ingested_at", "record_id"])
+def test_windowed_counts_drop_only_late_rows(spark, scratch):
+    """Seven files, each ten days on, and each with one row of the first day."""
+    source = os.path.join(scratch, "in")
+    for i in range(7):
+        days = [10 * i] * 3 + [0]
+        rows = spark.createDataFrame([(i, d) for d in days], "record_id long, day int").select(
+            "record_id", F.lit("p").alias("product"), F.timestamp_seconds(F.col("day") * 86_400 + 1_704_067_200).alias("seen_at")
+        )
+        rows.coalesce(1).write.mode("append").parquet(source)
     settings = jobs.StreamSettings(os.path.join(scratch, "w"), max_files_per_trigger=1)
     counts = jobs.run_windowed_observation_counts(spark, source, settings, lateness="3 days")
-    drops = spark.read.parquet(os.path.join(scratch, "w", "late_drops"))
-    total = tables.observations(spark, sf0001).count()
-    counted = counts.agg(F.sum("observations")).first()[0] or 0
-    dropped = drops.agg(F.sum("rows_dropped_late")).first()[0] or 0
-    # Days still open when the input ends are not emitted in append mode.
-    assert counted + dropped <= total
-    assert drops.agg(F.sum("input_rows")).first()[0] == total
+    late = spark.read.parquet(os.path.join(scratch, "w", "late_rows"))
+    until = late.agg(F.max("until")).first()[0]
+    seen = spark.read.parquet(source)
+    still_open = seen.where((F.floor(F.unix_seconds("seen_at") / 86_400) + 1) * 86_400 > until).count()
+    counted = counts.agg(F.sum("observations")).first()[0]
+    dropped = late.where(F.col("until") == until).agg(F.sum("rows_late")).first()[0]
+    assert still_open == 3 and counted >= 18 and dropped >= 4
+    assert counted + dropped + still_open == seen.count()
