@@ -82,6 +82,8 @@ def fit_statistics(cleaned: DataFrame, keys: tuple[str, ...] = ("product",)) ->
         F.regr_sxx(y, x).alias("sxx"),
         F.regr_syy(y, x).alias("syy"),
         F.regr_sxy(y, x).alias("sxy"),
+        F.avg(x).alias("mean_log_price"),
+        F.avg(y).alias("mean_log_demand"),
         F.avg("price").alias("mean_price"),
         F.avg("demand").alias("mean_demand"),
         F.min("demand").alias("min_demand"),
@@ -145,7 +147,8 @@ def estimates_from_statistics(
 
     Flags use the unrounded slope and R-squared; the published values are
     rounded afterwards (4 decimals for slope, bounds and R-squared, 2 for
-    means), halves to even.
+    means), halves to even. ``keys`` come first in the result; besides the group
+    columns they may name other columns of ``stats`` or the unrounded ``beta``.
     """
     low_name, high_name = interval_names
     qualified = stats.where(qualifies(settings) & (F.col("sxx") > 0)).withColumn(

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import parse_decimal, round_half_even
+from pricelens.operators.fit import ESTIMATE_COLUMNS, estimate_products
+from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
 
 _MICROS_PER_HOUR = 3_600_000_000.0
 _MICROS_PER_DAY = 86_400_000_000
@@ -51,6 +53,30 @@ def product_name_variants(observations: DataFrame) -> DataFrame:
     )
 
 
+def merge_name_variants(cleaned: DataFrame, settings: EstimationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Estimates after merging names that differ only in case or white space.
+
+    Beside each estimate stand the names merged into it, and how many of them
+    have an estimate, and a reliable one, on their own.
+    """
+    merged = cleaned.withColumn("product", normal_name(F.col("product")))
+    alone = estimate_products(cleaned, settings).select("product", "reliable")
+    names = (
+        cleaned.select("product").distinct()
+        .join(alone, "product", "left")
+        .groupBy(normal_name(F.col("product")).alias("normal_name"))
+        .agg(
+            F.sort_array(F.collect_list("product")).alias("names"),
+            F.count("reliable").alias("estimated_alone"),
+            F.count_if("reliable").alias("reliable_alone"),
+        )
+    )
+    estimates = estimate_products(merged, settings).withColumnRenamed("product", "normal_name")
+    return estimates.join(names, "normal_name").select(
+        "normal_name", "names", *ESTIMATE_COLUMNS[1:], "estimated_alone", "reliable_alone"
+    )
+
+
 def late_observation_report(observations: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Per UTC day seen: records, records more than a day late, share late, longest delay.
 

@@ -99,6 +99,33 @@ def request_rejections(requests: DataFrame, estimates: DataFrame) -> DataFrame:
     )
 
 
+def answer_requests(requests: DataFrame, estimates: DataFrame) -> DataFrame:
+    """One row per request: its scenario figures, or the reason why it has none.
+
+    ``estimates`` carry ``origin``, which tells where each of them came from.
+    """
+    rejection = (
+        F.when(F.col("product").isNull(), F.lit("null_product"))
+        .when(F.col("avg_price").isNull(), F.lit("unknown_product"))
+        .when(F.col("price_change").isNull(), F.lit("null_price_change"))
+    )
+    figures = [
+        F.col("origin"),
+        F.col("reliable"),
+        F.col("elasticity"),
+        classification(F.col("elastic")).alias("classification"),
+        *scenario_columns(F.col("price_change"), F.col("elasticity"), F.col("avg_price")),
+    ]
+    known = estimates.select("product", "origin", "reliable", "elasticity", "elastic", "avg_price")
+    answered = distinct_requests(requests).join(known, "product", "left").select(
+        "request_id", "product", "price_change", rejection.alias("rejection"), F.struct(*figures).alias("figures")
+    )
+    scored = F.when(F.col("rejection").isNull(), F.col("figures"))
+    return answered.withColumn("figures", scored).select(
+        "request_id", "product", "price_change", "rejection", "figures.*"
+    )
+
+
 def unknown_request_products(requests: DataFrame, estimates: DataFrame) -> DataFrame:
     """Request product names with no exactly equal estimate, and how many requests name them."""
     req = distinct_requests(requests).where(F.col("product").isNotNull())

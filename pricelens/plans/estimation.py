@@ -7,23 +7,32 @@ reuse the same plan fragment (``fresh_estimates``) and add a view on top.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import (
+    backtest,
     catalogue,
     cross_price,
     fit,
+    observations,
     panel,
     periods,
     pooling,
+    price_changes,
     requests,
     scenarios,
+    seasons,
 )
 from pricelens.operators.fit import ESTIMATE_COLUMNS
 from pricelens.plans.locations import estimate_store, new_run_folder
 from pricelens.settings import DEFAULT_SETTINGS, STRICT_SETTINGS, EstimationSettings
 from pricelens.sources import storage, tables
 
+# Observations seen from here on test the estimates made from earlier ones.
+BACKTEST_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
+
 
 def fresh_estimates(
     spark: SparkSession, folder: str, settings: EstimationSettings = DEFAULT_SETTINGS
@@ -155,3 +164,26 @@ def elasticity_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and merchant: the estimate of that seller's observations."""
     cleaned = panel.clean_observations(tables.observations(spark, folder))
     return periods.estimate_by_merchant(cleaned, DEFAULT_SETTINGS)
+
+
+def elasticity_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product fitted on earlier observations, how well its curve predicts the later ones."""
+    cleaned = panel.clean_observations(tables.observations(spark, folder))
+    return backtest.elasticity_backtest(cleaned, BACKTEST_CUTOFF, DEFAULT_SETTINGS)
+
+
+def season_adjusted_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the estimate with and without control for the calendar month."""
+    cleaned = panel.clean_observations(tables.observations(spark, folder))
+    return seasons.season_adjusted_elasticity(cleaned, DEFAULT_SETTINGS)
+
+
+def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price change a seller made to a product, with demand before and after."""
+    return price_changes.price_change_log(panel.clean_observations(tables.observations(spark, folder)))
+
+
+def product_name_variants_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates after merging names that differ only in case or white space."""
+    cleaned = panel.clean_observations(tables.observations(spark, folder))
+    return observations.merge_name_variants(cleaned, DEFAULT_SETTINGS)

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import fit, panel
+from pricelens.operators import fit, panel, requests
 from pricelens.operators.fit import ESTIMATE_COLUMNS
 from pricelens.plans.locations import estimate_store, new_run_folder, output_folder
 from pricelens.sources import landed, tables
-from pricelens.sources.storage import EstimateStore
+from pricelens.sources.storage import EstimateStore, upsert
 
 
 # What makes a staged file the same as a landed one.
@@ -106,16 +106,13 @@ def stage_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return staged.select("file_id", "path", "landed_at", "bytes", "sha256")
 
 
-def estimate_from_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole job from landed CSV bytes to stored estimates.
+def load_csv_drops(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stage and parse the landed files once each; the parsed records are kept in ``run``.
 
-    Stage each file once, parse the staged bytes once (written to the job's
-    folder), set aside unreadable, repeated and rejected files in a load
-    report, clean and qualify the records of loaded files, fit every
-    product, and store estimates, summary and model card as one run.
+    Returns the records of loaded files, the digests of those files, and a
+    report that names unreadable, repeated and rejected files.
     """
     staged = stage_files(spark, tables.landed_files(spark, folder), raw_zone(spark, folder))
-    run = new_run_folder(spark, folder, "csv_drops")
     landed.parse_landed_files(staged).write.mode("errorifexists").parquet(f"{run}/parsed")
     parsed = spark.read.parquet(f"{run}/parsed")
     digests = staged.select("file_id", "path", "landed_at", "bytes", "sha256")
@@ -124,16 +121,50 @@ def estimate_from_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
     all_files = tables.landed_files(spark, folder).select("file_id", "path", "landed_at")
     all_digests = all_files.join(staged.select("file_id", "bytes", "sha256"), "file_id", "left")
     report = landed.load_report(all_files, parsed, all_digests)
-    records = landed.loaded_records(staged, parsed, digests)
-    cleaned = panel.clean_records(records)
-    estimates = fit.estimate_products(cleaned)
-    store = estimate_store(spark, folder, "csv_estimates")
     loaded = digests.join(report.where("status = 'loaded'").select("file_id"), "file_id", "left_semi")
-    fingerprint = landed.combined_fingerprint(loaded)
-    store.commit_estimates(estimates, data_sha256=fingerprint, extra={"load_report": report})
+    return landed.loaded_records(staged, parsed, digests), loaded, report
+
+
+def estimate_from_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job from landed CSV bytes to stored estimates.
+
+    Stage each file once, parse the staged bytes once (written to the job's
+    folder), set aside unreadable, repeated and rejected files in a load
+    report, clean and qualify the records of loaded files, fit every
+    product, and store estimates, summary and model card as one run.
+    """
+    records, loaded, report = load_csv_drops(spark, folder, new_run_folder(spark, folder, "csv_drops"))
+    store = estimate_store(spark, folder, "csv_estimates")
+    store.commit_estimates(
+        fit.estimate_products(panel.clean_records(records)),
+        data_sha256=landed.combined_fingerprint(loaded),
+        extra={"load_report": report},
+    )
     return store.estimates().select(*ESTIMATE_COLUMNS)
 
 
+def refresh_store_and_score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole production cycle: estimate, merge into the stored estimates, answer every price request.
+
+    Observations and the records of loaded CSV files are estimated together.
+    Invalid observations and the load report are stored with the run, whose
+    model card carries a fingerprint of both sources. The merged store becomes
+    current only when complete, and requests are answered from it.
+    """
+    records, loaded, report = load_csv_drops(spark, folder, new_run_folder(spark, folder, "refresh"))
+    seen = tables.observations(spark, folder)
+    columns = ["product", "category", "price", "demand"]
+    cleaned = panel.clean_records(seen.select(columns).unionByName(records.select(columns)))
+    rows = seen.select(F.sha2(F.to_json(F.struct("*")), 256).alias("sha256"))
+    store = estimate_store(spark, folder, "refreshed_estimates")
+    store.commit_estimates(
+        upsert(tables.stored_estimates(spark, folder), fit.estimate_products(cleaned)),
+        data_sha256=landed.combined_fingerprint(rows.unionByName(loaded.select("sha256"))),
+        extra={"load_report": report, "invalid_rows": panel.quarantine_invalid_rows(seen)},
+    )
+    return requests.answer_requests(tables.price_requests(spark, folder), store.estimates())
+
+
 def estimate_csv_files(
     spark: SparkSession,
     path: str,

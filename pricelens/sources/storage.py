@@ -88,8 +88,12 @@ def utc_now_text() -> str:
 
 
 def with_schema_version(estimates: DataFrame) -> DataFrame:
-    """The estimate columns in stored order, tagged with the schema version."""
-    return estimates.select(*ESTIMATE_COLUMNS, F.lit(SCHEMA_VERSION).alias("schema_version"))
+    """The estimate columns in stored order, tagged with the schema version.
+
+    A merged table keeps its ``origin`` column.
+    """
+    origin = [c for c in estimates.columns if c == "origin"]
+    return estimates.select(*ESTIMATE_COLUMNS, F.lit(SCHEMA_VERSION).alias("schema_version"), *origin)
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
