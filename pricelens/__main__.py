@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m pricelens JOB FOLDER [--output PATH] [--master MASTER]
+    python -m pricelens estimate_csv_files CSV_FOLDER --column product=item --column category=
     spark-submit --py-files pricelens.zip pricelens/__main__.py JOB FOLDER --output PATH
 
 JOB is the name of a job function in ``pricelens.plans`` (for example
@@ -41,11 +42,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output")
     parser.add_argument("--master", default=None, help="Spark master; the launcher's by default")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument(
+        "--column",
+        action="append",
+        default=[],
+        metavar="ROLE=NAME",
+        help="for estimate_csv_files: the files' column for product, price, demand or category (category= for none)",
+    )
     args = parser.parse_args(argv)
     job = find_job(args.job)
     master = args.master or (None if SparkConf().contains("spark.master") else "local[*]")
     spark = build_session(master=master, shuffle_partitions=args.shuffle_partitions)
-    result = job(spark, args.folder)
+    columns = dict(column.split("=", 1) for column in args.column)
+    result = job(spark, args.folder, **{role: name or None for role, name in columns.items()})
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
         print(f"{args.job}: written to {args.output}")

@@ -1,7 +1,7 @@
 """Approximate aggregates for screening and distribution views at scale.
 
-They trade a bounded error for fixed-size aggregation buffers: a HyperLogLog
-sketch per product instead of a set of its prices, and a quantile summary per
+They trade a small error for bounded aggregation buffers: a HyperLogLog sketch
+per product, which stays tiny while the prices are few, instead of a set of them, and a quantile summary per
 group instead of a sort of the group.
 """
 
@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 # Quantiles reported per category.
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps the
-# error of every product well inside 5% of its exact count.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's largest number of buckets: 14 gives a standard
+# error of 0.8%, which keeps every product well inside 5% of its exact count.
+SKETCH_BITS = 14
 
 # Accuracy of the quantile summaries: rank error at most m / accuracy, far
 # inside 1% of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_price_points(cleaned: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_price_points(cleaned: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Per product: estimated number of distinct prices and exact row count."""
+    sketch = F.hll_sketch_agg(F.xxhash64("price"), sketch_bits)
     return cleaned.groupBy("product").agg(
-        F.greatest(F.approx_count_distinct("price", rsd), F.lit(1)).cast("bigint").alias(
-            "approx_prices"
-        ),
+        F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("bigint").alias("approx_prices"),
         F.count(F.lit(1)).alias("rows"),
     )
 

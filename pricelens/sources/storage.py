@@ -252,6 +252,13 @@ class EstimateStore:
             )
         return latest["path"]
 
+    def runs_since(self, label: str) -> list[str]:
+        """Folders of the newest run whose name starts with ``label`` and of all published after it."""
+        manifest = self._manifest()
+        start = manifest.where(F.col("run_id").startswith(label)).agg(F.max("sequence")).first()[0]
+        later = manifest.where(F.col("sequence") >= (start or 0)).orderBy("sequence")
+        return [row["path"] for row in later.select("path").collect()]
+
     def begin_run(self, label: str = "") -> str:
         """Folder for a new run's tables; invisible to readers until published."""
         stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

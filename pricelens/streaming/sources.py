@@ -1,23 +1,23 @@
 """Streaming sources and versioned state tables.
 
 Streams read Parquet files from a folder (or a single table file) in the
-order they arrive. ``VersionedTable`` keeps the full current content of a
-keyed table that a streaming aggregation updates: each micro-batch writes a
-new version and publishes it through an append-only manifest, so a replayed
-micro-batch (after a restart) rewrites a version instead of double counting.
+order they arrive. ``VersionedTable`` keeps the current content of a keyed
+table that a streaming aggregation updates: each micro-batch writes only the rows
+it changed and publishes them through an append-only manifest, so a replayed
+micro-batch (after a restart) repeats its rows instead of double counting.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.sources.storage import EstimateStore
 
+BATCH = "_batch"  # the micro-batch that wrote a row
+FULL_COPY = "full"  # starts the name of a run that holds every key
+
 
 def stream_path(folder: str, name: str) -> str:
     """Stream source path of table ``name`` in ``folder``.
@@ -39,36 +39,35 @@ def read_stream(
 
 
 class VersionedTable:
-    """A keyed table replaced by a new complete version on every micro-batch."""
+    """A keyed table kept as the changes of each micro-batch over an occasional full copy."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...]) -> None:
+    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...], compact_every: int = 20) -> None:
         self.spark = spark
         self.keys = list(keys)
+        self.compact_every = compact_every
         self.store = EstimateStore(spark, root)
 
     def current(self) -> DataFrame | None:
+        """The newest row of every key, or None before the first micro-batch."""
         if not self.store.has_run():
             return None
-        return self.spark.read.parquet(f"{self.store.current_run()}/table")
+        changes = self.spark.read.parquet(*[f"{path}/table" for path in self.store.runs_since(FULL_COPY)])
+        columns = [c for c in changes.columns if c != BATCH]
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), BATCH).alias("row"))
+        return newest.select("row.*")
 
-    def upsert(self, updates: DataFrame, batch_id: int) -> DataFrame:
-        """Replace the rows of updated keys; write and publish the new version.
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
+        """Publish the changed rows of a micro-batch, and a full copy after every few of them.
 
         Updates carry the full current value of each changed key (streaming
         update mode), so applying the same micro-batch twice gives the same
-        table. Keys compare null-safely (a null category is a key value).
+        table.
         """
-        previous = self.current()
-        if previous is None:
-            merged = updates
-        else:
-            old = previous.alias("old")
-            new = updates.select(*self.keys).alias("new")
-            same_key = reduce(
-                and_, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
-            )
-            merged = old.join(new, same_key, "left_anti").unionByName(updates)
-        path = self.store.begin_run(f"batch{batch_id:09d}")
-        merged.write.mode("errorifexists").parquet(f"{path}/table")
+        self._publish(updates, batch_id, "batch")
+        if (batch_id + 1) % self.compact_every == 0:
+            self._publish(self.current(), batch_id, FULL_COPY)
+
+    def _publish(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        path = self.store.begin_run(f"{kind}{batch_id:09d}")
+        rows.withColumn(BATCH, F.lit(batch_id)).write.mode("errorifexists").parquet(f"{path}/table")
         self.store.publish(path)
-        return self.spark.read.parquet(f"{path}/table")

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 from pricelens.operators import fit, panel, requests
 from pricelens.sources import landed, storage, tables
 from pricelens.streaming import jobs
+from pricelens.streaming.sources import VersionedTable
 from tests.sql_compare import _norm
 
 
@@ -125,3 +126,17 @@ def test_windowed_counts_drop_only_late_rows(spark, scratch):
     dropped = late.where(F.col("until") == until).agg(F.sum("rows_late")).first()[0]
     assert still_open == 3 and counted >= 18 and dropped >= 4
     assert counted + dropped + still_open == seen.count()
+
+
+def test_versioned_table_writes_changes_and_keeps_the_newest_row(spark, scratch):
+    table = VersionedTable(spark, scratch, ("key",), compact_every=3)
+    assert table.current() is None
+    expected = {}
+    for batch in [0, 1, 1, 2, 3, 4]:  # one micro-batch is replayed
+        rows = [(key, f"{key} of {batch}") for key in (None, "all", f"only {batch}")]
+        expected |= dict(rows)
+        table.upsert(spark.createDataFrame(rows, "key string, value string"), batch)
+        assert {r["key"]: r["value"] for r in table.current().collect()} == expected
+    newest = table.store.current_run()
+    assert spark.read.parquet(f"{newest}/table").count() == 3
+    assert len(table.store.runs_since("full")) == 3
