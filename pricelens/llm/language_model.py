@@ -1,24 +1,29 @@
 """Scores texts with a hierarchical Pitman-Yor language model.
 
-Restaurants form a tree: each document has one, its parent is that of its language,
-and all languages share one parent, whose new dishes are words never seen before.
-Customers are words. How many tables a word has in a language's restaurant is
+Restaurants form a tree: the two words before a word have one, its parent is that of
+the one word before, whose parent is that of the language; all languages share one
+parent, whose new dishes are words never seen before. Customers are words, and the
+tables of a restaurant are customers of its parent. So word sequences are seated from
+the longest contexts down to single words, and a score backs off the other way. The
+tables of a word after a context are drawn once, with the parent's probability taken
+from the counts of the blocks that hold the sequence. In a language's restaurant they are
 sampled by Gibbs: the word's customers leave and are seated again one after the
 other, given the tables of all other languages; the predictive probabilities of
-several sweeps are averaged. A document's own restaurant fills while it is read, so
-what it repeats becomes likelier and the score is the probability of the whole text.
+several sweeps are averaged. On top, each document has a restaurant that fills while it
+is read, so what it repeats becomes likelier. The score is the probability of the whole text.
 
-Texts are packed into blocks, numbering the distinct words of a block. A word and
-its training count travel once per block to the task that seats that word, and its
-probability travels back once, so the traffic follows distinct words, not tokens. No
-table of all words is ever in one place.
+Texts are packed into blocks, numbering the distinct words of a block. A word or
+sequence and its count travel once per block to the task that seats it, and its
+seating travels back once. Tasks share out whole sequences, so the words after a
+frequent context are spread over all of them. No table of all words is ever in one place.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +39,10 @@ from pricelens.sources.tables import read_table
 
 #: Discount and strength of the restaurants of documents, languages and the root.
 DOCUMENT, LANGUAGE, ROOT = (0.6, 400.0), (0.7, 50.0), (0.5, 10.0)
+#: The same for the restaurants of one preceding word, of two, and so on.
+CONTEXTS = ((0.75, 5.0), (0.85, 2.0))
 SWEEPS, BURN_IN = 8, 3
-#: Distinct words, over all blocks, that one task seats.
+#: Distinct words or sequences, over all blocks, that one task seats.
 PART_WORDS = 1_500_000
 END = np.uint64(0x2545F4914F6CDD1D)  # the token after a text's last word
 
@@ -47,10 +54,9 @@ def tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hash, np.cumsum(count), END), count + 1
 
 
-def pack(docs: DataFrame, parts: int) -> DataFrame:
-    """Blocks of texts of one language: ids, lengths in tokens, distinct words with their
-    training counts, and each token's place among them. Words are in order of the part
-    that seats them; ``ends`` says where each part ends."""
+def pack(docs: DataFrame) -> DataFrame:
+    """Blocks of texts of one language: ids, lengths in tokens, which texts are learned from,
+    distinct words in order of their hashes with training counts, and each token's place among them."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId(), 0
@@ -60,33 +66,134 @@ def pack(docs: DataFrame, parts: int) -> DataFrame:
                 chosen = batch.take(pa.array(np.asarray(rows)))
                 read = [tokens(part) for part in slices(chosen["text"])]
                 hashes, lengths = (np.concatenate(x) for x in zip(*read, strict=True))
-                learned = np.repeat(~chosen["held_out"].to_numpy(zero_copy_only=False), lengths)
+                learned = ~chosen["held_out"].to_numpy(zero_copy_only=False)
                 words, place = np.unique(hashes, return_inverse=True)
-                counts = np.bincount(place, learned, len(words)).astype(np.int64)
-                part = (mixed(words) % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                moved = np.empty(len(words), np.int32)
-                moved[order] = np.arange(len(words))
-                ends = np.cumsum(np.bincount(part, minlength=parts))
+                counts = np.bincount(place, np.repeat(learned, lengths), len(words)).astype(np.int64)
                 row = {
-                    "block": [(task << 32) | number], "lang": [language], "ids": [chosen["id"]], "lengths": [lengths],
-                    "words": [words[order].view(np.int64)], "counts": [counts[order]], "ends": [ends], "places": [moved[place]],
+                    "block": [(task << 32) | number], "lang": [language], "ids": [chosen["id"]], "lengths": [lengths], "learned": [learned],
+                    "words": [words.view(np.int64)], "counts": [counts], "places": [place.astype(np.int32)],
                 }
                 number += 1
                 yield pa.RecordBatch.from_pydict(row, schema=PACKED)
 
     return docs.mapInArrow(
         blocks,
-        "block bigint, lang string, ids array<bigint>, lengths array<bigint>, words array<bigint>, counts array<bigint>, ends array<bigint>, places array<int>",
+        "block bigint, lang string, ids array<bigint>, lengths array<bigint>, learned array<boolean>, words array<bigint>, counts array<bigint>, places array<int>",
     )
 
 
 _LONGS = pa.list_(pa.int64())
 PACKED = pa.schema(
-    [("block", pa.int64()), ("lang", pa.string()), ("ids", _LONGS), ("lengths", _LONGS), ("words", _LONGS), ("counts", _LONGS), ("ends", _LONGS), ("places", pa.list_(pa.int32()))]
+    [("block", pa.int64()), ("lang", pa.string()), ("ids", _LONGS), ("lengths", _LONGS), ("learned", pa.list_(pa.bool_())), ("words", _LONGS), ("counts", _LONGS), ("places", pa.list_(pa.int32()))]
 )
 
 
+@dataclass(frozen=True)
+class Sequences:
+    """The distinct word sequences of one length in a block, in order of their hashes.
+
+    ``place``: that of the sequence which ends at each token, and last that of end
+    tokens only, which stand before a text. ``shorter`` and ``context``: places of the
+    sequence without its first and without its last word, one word shorter.
+    """
+
+    keys: np.ndarray
+    place: np.ndarray
+    shorter: np.ndarray | None = None
+    context: np.ndarray | None = None
+
+
+def before(lengths: np.ndarray) -> np.ndarray:
+    """For each token the one before it in its text; for the first, the place after all tokens."""
+    n = int(lengths.sum())
+    last = np.append(np.arange(-1, n - 1), n)
+    last[np.cumsum(lengths) - lengths] = n
+    return last
+
+
+def sequences(block: pd.Series, longest: int) -> list[Sequences]:
+    """A block's words, then its sequences with one preceding word, up to ``longest`` of them."""
+    words = np.asarray(block["words"]).view(np.uint64)
+    place = np.append(block["places"], np.searchsorted(words, END))
+    found, word, last = [Sequences(words, place)], words[place], before(np.asarray(block["lengths"]))
+    language = np.frombuffer(hashlib.blake2b(block["lang"].encode(), digest_size=8).digest(), np.uint64)
+    whole = word + language
+    for _ in range(longest):
+        whole = mixed(whole[last] * np.uint64(0xD6E8FEB86659FD93) + word)
+        keys, one, place = np.unique(whole, return_index=True, return_inverse=True)
+        shorter = found[-1].place
+        found.append(Sequences(keys, place, shorter[one], shorter[last[one]]))
+    return found
+
+
+def openings(found: list[Sequences], learned: np.ndarray) -> np.ndarray:
+    """How readily a customer of each longest sequence opens a table, by the block's own
+    counts: the weight of new tables in its restaurant times the parent's probability.
+    In quarters of a power of two."""
+    count = [np.bincount(s.place[:-1], learned, len(s.keys)) for s in found[-2:]]
+    parent, own = found[-2:]
+    discount, strength = CONTEXTS[len(found) - 2]
+    tables = np.bincount(own.context, count[1] > 0, len(parent.keys))[own.context]
+    if parent.context is None:
+        (less, more), beside = LANGUAGE, learned.sum()
+    else:
+        less, more = CONTEXTS[len(found) - 3]
+        beside = np.bincount(parent.context, count[0])[parent.context][own.shorter]
+    chance = np.maximum(count[0][own.shorter] - less, 1e-3) / (beside + more)
+    return np.clip(np.round(4 * np.log2((strength + discount * tables) * chance)), -127, 127).astype(np.int8)
+
+
+def ask(block: pd.Series, seated: pd.DataFrame | None, level: int, parts: int) -> pd.DataFrame:
+    """What a block sends to the tasks that seat its sequences with ``level`` preceding words.
+
+    ``seated``: how those one word longer were seated, None for the longest. Their
+    tables are customers here. ``inside`` and ``laid`` are the block's share of the
+    customers and tables in the restaurant that has the sequence as its context.
+    """
+    found = sequences(block, level + (seated is not None))
+    own, learned = found[level], np.repeat(block["learned"], block["lengths"])
+    n = len(own.keys)
+    if seated is None:
+        customers, inside, laid = np.bincount(own.place[:-1], learned, n), np.zeros(n), np.zeros(n)
+    else:
+        rows = seated[seated["level"] == level + 1].sort_values("part")
+        customers_above, tables, chief = (np.concatenate(rows[c].to_numpy()) for c in ("customers", "tables", "chief"))
+        longer = found[level + 1]
+        customers = np.bincount(longer.shorter, tables * chief, n)
+        inside, laid = np.bincount(longer.context, customers_above * chief, n), np.bincount(longer.context, tables * chief, n)
+    cuts = np.searchsorted(own.keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts if parts > 1 else 0))
+    sent = {"words": own.keys.view(np.int64), "customers": customers.astype(np.int64), "inside": inside.astype(np.int64), "laid": laid.astype(np.int64)}
+    sent |= {"opening": openings(found[: level + 1], learned)} if level else {"counts": np.asarray(block["counts"])}
+    out = pd.DataFrame({"block": block["block"], "lang": block["lang"], "part": np.arange(parts)} | {k: np.split(v, cuts) for k, v in sent.items()})
+    return out[out["words"].map(len) > 0]
+
+
+def seat_sequences(level: int, frame: pd.DataFrame) -> pd.DataFrame:
+    """Seat one part's sequences with ``level`` preceding words.
+
+    For each block and sequence: customers and tables of its last word after the
+    others, whether this block passes the tables on to the parent, and all customers and tables of
+    the restaurant that has the sequence as its context.
+    """
+    frame = frame.sort_values("block")
+    cuts = np.cumsum(frame["words"].map(len).to_numpy())[:-1]
+    column = lambda name: np.concatenate(frame[name].to_numpy())
+    keys, place = np.unique(column("words"), return_inverse=True)
+    total = lambda values: np.bincount(place, values, len(keys))
+    given = column("customers")
+    customers = total(given).astype(np.int64)
+    opening = total(np.exp2(column("opening") / 4) * (given > 0))
+    tables = seat(customers, opening, CONTEXTS[level - 1][0], np.random.default_rng(abs(int(keys[0])))).astype(np.int64)
+    holds = np.flatnonzero(given > 0)
+    chief = np.zeros(len(place), bool)
+    chief[holds[np.unique(place[holds], return_index=True)[1]]] = True
+    sent = {"customers": customers[place], "tables": tables[place], "chief": chief}
+    sent |= {k: total(column(k)).astype(np.int64)[place] for k in ("inside", "laid")}
+    out = pd.DataFrame({"block": frame["block"].to_numpy(), "lang": frame["lang"].to_numpy(), "level": level, "part": frame["part"].to_numpy()} | {k: np.split(v, cuts) for k, v in sent.items()})
+    out["passed"] = [int((t * c).sum()) for t, c in zip(out["tables"], out["chief"], strict=True)]
+    return out
+
+
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, chance: np.random.Generator) -> np.ndarray:
     """Tables that so many customers of one dish take, one dish per place.
 
@@ -110,11 +217,12 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, chance: np
 
 @dataclass(frozen=True)
 class Totals:
-    """Training tokens and tables of each language's restaurant, and known words."""
+    """Customers and tables of each language's restaurant, known words and training tokens."""
 
-    tokens: dict[str, float]
+    customers: dict[str, float]
     tables: dict[str, float]
     words: float
+    tokens: int = 0
 
 
 def seat_words(frame: pd.DataFrame, totals: Totals) -> pd.DataFrame:
@@ -127,8 +235,8 @@ def seat_words(frame: pd.DataFrame, totals: Totals) -> pd.DataFrame:
     words, place = np.unique(np.concatenate(frame["words"].to_numpy()), return_inverse=True)
     pair, own = np.unique(place * len(languages) + np.repeat(frame["lang"].map(code).to_numpy(), sizes), return_inverse=True)
     word, language = pair // len(languages), pair % len(languages)
-    customers = np.bincount(own, np.concatenate(frame["counts"].to_numpy()), len(pair)).astype(np.int64)
-    known = np.bincount(word, customers, len(words)).astype(np.int64)
+    customers, inside, laid = (np.bincount(own, np.concatenate(frame[c].to_numpy()), len(pair)).astype(np.int64) for c in ("customers", "inside", "laid"))
+    known = np.bincount(place, np.concatenate(frame["counts"].to_numpy()), len(words)).astype(np.int64)
 
     discount, strength = LANGUAGE
     all_tables = sum(totals.tables.values())
@@ -148,29 +256,46 @@ def seat_words(frame: pd.DataFrame, totals: Totals) -> pd.DataFrame:
     out = pd.DataFrame({
         "block": frame["block"].astype("Int64"), "lang": frame["lang"], "part": frame["part"],
         "known": np.split(known[place], cuts), "local": np.split(local[own].astype(np.float32), cuts),
-        "root": np.split(root[place].astype(np.float32), cuts), "tables": 0.0, "new": 0,
+        "root": np.split(root[place].astype(np.float32), cuts), "inside": np.split(inside[own], cuts), "laid": np.split(laid[own], cuts),
+        "tables": 0.0, "new": 0,
     })
     first = np.append(True, word[1:] != word[:-1]) & (known[word] > 0)
     sums = pd.DataFrame({
         "block": pd.array([None] * len(languages), dtype="Int64"), "lang": languages, "part": frame["part"].iloc[0],
         "tables": np.bincount(language, mean, len(languages)), "new": np.bincount(language, first, len(languages)).astype(np.int64),
     })
-    sums["known"] = sums["local"] = sums["root"] = None
+    sums["known"] = sums["local"] = sums["root"] = sums["inside"] = sums["laid"] = None
     return pd.concat([out, sums[out.columns]])
 
 
-def read_block(block: pd.Series, seated: pd.DataFrame, totals: Totals) -> pd.DataFrame:
-    """Scores of a block's texts."""
+def after_contexts(block: pd.Series, words: pd.DataFrame, seated: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one preceding word, then two and so on: each token's probability by the tables
+    of that restaurant, and the share that the restaurant leaves to its parent."""
+    last, above = before(np.asarray(block["lengths"]))[:-1], words.sort_values("part")
+    found = sequences(block, len(CONTEXTS))
+    for level, (discount, strength) in enumerate(CONTEXTS, 1):
+        inside, laid = (np.concatenate(above[c].to_numpy())[found[level - 1].place[last]] for c in ("inside", "laid"))
+        above = seated[seated["level"] == level].sort_values("part")
+        customers, tables = (np.concatenate(above[c].to_numpy()) for c in ("customers", "tables"))
+        own = (customers - discount * tables)[found[level].place[:-1]]
+        yield own / (strength + inside), (strength + discount * laid) / (strength + inside)
+
+
+def read_block(block: pd.Series, seated: pd.DataFrame, totals: Totals, contexts: Iterable[tuple[np.ndarray, np.ndarray]] = ()) -> pd.DataFrame:
+    """Scores of a block's texts; ``contexts`` as ``after_contexts`` gives them."""
     seated = seated.sort_values("part")
     known, local, root = (np.concatenate(seated[c].to_numpy()) for c in ("known", "local", "root"))
-    count, all_tables = sum(totals.tokens.values()), sum(totals.tables.values())
-    language_tokens, language_tables = totals.tokens.get(block["lang"], 0.0), totals.tables.get(block["lang"], 0.0)
+    count, all_tables = totals.tokens, sum(totals.tables.values())
+    customers, language_tables = totals.customers.get(block["lang"], 0.0), totals.tables.get(block["lang"], 0.0)
     parent = np.where(known > 0, root, ROOT[1] + ROOT[0] * totals.words) / (ROOT[1] + all_tables)
     discount, strength = LANGUAGE
-    likely = (local + (strength + discount * language_tables) * parent) / (strength + language_tokens)
+    likely = (local + (strength + discount * language_tables) * parent) / (strength + customers)
     base = np.log10((known + 0.5) / (count + 0.5 * (totals.words + 1)))
 
     place, lengths = block["places"], block["lengths"]
+    chance = likely[place]
+    for own, left in contexts:
+        chance = own + left * chance
     start = np.cumsum(lengths) - lengths
     text = np.repeat(np.arange(len(lengths)), lengths)
     before = np.arange(len(place)) - start[text]  # tokens of the text read so far
@@ -182,13 +307,40 @@ def read_block(block: pd.Series, seated: pd.DataFrame, totals: Totals) -> pd.Dat
     opened = np.cumsum(earlier == 0) - (earlier == 0)
     opened = opened - opened[start][text]
     discount, strength = DOCUMENT
-    p = (np.maximum(earlier - discount, 0) + (strength + discount * opened) * likely[place]) / (strength + before)
+    p = (np.maximum(earlier - discount, 0) + (strength + discount * opened) * chance) / (strength + before)
     return pd.DataFrame({
         "id": block["ids"], "n_tokens": lengths, "n_known": np.add.reduceat((known > 0)[place].astype(np.int64), start),
-        "train_tokens": int(count), "base_score": np.add.reduceat(base[place], start), "score": np.add.reduceat(np.log10(p), start),
+        "train_tokens": count, "base_score": np.add.reduceat(base[place], start), "score": np.add.reduceat(np.log10(p), start),
     })
 
 
+def kept(table: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back; what was shuffled for it is removed at once."""
+    spark, name = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(name, usual)
+    return spark.read.parquet(path)
+
+
+def asks(blocks: DataFrame, seated: DataFrame | None, level: int, parts: int, schema: str) -> DataFrame:
+    """What all blocks send for their sequences with ``level`` preceding words; see ``ask``."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    if seated is None:
+
+        def longest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for _, block in frame.iterrows():
+                    yield ask(block, None, level, parts)[names]
+
+        return blocks.mapInPandas(longest, schema)
+    answers = seated.select("block", "level", "part", "customers", "tables", "chief")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(lambda own, seated: ask(own.iloc[0], seated, level, parts)[names], schema)
+
+
 def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs``.
 
@@ -205,33 +357,39 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
         F.col("id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"),
     )
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(chars / 50 / PART_WORDS))  # a new word in a block about every 50 characters
     folder = f"{work_root(spark)}/language-model-{uuid.uuid4().hex}"
-    pack(texts, parts).write.parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    found = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("tokens")).groupBy("lang").agg(F.sum("tokens"))
-    learned = {r[0]: float(r[1]) for r in found.collect()}
+    blocks = kept(pack(texts), f"{folder}/blocks")
+    total = lambda name: F.aggregate(name, F.lit(0).cast("bigint"), lambda a, b: a + b)
+    trained, words, length = blocks.agg(F.sum(total("counts")), F.sum(F.size("words")), F.sum(total("lengths"))).first()
     kinds = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
     types = {r[0]: float(r[1]) for r in kinds.groupBy("lang").agg(F.approx_count_distinct("w.words")).collect()}
-    start = Totals(learned, {k: types.get(k, 0.0) for k in learned}, 0)
-
-    part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
-    low = F.when(F.col("part") == 0, F.lit(0)).otherwise(F.col("ends")[F.col("part") - 1])
-    own = lambda name: F.slice(name, (low + 1).cast("int"), (F.col("ends")[F.col("part")] - low).cast("int")).alias(name)
-    asked = blocks.select("block", "lang", "words", "counts", "ends", part).select("block", "lang", "part", own("words"), own("counts"))
-    schema = "block bigint, lang string, part int, known array<bigint>, local array<float>, root array<float>, tables double, new bigint"
-    asked.where(F.size("words") > 0).groupBy("part").applyInPandas(lambda frame: seat_words(frame, start), schema).write.parquet(f"{folder}/seated")
-    seated = spark.read.parquet(f"{folder}/seated")
-    sums = seated.where("block is null").groupBy("lang").agg(F.sum("tables"), F.sum("new")).collect()
-    totals = Totals(learned, {r[0]: float(r[1]) for r in sums}, float(sum(r[2] for r in sums)))
+
+    sent = "block bigint, lang string, part int, words array<bigint>, customers array<bigint>, inside array<bigint>, laid array<bigint>"
+    back = "block bigint, lang string, level int, part int, customers array<bigint>, tables array<bigint>, chief array<boolean>, inside array<bigint>, laid array<bigint>, passed bigint"
+    seated = None
+    for level in range(len(CONTEXTS), -1, -1):
+        parts = max(1, math.ceil((length if level else words) / PART_WORDS)) if length else 1
+        schema = f"{sent}, {'opening array<tinyint>' if level else 'counts array<bigint>'}"
+        asked = asks(blocks, seated, level, parts, schema)
+        if level:
+            seated = kept(asked.groupBy("part").applyInPandas(lambda frame: seat_sequences(level, frame), back), f"{folder}/seated-{level}")
+    customers = {r[0]: float(r[1]) for r in seated.groupBy("lang").agg(F.sum("passed")).collect()}
+    start = Totals(customers, {k: types.get(k, 0.0) for k in customers}, 0)
+    schema = "block bigint, lang string, part int, known array<bigint>, local array<float>, root array<float>, inside array<bigint>, laid array<bigint>, tables double, new bigint"
+    single = kept(asked.groupBy("part").applyInPandas(lambda frame: seat_words(frame, start), schema), f"{folder}/seated-0")
+    sums = single.where("block is null").groupBy("lang").agg(F.sum("tables"), F.sum("new")).collect()
+    totals = Totals(customers, {r[0]: float(r[1]) for r in sums}, float(sum(r[2] for r in sums)), trained or 0)
 
     def read(blocks: pd.DataFrame, seated: pd.DataFrame) -> pd.DataFrame:
-        return read_block(blocks.iloc[0], seated, totals)
+        block, words = blocks.iloc[0], seated[seated["level"] == 0]
+        return read_block(block, words, totals, after_contexts(block, words, seated))
 
+    answers = single.where("block is not null").select("block", F.lit(0).alias("level"), "part", "known", "local", "root", "inside", "laid")
+    for level in range(1, len(CONTEXTS) + 1):
+        longer = spark.read.parquet(f"{folder}/seated-{level}").select("block", "level", "part", "customers", "tables", "inside", "laid")
+        answers = answers.unionByName(longer, allowMissingColumns=True)
     return (
-        blocks.select("block", "lang", "ids", "lengths", "places").groupBy("block")
-        .cogroup(seated.where("block is not null").select("block", "part", "known", "local", "root").groupBy("block"))
+        blocks.select("block", "lang", "ids", "lengths", "words", "places").groupBy("block").cogroup(answers.groupBy("block"))
         .applyInPandas(read, "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     )
 

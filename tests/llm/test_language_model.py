@@ -7,9 +7,12 @@ import math
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from pricelens.llm import language_model as lm
+from pricelens.llm.words import slices
 from pricelens.sources.tables import read_table
 
 
@@ -46,7 +49,7 @@ def test_probabilities_of_all_words_sum_to_one():
     frame = pd_frame(words, counts)
     seated = lm.seat_words(frame, start)
     sums = seated[seated["block"].isna()]
-    totals = lm.Totals(start.tokens, dict(zip(sums["lang"], sums["tables"], strict=True)), float(sums["new"].sum()))
+    totals = lm.Totals(start.customers, dict(zip(sums["lang"], sums["tables"], strict=True)), float(sums["new"].sum()))
     assert totals.words == 6
     for i, language in enumerate("ab"):
         own = seated[seated["block"] == i].copy()
@@ -55,10 +58,52 @@ def test_probabilities_of_all_words_sum_to_one():
         assert (10 ** lm.read_block(one_word, new, totals)["score"]).sum() == pytest.approx(1, abs=1e-5)
 
 
-def pd_frame(words, counts):
-    import pandas as pd
+def test_word_order_counts(spark):
+    """The learned order is likelier than another one, also after one word and after two."""
+    learned = ["red fish swim past old boats", "old fish eat red weed", "past red boats swim fish"]
+    asked = ["red fish swim past old boats", "boats old past swim fish red", "fish eat red weed", "boats eat red weed"]
+    rows = [(i, t, "en", i >= 60) for i, t in enumerate(learned * 20 + asked)]
+    scored = {r["id"]: r for r in lm.score_texts(spark.createDataFrame(rows, "id long, text string, lang string, held_out boolean")).collect()}
+    ordered, turned = scored[60], scored[61]
+    assert ordered["base_score"] == pytest.approx(turned["base_score"])
+    assert ordered["score"] > turned["score"] + 1
+
+
+def as_block(number, texts, learned):
+    hashes, lengths = lm.tokens(next(slices(pa.array(texts))))
+    words, places = np.unique(hashes, return_inverse=True)
+    learned = np.arange(len(texts)) < learned
+    counts = np.bincount(places, np.repeat(learned, lengths), len(words)).astype(int)
+    return pd.Series({"block": number, "lang": "en", "lengths": lengths, "learned": learned, "words": words.view(np.int64), "counts": counts, "places": places})
+
+
+def test_restaurants_of_contexts_leave_the_rest_to_their_parents():
+    """After "b a", the shares of all next words and the parent's share sum to 1, over two blocks and three parts."""
+    learned = ["b a c", "b a b a a", "c b a", "a b a c a c"]
+    blocks = [as_block(0, [*learned, *(f"b a {w}".strip() for w in ("a", "b", "c", ""))], 4), as_block(1, learned * 3, 12)]
+    seated, answers = [None, None], []
+    for level in (2, 1, 0):
+        asked = pd.concat([lm.ask(b, s, level, 3) for b, s in zip(blocks, seated, strict=True)])
+        if level:
+            answers.append(pd.concat([lm.seat_sequences(level, frame) for _, frame in asked.groupby("part")]))
+            seated = [answers[-1][answers[-1]["block"] == i] for i in (0, 1)]
+    assert asked["customers"].map(sum).sum() == answers[-1]["passed"].sum()
+    for level in (1, 2):
+        own, left = list(lm.after_contexts(blocks[0], asked[asked["block"] == 0].assign(**totals_of(asked)), pd.concat(answers)[lambda f: f["block"] == 0]))[level - 1]
+        at = np.cumsum(blocks[0]["lengths"])[3:7] + 2
+        assert own[at].sum() + left[at[0]] == pytest.approx(1)
+        assert (left[at] == left[at[0]]).all() and left[at[0]] < 1
+
+
+def totals_of(asked):
+    """Customers and tables after each word, summed over blocks, for the rows of block 0."""
+    rows = asked.explode(["words", "inside", "laid"]).groupby("words")[["inside", "laid"]].sum()
+    own = asked[asked["block"] == 0]
+    return {c: [rows.loc[w, c].to_numpy(dtype=float) for w in own["words"]] for c in ("inside", "laid")}
 
-    return pd.DataFrame({"block": [0, 1], "lang": ["a", "b"], "part": 0, "words": words, "counts": list(counts)})
+
+def pd_frame(words, counts):
+    return pd.DataFrame({"block": [0, 1], "lang": ["a", "b"], "part": 0, "words": words, "counts": list(counts), "customers": list(counts), "inside": list(0 * counts), "laid": list(0 * counts)})
 
 
 def test_tables_follow_the_seating_rule():
