@@ -8,6 +8,10 @@ an exact passage and a re-parameterised question both count, and a chance match
 of common phrases does not. A text holds an item if enough of the item's windows
 are found in it.
 
+A capitalised word is a name. At the start of a sentence it is one unless it is a word of
+the benchmark that also occurs in lower case, in the benchmark or in any text. Words that
+the benchmark lacks need no such test, as they can match nothing but a name.
+
 Windows that no benchmark item can have are left out before the join by a bitmap
 of fixed size over the benchmark's window hashes.
 """
@@ -48,8 +52,11 @@ def _unit_hashes() -> np.ndarray:
 UNIT_HASHES = _unit_hashes()
 
 
-def template(part: Slice, words: Words) -> tuple[Words, np.ndarray]:
-    """The words with placeholders for numbers, names and units; which words were replaced."""
+def template(part: Slice, words: Words, common: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words with placeholders for numbers, names and units; which words were replaced.
+
+    ``common``: hashes of words that are no names at the start of a sentence.
+    """
     data, start, end = part.data, words.start, words.end
     if not len(start):
         return words, np.zeros(0, bool)
@@ -58,7 +65,9 @@ def template(part: Slice, words: Words) -> tuple[Words, np.ndarray]:
     number = ((first >= 48) & (first <= 57)) | ((first < 48) & (second >= 48) & (second <= 57) & (end - start > 1))
     inner = np.zeros(len(start), bool)  # not at the start of a sentence or line
     inner[1:] = (words.row[1:] == words.row[:-1]) & ~np.isin(data[end[:-1] - 1], list(b'.!?:;|"')) & (data[start[1:] - 1] == 32)
-    name = inner & (first >= 65) & (first <= 90) & (second >= 97) & (end - start > 1)
+    name = (first >= 65) & (first <= 90) & (second >= 97) & (end - start > 1)
+    opening = np.flatnonzero(name & ~inner)
+    name[opening] = ~np.isin(words.hash[opening], common)
     unit = np.zeros(len(start), bool)
     after = np.flatnonzero(number[:-1] & (words.row[1:] == words.row[:-1])) + 1
     unit[after] = np.isin(words.hash[after], UNIT_HASHES)
@@ -68,7 +77,30 @@ def template(part: Slice, words: Words) -> tuple[Words, np.ndarray]:
     return Words(start, end, words.row, hashes), number | name | unit
 
 
-def windows(texts: DataFrame, sizes: list[int] | None, bitmap: np.ndarray | None) -> DataFrame:
+def vocabulary(texts: DataFrame, lower: bool, among: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the distinct words of ``texts``: all or those in lower case, and only those ``among`` others."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                words = split_words(part, letters_only=True)
+                first = part.data[words.start]
+                found = np.unique(words.hash[(first >= 97) & (first <= 122)] if lower else words.hash)
+                found = found if among is None else found[np.isin(found, among)]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+
+    rows = texts.select("text").mapInArrow(find, "hash bigint").distinct().toPandas()
+    return rows["hash"].to_numpy(dtype=np.int64).view(np.uint64)
+
+
+def common_words(docs: DataFrame, benchmark: DataFrame) -> np.ndarray:
+    """Hashes of the benchmark's words that it or a text has in lower case."""
+    common = vocabulary(benchmark, lower=True)
+    doubtful = np.setdiff1d(vocabulary(benchmark, lower=False), common)
+    return np.union1d(common, vocabulary(docs, lower=True, among=doubtful)) if len(doubtful) else common
+
+
+def windows(texts: DataFrame, sizes: list[int] | None, bitmap: np.ndarray | None, common: np.ndarray) -> DataFrame:
     """(id, place, hash, slots, n_words): template windows with what fills their placeholders.
 
     ``sizes``: window lengths; None takes the usual length, or all of a shorter text.
@@ -79,7 +111,7 @@ def windows(texts: DataFrame, sizes: list[int] | None, bitmap: np.ndarray | None
         for batch in batches:
             for part in slices(batch["text"]):
                 words = split_words(part, letters_only=True)
-                canonical, replaced = template(part, words)
+                canonical, replaced = template(part, words, common)
                 filled = np.concatenate([[0], np.cumsum(replaced)])
                 count = np.bincount(words.row, minlength=part.last - part.first)
                 for size in sizes or [WINDOW_WORDS]:
@@ -129,11 +161,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     empty texts hold nothing. Ids are integers; other columns are not looked at.
     """
     ship_package(docs.sparkSession)
-    items = windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text"), None, None).persist()
+    common = common_words(docs, benchmark)
+    items = windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text"), None, None, common).persist()
     totals = items.groupBy("id").agg(F.count_distinct("place").alias("windows"))
     sizes = [r[0] for r in items.select("n_words").distinct().collect()]  # at most WINDOW_WORDS of them
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    found = windows(texts, sizes or [WINDOW_WORDS], window_bitmap(items))
+    found = windows(texts, sizes or [WINDOW_WORDS], window_bitmap(items), common)
     aligned = (
         found.alias("d")
         .join(items.alias("i"), "hash")

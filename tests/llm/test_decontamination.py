@@ -14,9 +14,9 @@ ITEMS = [
 ]
 
 
-def found(spark, texts):
+def found(spark, texts, items=ITEMS):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
-    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
     return {(r["doc_id"], r["item_id"]): r["changed_slots"] for r in find_items(docs, items).collect()}
 
 
@@ -38,6 +38,24 @@ def test_exact_and_changed_items(spark):
     assert set(hits) == {(0, 1), (1, 1), (3, 2), (5, 5), (9, 2)}
 
 
+def test_changed_names_at_the_start_of_sentences(spark):
+    items = [
+        (1, "Tom has 12 apples. Tom gives 4 to Anna."),
+        (2, "Where do the old boats go at night? Nobody in the harbour knows."),
+    ]
+    texts = [
+        items[0][1].replace("Tom", "Jim"),
+        "A question:\n" + items[0][1].replace("Tom", "Jim").replace("12", "30"),
+        items[0][1].replace("Tom has", "Jim has"),  # Tom becomes Jim once and stays Tom once
+        items[1][1],
+        "Nobody knows where.",
+        "When" + items[1][1].removeprefix("Where").replace("Nobody", "Everybody"),
+        "she asked when and where, but nobody and not everybody knew",
+    ]
+    hits = found(spark, texts, items)
+    assert hits == {(0, 1): 1, (1, 1): 2, (3, 2): 0}
+
+
 def test_empty_tables(spark):
     assert found(spark, ITEMS[:0]) == {}
     docs = spark.createDataFrame([(1, "a b c d e f g h i j")], "doc_id long, text string")
