@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import fit, panel, requests
 from pricelens.operators.fit import ESTIMATE_COLUMNS
 from pricelens.plans.locations import estimate_store, new_run_folder, output_folder
-from pricelens.sources import landed, tables
+from pricelens.sources import csv_files, landed, tables
 from pricelens.sources.storage import EstimateStore, upsert
 
 
@@ -180,17 +180,15 @@ def estimate_csv_files(
     run's model card carries a fingerprint of all files. Fails when the path
     holds no file.
     """
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        .select(F.xxhash64("path").alias("file_id"), "path", "content")
-    )
-    if files.select("file_id").isEmpty():
+    if spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").isEmpty():
         raise FileNotFoundError(f"No CSV file in {path}")
     run = new_run_folder(spark, path, "csv_files")
-    parsed = landed.parse_landed_files(files, (product, category, price, demand))
+    csv_files.describe_csv_files(spark, path).write.mode("errorifexists").parquet(f"{run}/files")
+    files = spark.read.parquet(f"{run}/files")
+    parsed = csv_files.read_csv_records(spark, files, (product, category, price, demand))
     parsed.write.mode("errorifexists").parquet(f"{run}/parsed")
-    records = spark.read.parquet(f"{run}/parsed").where(F.col("record_no").isNotNull())
-    fingerprint = landed.combined_fingerprint(files.select(landed.sha256_hex(F.col("content")).alias("sha256")))
+    records = spark.read.parquet(f"{run}/parsed")
+    fingerprint = landed.combined_fingerprint(files)
     store = estimate_store(spark, path, "csv_estimates")
     store.commit_estimates(fit.estimate_products(panel.clean_records(records)), data_sha256=fingerprint)
     return store.estimates().select(*ESTIMATE_COLUMNS)
