@@ -1,7 +1,8 @@
 """Main text of web pages, without what a site repeats around it.
 
 Page furniture is found in two ways. Elements that say what they are (navigation,
-footers, forms, adverts, comments and so on) are left out. Every other block
+footers, forms, adverts, comments and so on) are left out, but a class or id does not
+discard an element that holds the article or most of the text. Every other block
 element that is not plain article text is hashed with all it contains; Spark
 counts on how many pages of its host each hash occurs, and elements that recur
 across many of them are site template and go too. Paragraphs and headings within the
@@ -11,8 +12,9 @@ article are never judged by repetition, so an article that a site shows twice ke
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -39,7 +41,7 @@ FURNITURE = frozenset(
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 #: Words in an element's class or id that mark it as furniture.
 NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|nav(?:bar|igation)?|menu|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|nav(?:bar|igation)?|menu|"
     r"breadcrumbs?|header|masthead|footer|sidebar|aside|widget|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
     r"comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|pagination|pager)"
     r"(?=$|[\s_-])",
@@ -50,10 +52,10 @@ NAMED = re.compile(
 class Element:
     """An open or closed element: its place among its ancestors and the text pieces it spans."""
 
-    __slots__ = ("article", "attributes", "end", "furniture", "headline", "parent", "start", "tag")
+    __slots__ = ("article", "attributes", "end", "furniture", "headline", "named", "parent", "start", "tag")
 
-    def __init__(self, tag: str, attributes: str, parent: Element | None, furniture: bool, start: int):
-        self.tag, self.attributes, self.parent, self.furniture = tag, attributes, parent, furniture
+    def __init__(self, tag: str, attributes: str, parent: Element | None, furniture: bool, named: bool, start: int):
+        self.tag, self.attributes, self.parent, self.furniture, self.named = tag, attributes, parent, furniture, named
         self.start, self.end, self.headline = start, -1, False
         self.article = parent is not None and (parent.article or parent.tag in ("article", "main"))
 
@@ -91,8 +93,9 @@ class Page(HTMLParser):
             self.leave(len(self.open) - 1)
         values = dict(attrs)
         name = f"{values.get('class') or ''} {values.get('id') or ''}".strip()
-        furniture = tag in FURNITURE or values.get("role") in ROLES or "hidden" in values or bool(name and tag not in ("html", "body", "main") and NAMED.search(name))
-        element = Element(tag, name, self.open[-1] if self.open else None, furniture, len(self.pieces))
+        furniture = tag in FURNITURE or values.get("role") in ROLES or "hidden" in values
+        named = bool(name and tag not in ("html", "body", "main") and NAMED.search(name))
+        element = Element(tag, name, self.open[-1] if self.open else None, furniture, named, len(self.pieces))
         if tag == "h1":
             for e in self.open:
                 e.headline = True
@@ -127,24 +130,54 @@ def hash_of(element: Element, page: Page) -> int:
     return xxhash.xxh64_intdigest(f"{element.tag}|{element.attributes}|{text}") - (1 << 63)
 
 
+def left_out(page: Page) -> dict[int, bool]:
+    """Which elements are furniture or within it.
+
+    The name of an element does not count if its text is four times what would be left
+    without it, or if an article in it is longer than that.
+    """
+
+    def within(marked: Callable[[Element], bool]) -> tuple[dict[int, bool], list[int]]:
+        gone: dict[int, bool] = {}
+        for e in page.elements:  # parents come before children
+            gone[id(e)] = marked(e) or (e.parent is not None and gone[id(e.parent)])
+        sizes = (0 if o and gone[id(o)] else len(p.strip()) for p, o in zip(page.pieces, page.owners, strict=True))
+        return gone, list(accumulate(sizes, initial=0))
+
+    plain = lambda e: e.furniture and not (e.tag == "header" and e.article and e.headline)
+    held = lambda e, sizes: sizes[e.end] - sizes[e.start]
+    named = [e for e in page.elements if e.named]
+    gone, whole = within(plain)
+    if not named:
+        return gone
+    articles = [e for e in page.elements if e.tag in ("article", "main") and not gone[id(e)]]
+    kept: set[int] = set()
+    while True:
+        gone, left = within(lambda e: plain(e) or (e.named and id(e) not in kept))
+        for e in named:
+            if id(e) in kept or (e.parent and gone[id(e.parent)]) or 4 * left[-1] >= held(e, whole) and left[-1] >= max((held(a, whole) for a in articles if e.start <= a.start and a.end <= e.end), default=0):
+                continue
+            if held(e, whole):
+                kept.add(id(e))
+                break
+        else:
+            return gone
+
+
 def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     """The main text in segments, each with the hashes of the elements around it that
     may be template, and the hashes of all such elements of the page."""
     page = Page(html)
-    gone: dict[int, bool] = {}
-    for e in page.elements:  # parents come before children
-        titled = e.tag == "header" and e.article and e.headline
-        gone[id(e)] = (e.furniture and not titled) or (e.parent is not None and gone[id(e.parent)])
-    size = lambda e: sum(len(p) for p, o in zip(page.pieces[e.start : e.end], page.owners[e.start : e.end], strict=True) if o and not gone[id(o)])
-    main = None
-    for tag in ("article", "main"):
-        main = main or max((e for e in page.elements if e.tag == tag and not gone[id(e)]), key=size, default=None)
-    start, end = (main.start, main.end) if main else (0, len(page.pieces))
+    gone = left_out(page)
+    mains = [e for e in page.elements if e.tag in ("article", "main") and not gone[id(e)]]
+    covered, end = [not mains] * len(page.pieces), 0
+    for e in mains:  # in order of their starts
+        covered[max(e.start, end) : max(e.end, end)] = [True] * (max(e.end, end) - max(e.start, end))
+        end = max(end, e.end)
     judged: dict[int, int] = {}
     for e in page.elements:
-        inside = main is not None and e.start >= start and e.end <= end
-        plain = e.tag in TEXT and not e.attributes and inside
-        if e.end > e.start and e is not main and e.tag not in INLINE and e.tag not in ("html", "body", "head", "main", "article") and not plain:
+        plain = e.tag in TEXT and not e.attributes and mains and e.end > e.start and covered[e.start] and covered[e.end - 1]
+        if e.end > e.start and e.tag not in INLINE and e.tag not in ("html", "body", "head", "main", "article") and not plain:
             if not (e.parent and gone[id(e.parent)]):  # what is gone anyway is hashed once, as a whole
                 judged[id(e)] = hash_of(e, page)
     segments: list[tuple[list[str], list[int]]] = []
@@ -152,8 +185,8 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     for e in page.elements:
         above = around[id(e.parent)] if e.parent else []
         around[id(e)] = [*above, judged[id(e)]] if id(e) in judged and not gone[id(e)] else above
-    for piece, owner in zip(page.pieces[start:end], page.owners[start:end], strict=True):
-        if owner is not None and gone[id(owner)]:
+    for piece, owner, main in zip(page.pieces, page.owners, covered, strict=True):
+        if not main or (owner is not None and gone[id(owner)]):
             continue
         hashes = around[id(owner)] if owner else []
         if not segments or segments[-1][1] != hashes:

@@ -20,6 +20,21 @@ def test_article_without_furniture(spark):
     assert texts(spark, [("https://a.example/x", page)]) == ["Head&line One two three four five <six>"]
 
 
+def test_names_do_not_discard_the_article(spark):
+    story = "A long story about the harbour and its boats."
+    comments = "<div id=comments><article>Nice one!</article><article>I liked it.</article></div>"
+    pages = [
+        f"<article class='post has-sidebar'><p>{story}</p></article><div class=sidebar>More</div>",
+        f"<div class='content with-sidebar'><p>{story}</p><div class=share>Like</div></div>",
+        f"<div class='content sidebar-right'><article><p>{story}</p></article>{comments}</div>",
+        f"<div id=page-header-2><p>{story}</p></div><p>More.</p>",
+        f"<article><p>{story}</p></article><article class=no-comments><p>Another one.</p></article>{comments}",
+        f"<main><p>{story}</p><article>Teaser</article></main>",
+    ]
+    expected = [story, story, story, f"{story} More.", f"{story} Another one.", f"{story} Teaser"]
+    assert texts(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]) == expected
+
+
 def test_recurring_elements_go_and_repeated_articles_stay(spark):
     page = lambda i: f"<body><div>Welcome to our site</div><div><p>Story {i}</p></div><div>All rights reserved</div>"
     same = "<article><h1>Same</h1><p>story</p><div>Read us daily</div></article>"
