@@ -4,8 +4,8 @@ Page furniture is found in two ways. Elements that say what they are (navigation
 footers, forms, adverts, comments and so on) are left out, but a class or id does not
 discard an element that holds the article or most of the text. Every other block
 element that is not plain article text is hashed with all it contains; Spark
-counts on how many pages of its host each hash occurs, and elements that recur
-across many of them are site template and go too. Paragraphs and headings within the
+counts on how many different pages of its host each hash occurs, and elements that recur
+across several of them are site template and go too. Paragraphs and headings within the
 article are never judged by repetition, so an article that a site shows twice keeps its text.
 """
 
@@ -21,12 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.session import ship_package
+from pricelens.session import ship_package, stored
 from pricelens.sources.tables import read_table
 
-#: A hash is site template from so many pages of a host on, if they are this share of its pages.
+#: A hash is site template from so many different pages of a host on.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.1
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -196,7 +195,7 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     return [(t, h) for t, h in texts if t], sorted(set(judged.values()))
 
 
-def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
+def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Null, empty and text-free pages have an empty text. Pages without a host in
@@ -216,23 +215,25 @@ def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_s
         for html in batches:
             yield pd.Series([[{"text": t, "around": a} for t, a in read_page(h)[0]] for h in html], dtype=object)
 
-    sizes = source.groupBy("host").agg(F.count("*").alias("pages"))
+    # Copies of a page count once.
+    found = stored(source.select("page_id", "host", F.xxhash64("html").alias("copy"), parts("html").alias("parts")))
     templates = (
-        source.select("host", F.explode(parts("html")).alias("part"))
-        .groupBy("host", "part").agg(F.count("*").alias("found"))
-        .where(F.col("found") >= template_pages)
-        .join(sizes, "host")
-        .where(F.col("found") >= F.col("pages") * template_share)
-        # At most (parts of a page) / template_share of them for a host, however many pages it has.
-        .groupBy("host").agg(F.collect_list("part").alias("template"))
+        found.select("host", "copy", F.explode("parts").alias("part")).distinct()
+        .groupBy("host", "part").agg(F.count("*").alias("pages"))
+        .where(F.col("pages") >= template_pages)
+        .select("host", "part")
     )
-    read = source.select("page_id", "url", "host", segments("html").alias("segments"))
+    of_page = (
+        found.select("page_id", "host", F.explode("parts").alias("part")).join(stored(templates), ["host", "part"])
+        .groupBy("page_id").agg(F.collect_set("part").alias("template"))
+    )
+    read = source.select("page_id", "url", segments("html").alias("segments"))
     doubtful = F.exists("segments", lambda s: F.size(s["around"]) > 0)
     text = lambda kept: F.concat_ws(" ", F.transform(kept, lambda s: s["text"]))
     clear = read.where(~doubtful).select("page_id", "url", text(F.col("segments")).alias("text"))
     no_template = F.coalesce("template", F.array().cast("array<bigint>"))
     judged = (
-        read.where(doubtful).join(templates, "host", "left")
+        read.where(doubtful).join(of_page, "page_id", "left")
         .withColumn("template", no_template)
         .select("page_id", "url", text(F.filter("segments", lambda s: ~F.arrays_overlap(s["around"], F.col("template")))).alias("text"))
     )

@@ -38,10 +38,17 @@ def test_names_do_not_discard_the_article(spark):
 def test_recurring_elements_go_and_repeated_articles_stay(spark):
     page = lambda i: f"<body><div>Welcome to our site</div><div><p>Story {i}</p></div><div>All rights reserved</div>"
     same = "<article><h1>Same</h1><p>story</p><div>Read us daily</div></article>"
-    pages = [("http://b.example/", page(i)) for i in range(8)] + [("http://c.example/", page(0))] + [("http://d.example/", same)] * 6
+    pages = [("http://b.example/", page(i)) for i in range(8)] + [("http://c.example/", page(0))] + [("http://d.example/", f"<p>Visit {i}</p>{same}") for i in range(6)]
     assert texts(spark, pages) == [f"Story {i}" for i in range(8)] + ["Welcome to our site Story 0 All rights reserved"] + ["Same story"] * 6
 
 
+def test_templates_of_large_hosts_go_and_copies_count_once(spark):
+    notice = "<div>Closed on Monday</div>"
+    pages = [("http://e.example/", f"{notice if i < 6 else ''}<p>Story {i}</p>") for i in range(100)]
+    pages += [("http://f.example/", "<div>Only text</div>")] * 6
+    assert texts(spark, pages) == [f"Story {i}" for i in range(100)] + ["Only text"] * 6
+
+
 def test_odd_pages(spark):
     pages = [(None, None), ("", ""), ("x", "plain  text"), ("x", "<nav>menu<article>kept"), ("x", "<p>a<b>b" * 2000), ("x", "a &am < b")]
     assert texts(spark, pages) == ["", "", "plain text", "kept", " ".join(["ab"] * 2000), "a &am < b"]
