@@ -6,14 +6,15 @@ of pieces of the path that reaches it; no path is kept. Ties are broken as unigr
 tokenizers do: the first path to reach a score keeps it, which is the one whose last piece is
 longest. Characters that no piece covers count as their UTF-8 bytes.
 
-Words are independent, as a piece never reaches over the space before a word, so
-each task counts a repeated word once.
+Words with the spaces before them are independent, as no piece goes on from a word to
+the next space, so each task counts a repeated word once. Some pieces are several spaces.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,7 @@ from pricelens.session import ship_package
 from pricelens.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in the vocabulary
+WORD = re.compile(" +[^ ]*")
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a process keeps at a time; with more, it starts anew.
 KEPT_WORDS = 500_000
@@ -51,7 +53,7 @@ def pieces(path: str) -> list[tuple[str, float]]:
 
 
 class Counter(dict):
-    """Token counts of words, worked out when first asked for."""
+    """Token counts of words with the spaces before them, worked out when first asked for."""
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
         super().__init__()
@@ -62,7 +64,7 @@ class Counter(dict):
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
 
     def __missing__(self, word: str) -> int:
-        count = self.count_word(SPACE + word)
+        count = self.count_word(word.replace(" ", SPACE))
         if len(word) <= KEPT_CHARS:
             if len(self) >= KEPT_WORDS:
                 self.clear()
@@ -107,7 +109,7 @@ class Counter(dict):
     def count_text(self, text: str) -> int:
         """Tokens of a text; the first word gets a space before it if it has none."""
         text = text.replace(SPACE, " ")
-        return sum(map(self.__getitem__, text.removeprefix(" ").split(" "))) if text else 0
+        return sum(map(self.__getitem__, WORD.findall(text if text.startswith(" ") else f" {text}"))) if text else 0
 
 
 @lru_cache(maxsize=2)

@@ -17,14 +17,14 @@ def tokenizer():
     least = min(s for _, s in usual)
     vocabulary = [("<unk>", least), *[(f"<0x{b:02X}>", least) for b in range(256)], *usual]
     out = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
-    out.pre_tokenizer = pre_tokenizers.Metaspace(replacement=token_counts.SPACE, prepend_scheme="always", split=True)
+    out.pre_tokenizer = pre_tokenizers.Metaspace(replacement=token_counts.SPACE, prepend_scheme="always", split=False)
     return out
 
 
 def test_counts_equal_the_tokenizer(spark, sf0001, tokenizer):
     chance = random.Random(8)
     texts = [r["text"] for r in read_table(spark, sf0001, "documents").collect()]
-    texts += ["", " ", "  a", "a  b ", "漢字🙂 x", "\n\t x\n", "▁a▁", "the " * 3000, "q" * 5000, None]
+    texts += ["", " ", "  a", "a  b ", "漢字🙂 x", "\n\t x\n", "▁a▁", "the " * 3000, "if x:\n        return  y\n    z" + " " * 40, "q" * 5000, None]
     texts += ["".join(chance.choice("abet \né漢") for _ in range(40)) for _ in range(500)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
     counted = {r["doc_id"]: r["n_tokens"] for r in token_counts.with_token_counts(docs, token_counts.default_vocabulary()).collect()}
