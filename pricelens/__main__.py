@@ -20,10 +20,10 @@ import sys
 
 from pyspark import SparkConf
 
-from pricelens.plans import estimation, landing, panel, serving, streams
+from pricelens.plans import estimation, landing, panel, serving, streams, studies
 from pricelens.session import build_session
 
-PLAN_MODULES = (estimation, serving, panel, landing, streams)
+PLAN_MODULES = (estimation, serving, panel, landing, streams, studies)
 
 
 def find_job(name: str):
