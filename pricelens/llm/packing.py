@@ -33,6 +33,10 @@ END_ID = 1
 KEPT_WORDS = 1_000_000
 KEPT_CHARS = 64
 
+#: How tokens at the end of a word are marked, and how many new words are encoded as one text.
+WORD_END = "</w>"
+TOGETHER = 1000
+
 
 def default_tokenizer() -> str:
     """The tokenizer file of the folder that TOKENIZER_DIR names."""
@@ -50,6 +54,9 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        #: Which ids end a word.
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     def encode_new(self, words: set[str]) -> None:
         """Work out the ids of ``words``, those of plain words without their case and final punctuation."""
@@ -57,11 +64,26 @@ class WordIds(dict):
             self.clear()
         plain = {w: self.plain(w) for w in words if w not in self}
         new = list({part for parts in plain.values() for part in parts if part not in self})
-        for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+        letters, others = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
+        for i in range(0, len(letters), TOGETHER):
+            others += self.encode_together(letters[i : i + TOGETHER])
+        for word, encoded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
             self[word] = np.array(encoded.ids, "<u4").tobytes()
         for word, parts in plain.items():
             self[word] = b"".join(map(self.__getitem__, parts))
 
+    def encode_together(self, words: list[str]) -> list[str]:
+        """Encode words as one text, which takes less time; return them if not each ends exactly once."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(words):
+            return words
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (ends * 4).tolist(), strict=True):
+            self[word] = data[start:end]
+            start = end
+        return []
+
     @staticmethod
     def plain(word: str) -> tuple[str, ...]:
         """Parts that have the same ids together as the word and are shared by more words."""
