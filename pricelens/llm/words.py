@@ -96,14 +96,14 @@ class Words:
         return Words(self.start[chosen], self.end[chosen], self.row[chosen], self.hash[chosen])
 
 
-def split_words(part: Slice, letters_only: bool) -> Words:
+def split_words(part: Slice, letters_only: bool, space: np.ndarray = SPACE) -> Words:
     """White-space separated words, A-Z lower-cased.
 
-    With ``letters_only``, punctuation inside a word does not count and words of
+    ``space`` tells for each byte whether it separates words. With ``letters_only``, punctuation inside a word does not count and words of
     nothing else are left out.
     """
     data, n = part.data, len(part.data)
-    inside = ~SPACE[data]
+    inside = ~space[data]
     edge = np.zeros(n + 1, bool)
     edge[part.offsets] = True
     start = np.flatnonzero(inside & (edge[:n] | np.concatenate([[True], ~inside[:-1]]) if n else inside))
