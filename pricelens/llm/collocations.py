@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,15 @@ def looked_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[(keys >> np.uint64(8)) & np.uint64(len(table) - 1)]
 
 
+def packed(tables: list[np.ndarray]) -> list[bytes]:
+    """Tables of slots as tasks get them: mostly empty, so small when compressed."""
+    return [compress(table.view(np.uint8), 1) for table in tables]
+
+
+def unpacked(tables: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(decompress(table), np.uint8) for table in tables]
+
+
 def frequent_slots(frequent: DataFrame) -> dict[int, np.ndarray]:
     """The slots that keys of each size take; at most ``SLOTS`` for a size."""
     slot = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")
@@ -99,15 +109,15 @@ def count_shard(texts: DataFrame, step: int, since: list[np.ndarray], longest: i
     ``since[size]`` has, per slot, the step from which phrases of that size count as frequent, 0 for never.
     Size 0 counts the words of a language.
     """
-    known = texts.sparkSession.sparkContext.broadcast(since)
+    known = texts.sparkSession.sparkContext.broadcast(packed(since))
     most = GATHERED
 
-    def due(found: Phrases, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def due(found: Phrases, size: int, since: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Keys of this size that are counted now, and the step in which their count began."""
         keys = found.keys[size]
         if size < 2:
             return keys, np.zeros(len(keys), np.uint8)
-        shorter = looked_up(known.value[size - 1], found.keys[size - 1])
+        shorter = looked_up(since[size - 1], found.keys[size - 1])
         first, last = shorter[: len(keys)], shorter[len(shorter) - len(keys) :]
         begun = np.maximum(first, last)
         now = found.whole[size] & (first > 0) & (last > 0) & (begun.astype(int) > step - shards)
@@ -130,6 +140,7 @@ def count_shard(texts: DataFrame, step: int, since: list[np.ndarray], longest: i
                 )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = unpacked(known.value)
         sizes = range(0 if step < shards else 2, longest + 1)
         gathered: dict[int, list] = {size: [] for size in sizes}
         waiting = dict.fromkeys(sizes, 0)
@@ -138,7 +149,7 @@ def count_shard(texts: DataFrame, step: int, since: list[np.ndarray], longest: i
             for part in slices(batch.column("text")):
                 found = phrases_of(part, languages[part.first : part.last], longest)
                 for size in sizes:
-                    gathered[size].append(due(found, size))
+                    gathered[size].append(due(found, size, since))
                     waiting[size] += len(gathered[size][-1][0])
                     if waiting[size] > most:
                         yield from counted(size, gathered[size])
@@ -185,9 +196,10 @@ def name_phrases(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFra
     wanted = [np.zeros(SLOTS if size > 1 else 1, bool) for size in range(longest + 1)]
     for size, slots in frequent_slots(frequent.where("size > 1")).items():
         wanted[size][slots] = True
-    known = texts.sparkSession.sparkContext.broadcast(wanted)
+    known = texts.sparkSession.sparkContext.broadcast(packed(wanted))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = unpacked(known.value)
         seen: dict[int, np.ndarray] = {size: np.zeros(0, np.uint64) for size in range(2, longest + 1)}
         for batch in batches:
             languages, lang = language_keys(batch), batch.column("lang")
