@@ -207,7 +207,7 @@ def name_phrases(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFra
                 found = phrases_of(part, languages[part.first : part.last], longest)
                 for size in seen:
                     keys = found.keys[size]
-                    at = np.flatnonzero(found.whole[size] & looked_up(known.value[size], keys))
+                    at = np.flatnonzero(found.whole[size] & looked_up(wanted[size], keys).astype(bool))
                     at = at[~np.isin(keys[at], seen[size])]
                     own, first = np.unique(keys[at], return_index=True)
                     if not len(own):
