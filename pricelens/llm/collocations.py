@@ -7,7 +7,8 @@ next shard, and it ends when every shard has been read once since then.
 
 Phrases are counted by 64-bit keys made of their language and words. Which keys have reached the
 threshold is kept in a table of fixed size, where different keys may share a slot: that can only let more
-phrases be counted. The phrases that stay frequent get their words in a last pass.
+phrases be counted. The phrases that stay frequent get their words in a last pass, from texts of one
+group that is known to have them, so that not every task names them all.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ SHARDS = 2
 #: Slots that tell since when a key is frequent, one byte each.
 SLOTS = 1 << 24
 
+#: Slots that tell in which group of texts a frequent phrase occurs, and the value for several groups.
+NAMING_SLOTS = 1 << 25
+GROUPS = 254
+ANY_GROUP = 255
+
 #: Keys that a task gathers before it counts them.
 GATHERED = 4_000_000
 
@@ -86,6 +92,11 @@ def looked_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[(keys >> np.uint64(8)) & np.uint64(len(table) - 1)]
 
 
+def text_groups(batch: pa.RecordBatch) -> np.ndarray:
+    """The column ``group``: a number from 1 to ``GROUPS``."""
+    return batch.column("group").to_numpy(zero_copy_only=False).astype(np.uint8)
+
+
 def packed(tables: list[np.ndarray]) -> list[bytes]:
     """Tables of slots as tasks get them: mostly empty, so small when compressed."""
     return [compress(table.view(np.uint8), 1) for table in tables]
@@ -95,16 +106,22 @@ def unpacked(tables: list[bytes]) -> list[np.ndarray]:
     return [np.frombuffer(decompress(table), np.uint8) for table in tables]
 
 
-def frequent_slots(frequent: DataFrame) -> dict[int, np.ndarray]:
-    """The slots that keys of each size take; at most ``SLOTS`` for a size."""
-    slot = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")
-    found = frequent.select("size", slot).distinct().toArrow()
-    sizes, slots = found["size"].to_numpy(), found["slot"].to_numpy()
-    return {size: slots[sizes == size] for size in np.unique(sizes).tolist()}
+def frequent_slots(frequent: DataFrame, slots: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By size, which of ``slots`` slots the keys take, and the group of texts that has them."""
+    slot = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(slots - 1)).cast("int").alias("slot")
+    group = F.when(F.min("group") == F.max("group"), F.min("group")).otherwise(F.lit(ANY_GROUP).cast("short"))
+    found = frequent.groupBy("size", slot).agg(group.alias("group")).toArrow()
+    sizes, taken, groups = (found[c].to_numpy() for c in ("size", "slot", "group"))
+    return {size: (taken[sizes == size], groups[sizes == size]) for size in np.unique(sizes).tolist()}
+
+
+def added(counts: DataFrame, *keys: str) -> DataFrame:
+    """Sum partial counts; of the groups of texts that have a phrase, keep one."""
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.min("group").alias("group"))
 
 
 def count_shard(texts: DataFrame, step: int, since: list[np.ndarray], longest: int, shards: int) -> DataFrame:
-    """Counts of the phrases that are due in a step: (size, begun, key, n).
+    """Counts of the phrases that are due in a step: (size, begun, key, n, group).
 
     ``since[size]`` has, per slot, the step from which phrases of that size count as frequent, 0 for never.
     Size 0 counts the words of a language.
@@ -112,21 +129,23 @@ def count_shard(texts: DataFrame, step: int, since: list[np.ndarray], longest: i
     known = texts.sparkSession.sparkContext.broadcast(packed(since))
     most = GATHERED
 
-    def due(found: Phrases, size: int, since: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of this size that are counted now, and the step in which their count began."""
+    def due(found: Phrases, size: int, since: list[np.ndarray], groups: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Keys of this size that are counted now, the step in which their count began, and their text's group."""
         keys = found.keys[size]
+        group = groups[found.row[: len(keys)]]
         if size < 2:
-            return keys, np.zeros(len(keys), np.uint8)
+            return keys, np.zeros(len(keys), np.uint8), group
         shorter = looked_up(since[size - 1], found.keys[size - 1])
         first, last = shorter[: len(keys)], shorter[len(shorter) - len(keys) :]
         begun = np.maximum(first, last)
         now = found.whole[size] & (first > 0) & (last > 0) & (begun.astype(int) > step - shards)
-        return keys[now], begun[now]
+        return keys[now], begun[now], group[now]
 
-    def counted(size: int, gathered: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        keys, begun = (np.concatenate(arrays) for arrays in zip(*gathered, strict=True))
+    def counted(size: int, gathered: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        keys, begun, group = (np.concatenate(arrays) for arrays in zip(*gathered, strict=True))
         for turn in np.unique(begun).tolist():
-            own, n = np.unique(keys[begun == turn], return_counts=True)
+            own, first, n = np.unique(keys[begun == turn], return_index=True, return_counts=True)
+            groups = group[begun == turn][first].astype(np.int16)
             for i in range(0, len(own), 100_000):
                 some = own[i : i + 100_000]
                 yield pa.RecordBatch.from_arrays(
@@ -135,8 +154,9 @@ def count_shard(texts: DataFrame, step: int, since: list[np.ndarray], longest: i
                         pa.array(np.full(len(some), turn, np.int32)),
                         pa.array(some.view(np.int64)),
                         pa.array(n[i : i + 100_000].astype(np.int64)),
+                        pa.array(groups[i : i + 100_000]),
                     ],
-                    ["size", "begun", "key", "n"],
+                    ["size", "begun", "key", "n", "group"],
                 )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +165,11 @@ def count_shard(texts: DataFrame, step: int, since: list[np.ndarray], longest: i
         gathered: dict[int, list] = {size: [] for size in sizes}
         waiting = dict.fromkeys(sizes, 0)
         for batch in batches:
-            languages = language_keys(batch)
+            languages, groups = language_keys(batch), text_groups(batch)
             for part in slices(batch.column("text")):
                 found = phrases_of(part, languages[part.first : part.last], longest)
                 for size in sizes:
-                    gathered[size].append(due(found, size, since))
+                    gathered[size].append(due(found, size, since, groups[part.first : part.last]))
                     waiting[size] += len(gathered[size][-1][0])
                     if waiting[size] > most:
                         yield from counted(size, gathered[size])
@@ -159,12 +179,12 @@ def count_shard(texts: DataFrame, step: int, since: list[np.ndarray], longest: i
                 yield from counted(size, gathered[size])
 
     shard = F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards
-    rows = texts.where(shard).mapInArrow(count, "size int, begun int, key bigint, n bigint")
-    return rows.groupBy("size", "begun", "key").agg(F.sum("n").alias("n"))
+    rows = texts.where(shard).mapInArrow(count, "size int, begun int, key bigint, n bigint, group short")
+    return added(rows, "size", "begun", "key")
 
 
 def frequent_phrases(texts: DataFrame, least: int, longest: int, shards: int) -> DataFrame:
-    """Phrases of up to ``longest`` words with at least ``least`` occurrences: (size, key, n).
+    """Phrases of up to ``longest`` words with at least ``least`` occurrences: (size, key, n, group).
 
     Every phrase's count covers each shard once. Size 0 has the number of words of each language.
     """
@@ -177,12 +197,12 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, shards: int) ->
         for begun in range(max(0, step - shards + 1), step + 1):
             own = [counts.where(F.col("begun") == begun).drop("begun") for counts in steps[begun:]]
             if len(own) > 1:
-                own = [reduce(DataFrame.unionByName, own).groupBy("size", "key").agg(F.sum("n").alias("n"))]
+                own = [added(reduce(DataFrame.unionByName, own), "size", "key")]
             frequent = own[0].where((F.col("n") >= least) | (F.col("size") == 0))
             if begun == step - shards + 1:
                 frequent = stored(frequent)
                 complete.append(frequent)
-            for size, slots in frequent_slots(frequent.where(F.col("size").between(1, longest - 1))).items():
+            for size, (slots, _) in frequent_slots(frequent.where(F.col("size").between(1, longest - 1)), SLOTS).items():
                 since[size][slots[since[size][slots] == 0]] = step + 1
     return reduce(DataFrame.unionByName, complete)
 
@@ -193,21 +213,23 @@ def name_phrases(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFra
     Columns: lang, lang_key, phrase, size, key, cut (words in the first part), and the keys ``first``
     and ``rest`` of the parts. Phrases that share a slot with a frequent one may come along.
     """
-    wanted = [np.zeros(SLOTS if size > 1 else 1, bool) for size in range(longest + 1)]
-    for size, slots in frequent_slots(frequent.where("size > 1")).items():
-        wanted[size][slots] = True
+    wanted = [np.zeros(NAMING_SLOTS if size > 1 else 1, np.uint8) for size in range(longest + 1)]
+    for size, (slots, groups) in frequent_slots(frequent.where("size > 1"), NAMING_SLOTS).items():
+        wanted[size][slots] = groups
     known = texts.sparkSession.sparkContext.broadcast(packed(wanted))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = unpacked(known.value)
         seen: dict[int, np.ndarray] = {size: np.zeros(0, np.uint64) for size in range(2, longest + 1)}
         for batch in batches:
-            languages, lang = language_keys(batch), batch.column("lang")
+            languages, groups, lang = language_keys(batch), text_groups(batch), batch.column("lang")
             for part in slices(batch.column("text"), 1 << 23):
                 found = phrases_of(part, languages[part.first : part.last], longest)
                 for size in seen:
                     keys = found.keys[size]
-                    at = np.flatnonzero(found.whole[size] & looked_up(wanted[size], keys).astype(bool))
+                    group = looked_up(wanted[size], keys)
+                    here = groups[part.first : part.last][found.row[: len(keys)]]
+                    at = np.flatnonzero(found.whole[size] & ((group == here) | (group == ANY_GROUP)))
                     at = at[~np.isin(keys[at], seen[size])]
                     own, first = np.unique(keys[at], return_index=True)
                     if not len(own):
@@ -260,7 +282,11 @@ def collocations(
     ship_package(docs.sparkSession)
     rows_per_batch(docs.sparkSession, 1000)
     lang = F.coalesce(F.col("lang"), F.lit("und"))
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
+    text = F.coalesce("text", F.lit(""))
+    group = (F.pmod(F.xxhash64(text), F.lit(GROUPS)) + 1).cast("short")
+    texts = docs.select(
+        text.alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), group.alias("group")
+    )
     counts = frequent_phrases(texts, least, longest, shards)
     names = stored(name_phrases(texts, counts, longest))
 

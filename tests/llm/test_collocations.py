@@ -65,6 +65,7 @@ def test_equals_counts_of_every_phrase(spark, longest, least, top, shards):
 
 def test_shared_slots_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(collocations, "SLOTS", 8)
+    monkeypatch.setattr(collocations, "NAMING_SLOTS", 8)
     monkeypatch.setattr(collocations, "GATHERED", 50)
     rows = composed()
     docs = spark.createDataFrame(rows, "text string, lang string")
