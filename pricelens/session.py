@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -41,10 +42,13 @@ def build_session(
     shuffle_partitions: int = 8,
     **conf: str,
 ) -> SparkSession:
-    """Create (or reuse) a session with the recommended options.
+    """Create a session with the recommended options, or return the running one as it is.
 
     ``master=None`` leaves the master to the launcher (``spark-submit``).
     """
+    running = SparkSession.getActiveSession()
+    if running is not None and running.sparkContext._jsc is not None:
+        return running
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -107,6 +111,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def unsplit_key(*columns: str) -> Column:
+    """A grouping key for rows that were just joined on (some of) ``columns``.
+
+    Grouped by the columns themselves, the rows would stay where the join put them, so adaptive
+    execution could not split a hot key's rows in the join. Grouped by this key, they are shuffled
+    once more, after their partial aggregation.
+    """
+    return F.struct(*columns).alias("_key")
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -81,7 +81,9 @@ def test_hot_product_is_shared_by_several_tasks(spark):
             product.alias("product"), (F.col("id") % 7 + 1.0).alias("price"), (F.rand(1) + 1).alias("demand")
         )
         kept = panel.qualify_products(rows).withColumn("task", F.spark_partition_id())
-        assert kept.where("product = 'hot'").select("task").distinct().count() > 1
+        # Reads all columns, as the jobs do: product and row number alone compress to almost nothing.
+        tasks = kept.where("product = 'hot' AND price * demand > 0").select("task").distinct()
+        assert tasks.count() > 1
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
