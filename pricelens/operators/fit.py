@@ -100,6 +100,11 @@ def qualifies(settings: EstimationSettings) -> Column:
     )
 
 
+def varied_price() -> Column:
+    """More than one price; the spread alone can be above 0 for a single one, by rounding."""
+    return (F.col("distinct_prices") > 1) & (F.col("sxx") > 0)
+
+
 def slope_columns(settings: EstimationSettings) -> list[Column]:
     """Unrounded slope, R-squared and interval bounds from n, sxx, syy and sxy.
 
@@ -151,7 +156,7 @@ def estimates_from_statistics(
     columns they may name other columns of ``stats`` or the unrounded ``beta``.
     """
     low_name, high_name = interval_names
-    qualified = stats.where(qualifies(settings) & (F.col("sxx") > 0)).withColumn(
+    qualified = stats.where(qualifies(settings) & varied_price()).withColumn(
         "flat", F.col("min_demand") == F.col("max_demand")
     )
     cols = slope_columns(settings)
@@ -270,7 +275,7 @@ def slope_table(cleaned: DataFrame, settings: EstimationSettings = DEFAULT_SETTI
     aggregate and formulas as ``estimate_products``.
     """
     stats = fit_statistics(cleaned)
-    qualified = stats.where(qualifies(settings) & (F.col("sxx") > 0)).withColumn(
+    qualified = stats.where(qualifies(settings) & varied_price()).withColumn(
         "flat", F.col("min_demand") == F.col("max_demand")
     )
     cols = slope_columns(settings)
