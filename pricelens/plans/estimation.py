@@ -28,7 +28,7 @@ from pricelens.operators import (
 from pricelens.operators.fit import ESTIMATE_COLUMNS
 from pricelens.plans.locations import estimate_store, new_run_folder
 from pricelens.settings import DEFAULT_SETTINGS, STRICT_SETTINGS, EstimationSettings
-from pricelens.sources import storage, tables
+from pricelens.sources import landed, storage, tables
 
 # Observations seen from here on test the estimates made from earlier ones.
 BACKTEST_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -48,9 +48,13 @@ def run_estimation(
     settings: EstimationSettings = DEFAULT_SETTINGS,
     created_at: str | None = None,
 ) -> storage.EstimateStore:
-    """Estimate the folder's panel and store the run; return the store."""
+    """Estimate the folder's panel and store the run with a fingerprint of its rows; return the store."""
     store = estimate_store(spark, folder)
-    store.commit_estimates(fresh_estimates(spark, folder, settings), created_at=created_at)
+    store.commit_estimates(
+        fresh_estimates(spark, folder, settings),
+        created_at=created_at,
+        data_sha256=landed.combined_fingerprint(landed.row_digests(tables.observations(spark, folder))),
+    )
     return store
 
 

@@ -147,7 +147,7 @@ def refresh_store_and_score_requests(spark: SparkSession, folder: str) -> DataFr
     """Whole production cycle: estimate, merge into the stored estimates, answer every price request.
 
     Observations and the records of loaded CSV files are estimated together.
-    Invalid observations and the load report are stored with the run, whose
+    Invalid observations, invalid CSV records and the load report are stored with the run, whose
     model card carries a fingerprint of both sources. The merged store becomes
     current only when complete, and requests are answered from it.
     """
@@ -155,12 +155,17 @@ def refresh_store_and_score_requests(spark: SparkSession, folder: str) -> DataFr
     seen = tables.observations(spark, folder)
     columns = ["product", "category", "price", "demand"]
     cleaned = panel.clean_records(seen.select(columns).unionByName(records.select(columns)))
-    rows = seen.select(F.sha2(F.to_json(F.struct("*")), 256).alias("sha256"))
+    reason = panel.rejection_reason(F.col("product"), F.col("price"), F.col("demand")).alias("reason")
+    invalid_records = records.select("file_id", "record_no", "product", "price", "demand", reason).where("reason IS NOT NULL")
     store = estimate_store(spark, folder, "refreshed_estimates")
     store.commit_estimates(
         upsert(tables.stored_estimates(spark, folder), fit.estimate_products(cleaned)),
-        data_sha256=landed.combined_fingerprint(rows.unionByName(loaded.select("sha256"))),
-        extra={"load_report": report, "invalid_rows": panel.quarantine_invalid_rows(seen)},
+        data_sha256=landed.combined_fingerprint(landed.row_digests(seen).unionByName(loaded.select("sha256"))),
+        extra={
+            "load_report": report,
+            "invalid_rows": panel.quarantine_invalid_rows(seen),
+            "invalid_csv_records": invalid_records,
+        },
     )
     return requests.answer_requests(tables.price_requests(spark, folder), store.estimates())
 

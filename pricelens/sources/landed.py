@@ -250,6 +250,11 @@ def loaded_records(
     return records.join(dups, "file_id", "left_anti")
 
 
+def row_digests(rows: DataFrame) -> DataFrame:
+    """One ``sha256`` per row of a table, over all its columns."""
+    return rows.select(F.sha2(F.to_json(F.struct("*")), 256).alias("sha256"))
+
+
 def combined_fingerprint(digests: DataFrame) -> str:
     """One SHA-256 for a set of files, whatever their order; 'unknown' when there is none.
 

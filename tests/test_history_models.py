@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.operators import observations, panel
 from pricelens.operators.fit import ESTIMATE_COLUMNS
@@ -128,6 +129,8 @@ def test_refresh_answers_every_request_once_from_the_merged_store(spark, folder)
     merged = by_product(store.estimates())
     stored = by_product(tables.stored_estimates(spark, folder))
     assert set(stored) <= set(merged) and store.model_card().first()["data_sha256"] != "unknown"
+    invalid = spark.read.parquet(f"{store.current_run()}/invalid_csv_records").collect()
+    assert invalid and all(r["file_id"] is not None and r["record_no"] is not None and r["reason"] for r in invalid)
     assert len(got) == len(asked) == len({r["request_id"] for r in got})
     for r in got:
         product, change = asked[r["request_id"]]["product"], asked[r["request_id"]]["price_change"]
@@ -144,3 +147,14 @@ def test_refresh_answers_every_request_once_from_the_merged_store(spark, folder)
             own = merged[product]
             assert (r["origin"], r["elasticity"]) == (own["origin"], own["elasticity"])
             assert r["new_price"] == pytest.approx(own["avg_price"] * max(0, 1 + change), abs=0.0051)
+
+
+def test_one_changed_observation_changes_the_stored_fingerprint(spark, sf0001, scratch):
+    rows = tables.observations(spark, sf0001)
+    changed = rows.withColumn("demand", F.when(F.col("record_id") == 5, "123456").otherwise(F.col("demand")))
+    prints = []
+    for name, panel_rows in {"same": rows.repartition(3), "again": rows, "changed": changed}.items():
+        panel_rows.write.parquet(f"{scratch}/{name}/price_observations.parquet")
+        card = estimation.run_estimation(spark, f"{scratch}/{name}").model_card().first()
+        prints.append(card["data_sha256"])
+    assert prints[0] == prints[1] != prints[2] and "unknown" not in prints
