@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import fit, panel, requests
 from pricelens.operators.fit import ESTIMATE_COLUMNS
 from pricelens.plans.locations import estimate_store, new_run_folder, output_folder
+from pricelens.session import stored
 from pricelens.sources import csv_files, landed, tables
 from pricelens.sources.storage import EstimateStore, upsert
 
@@ -72,14 +73,15 @@ def stage_files(spark: SparkSession, files: DataFrame, zone: str, force: bool =
     included, appends the files that the current generation lacks, matched on
     id and digest, in one committed Spark job. So a rerun after a stop stages
     exactly what is missing, a file whose bytes changed is staged again, and
-    nothing staged is deleted or overwritten. ``force`` starts a new
-    generation. Only files that ``files`` still holds, with their present
+    nothing staged is deleted or overwritten. Only ids and digests are joined,
+    so no file's bytes are shuffled. ``force`` starts a new generation. Only files that ``files`` still holds, with their present
     bytes, are returned. Files without content are written to a ``missing``
     report of this staging instead.
     """
     generations = EstimateStore(spark, zone)
     stamp = generations.begin_run("missing").rsplit("/", 1)[-1]
-    landed.missing_content(files).write.mode("errorifexists").parquet(f"{zone}/missing/{stamp}")
+    digests = stored(landed.file_digests(files))
+    landed.missing_content(digests).write.mode("errorifexists").parquet(f"{zone}/missing/{stamp}")
     readable = files.where(F.col("content").isNotNull()).select(
         "file_id",
         "path",
@@ -92,12 +94,12 @@ def stage_files(spark: SparkSession, files: DataFrame, zone: str, force: bool =
         generations.publish(generations.begin_run("staged"))
     path = f"{generations.current_run()}/files"
     staged = spark.read.schema(readable.schema).option("ignoreMissingFiles", True)
+    current = digests.where(F.col("sha256").isNotNull()).select(*STAGED_KEY)
     wanted = readable
     if exists(spark, path):
-        wanted = readable.join(staged.parquet(path).select(*STAGED_KEY), STAGED_KEY, "left_anti")
-    wanted.select(readable.columns).write.mode("append").parquet(path)
-    current = readable.select(*STAGED_KEY)
-    return staged.parquet(path).join(current, STAGED_KEY, "left_semi").select(readable.columns)
+        wanted = landed.only_files(readable, current.join(staged.parquet(path), STAGED_KEY, "left_anti"))
+    wanted.write.mode("append").parquet(path)
+    return landed.only_files(staged.parquet(path), current)
 
 
 def stage_raw_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,22 +109,24 @@ def stage_raw_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_csv_drops(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Stage and parse the landed files once each; the parsed records are kept in ``run``.
+    """Stage the landed files and parse each different content once; the parsed records are kept in ``run``.
 
     Returns the records of loaded files, the digests of those files, and a
     report that names unreadable, repeated and rejected files.
     """
     staged = stage_files(spark, tables.landed_files(spark, folder), raw_zone(spark, folder))
-    landed.parse_landed_files(staged).write.mode("errorifexists").parquet(f"{run}/parsed")
+    digests = stored(staged.drop("content"))
+    first = landed.only_files(staged, landed.first_drops(digests))
+    landed.parse_landed_files(first).write.mode("errorifexists").parquet(f"{run}/parsed")
     parsed = spark.read.parquet(f"{run}/parsed")
-    digests = staged.select("file_id", "path", "landed_at", "bytes", "sha256")
     # Digests of all landed files without reading their bytes again: metadata
     # of every file, with size and digest taken from the staged copy.
     all_files = tables.landed_files(spark, folder).select("file_id", "path", "landed_at")
-    all_digests = all_files.join(staged.select("file_id", "bytes", "sha256"), "file_id", "left")
+    all_digests = all_files.join(digests.select("file_id", "bytes", "sha256"), "file_id", "left")
     report = landed.load_report(all_files, parsed, all_digests)
     loaded = digests.join(report.where("status = 'loaded'").select("file_id"), "file_id", "left_semi")
-    return landed.loaded_records(staged, parsed, digests), loaded, report
+    records = parsed.where(F.col("record_no").isNotNull()).select(*landed.RECORD_COLUMNS)
+    return records, loaded, report
 
 
 def estimate_from_csv_drops(spark: SparkSession, folder: str) -> DataFrame:

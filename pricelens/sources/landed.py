@@ -6,15 +6,18 @@ the file bytes themselves never pass through a shuffle. Parsing is the one
 step Spark's line-based CSV reader cannot express (per-file header mapping,
 quoted line breaks, whole-file rejection), so each file is parsed by a small
 stdlib ``csv`` helper inside ``mapInPandas``: files are spread over tasks by
-the scan, and one task parses whole files in Arrow batches.
+the scan, and a task passes a file's records on in pieces.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import math
 import sys
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions.numeric import parse_decimal
-from pricelens.session import ship_package
+from pricelens.session import ship_package, stored
 
 # Cell values read as missing (null), quoted or not.
 MISSING_TOKENS = frozenset(
@@ -51,6 +54,12 @@ MISSING_TOKENS = frozenset(
 
 FIELDS = ("product", "category", "price", "demand")
 
+# Records of a file that the parser holds at once.
+FRAME_RECORDS = 20_000
+
+# Files whose ids (and digests, about 100 bytes a file) are broadcast at once.
+BROADCAST_FILES = 500_000
+
 # File outcome of parsing.
 PARSED = "parsed"
 REJECTED = "rejected"
@@ -76,53 +85,55 @@ def _cell(value: str | None) -> str | None:
     return value
 
 
-def parse_csv_text(text: str, fields_wanted: tuple[str | None, ...] = FIELDS) -> tuple[str, list[tuple[str | None, ...]]]:
-    """Parse one file's text into (outcome, records of product/category/price/demand).
+def _lines(content: bytes) -> Iterator[str]:
+    """A file's lines, decoded one after the other, without byte order mark and carriage returns."""
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8", errors="replace", newline="\n")
+    for number, line in enumerate(text):
+        line = line.replace("\r", "")
+        yield line if number else line.removeprefix("\ufeff")
+
+
+def _rows(content: bytes) -> Iterator[list[str]]:
+    """The fields of each record that is not blank, the header first."""
+    csv.field_size_limit(sys.maxsize)  # a cell may be as long as its file
+    return (fields for fields in csv.reader(_lines(content)) if fields)
+
+
+def fits_header(content: bytes) -> bool:
+    """Whether no record of a CSV file is longer than its header."""
+    rows = _rows(content)
+    width = len(next(rows, []))
+    return all(len(fields) <= width for fields in rows)
+
+
+def csv_records(content: bytes, fields_wanted: tuple[str | None, ...] = FIELDS) -> Iterator[tuple[str | None, ...]]:
+    """Product, category, price and demand of a CSV file's records, read one at a time.
 
     Line ends are LF or CRLF and a carriage return never belongs to a value.
     Blank lines are skipped; the first non-blank record is the header and
-    columns are found by name. A short record gets nulls for the missing
-    fields; any record longer than the header rejects the whole file.
+    columns are found by name. A short record gets nulls for the missing fields.
     ``fields_wanted`` names the columns that hold product, category, price and
     demand; None stands for a column that the files do not have.
     """
-    csv.field_size_limit(sys.maxsize)  # a cell may be as long as its file
-    text = text.replace("\r\n", "\n").replace("\r", "")
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
-    header: list[str] | None = None
-    positions: list[int | None] = []
-    records: list[tuple[str | None, ...]] = []
-    for fields in reader:
-        if not fields:
-            continue
-        if header is None:
-            header = [name.strip() for name in fields]
-            positions = [header.index(f) if f in header else None for f in fields_wanted]
-            continue
-        if len(fields) > len(header):
-            return REJECTED, []
-        records.append(
-            tuple(
-                _cell(fields[p]) if p is not None and p < len(fields) else None
-                for p in positions
-            )
-        )
-    return PARSED, records
+    rows = _rows(content)
+    header = [name.strip() for name in next(rows, [])]
+    positions = [header.index(f) if f in header else sys.maxsize for f in fields_wanted]
+    for fields in rows:
+        yield tuple(_cell(fields[p]) if p < len(fields) else None for p in positions)
 
 
 def _parser(fields_wanted: tuple[str | None, ...]):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One frame per file, so a task never holds the records of many files."""
+        """A file's outcome, then its records in frames of bounded length."""
         names = [f.name for f in PARSE_SCHEMA.fields]
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"]):
-                text = bytes(content).decode("utf-8", errors="replace")
-                outcome, records = parse_csv_text(text, fields_wanted)
-                out = [(file_id, None, None, None, None, None, outcome)]
-                out += [(file_id, i, *rec, None) for i, rec in enumerate(records, start=1)]
-                yield pd.DataFrame(out, columns=names)
+                fits = fits_header(content)
+                out = [(file_id, None, None, None, None, None, PARSED if fits else REJECTED)]
+                records = enumerate(csv_records(content, fields_wanted) if fits else (), start=1)
+                while out:
+                    yield pd.DataFrame(out, columns=names)
+                    out = [(file_id, i, *record, None) for i, record in islice(records, FRAME_RECORDS)]
 
     return parse
 
@@ -178,6 +189,32 @@ def source_fingerprint(landed: DataFrame) -> DataFrame:
     )
 
 
+def only_files(files: DataFrame, wanted: DataFrame, at_once: int = BROADCAST_FILES) -> DataFrame:
+    """The rows of ``files`` that match a row of ``wanted`` on its columns, ``file_id`` among them.
+
+    The contents stay where they are read: keys of at most about ``at_once``
+    files are broadcast. More keys are cut into ranges of file ids, each of
+    which reads its own range of the files.
+    """
+    wanted = stored(wanted.distinct())
+    ranges = math.ceil(wanted.count() / at_once)
+    if ranges <= 1:
+        return files.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    cuts = wanted.agg(F.percentile_approx("file_id", [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0]
+    file_id, cuts = F.col("file_id"), sorted(set(cuts))
+    found = []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        inside = (F.lit(True) if low is None else file_id > low) & (F.lit(True) if high is None else file_id <= high)
+        found.append(files.where(inside).join(F.broadcast(wanted.where(inside)), wanted.columns, "left_semi"))
+    return reduce(DataFrame.union, found)
+
+
+def first_drops(digests: DataFrame) -> DataFrame:
+    """Ids of the readable files whose content did not land before."""
+    readable = digests.where(F.col("sha256").isNotNull()).select("file_id")
+    return readable.join(duplicate_file_drops(digests), "file_id", "left_anti")
+
+
 def duplicate_file_drops(digests: DataFrame) -> DataFrame:
     """Files whose bytes repeat an earlier-landed file.
 
@@ -204,9 +241,10 @@ def load_report(
 
     records and valid_records are given for loaded files only; a valid record
     has a product and a price and demand that parse as finite decimals above 0.
+    Without ``parsed``, each different content is parsed once.
     """
-    parsed = parsed if parsed is not None else parse_landed_files(landed)
-    digests = digests if digests is not None else file_digests(landed)
+    digests = digests if digests is not None else stored(file_digests(landed))
+    parsed = parsed if parsed is not None else parse_landed_files(only_files(landed, first_drops(digests)))
     dups = duplicate_file_drops(digests).select("file_id", F.lit(True).alias("_dup"))
     valid = (
         F.col("product").isNotNull()
@@ -235,19 +273,9 @@ def load_report(
     )
 
 
-def loaded_records(
-    landed: DataFrame, parsed: DataFrame | None = None, digests: DataFrame | None = None
-) -> DataFrame:
-    """Records of loaded files only: readable, first of their content, not rejected.
-
-    Rejected files emit no records, so only repeated content has to be
-    removed: an anti join with the duplicate file ids (a metadata-sized side).
-    """
-    parsed = parsed if parsed is not None else parse_landed_files(landed)
-    records = parsed.where(F.col("record_no").isNotNull()).select(*RECORD_COLUMNS)
-    digests = digests if digests is not None else file_digests(landed)
-    dups = duplicate_file_drops(digests).select("file_id")
-    return records.join(dups, "file_id", "left_anti")
+def loaded_records(landed: DataFrame) -> DataFrame:
+    """Records of loaded files only: readable, first of their content, not rejected."""
+    return scan_csv_observations(only_files(landed, first_drops(stored(file_digests(landed)))))
 
 
 def row_digests(rows: DataFrame) -> DataFrame:
@@ -269,6 +297,6 @@ def combined_fingerprint(digests: DataFrame) -> str:
     return digests.agg(F.when(count > 0, combined).otherwise(F.lit("unknown"))).first()[0]
 
 
-def missing_content(landed: DataFrame) -> DataFrame:
+def missing_content(digests: DataFrame) -> DataFrame:
     """Files whose content could not be read; reported instead of staged."""
-    return landed.where(F.col("content").isNull()).select("file_id", "path", "landed_at")
+    return digests.where(F.col("sha256").isNull()).select("file_id", "path", "landed_at")

@@ -288,7 +288,7 @@ def run_streaming_csv_ingest(spark: SparkSession, source: str, settings: StreamS
         in_batch_dups = landed.duplicate_file_drops(digests).select("file_id")
         earlier = digests.join(seen, "sha256", "left_semi").select("file_id")
         repeated = in_batch_dups.unionByName(earlier).distinct()
-        fresh = batch.join(repeated, "file_id", "left_anti")
+        fresh = landed.only_files(batch, digests.select("file_id").join(repeated, "file_id", "left_anti"))
         parsed = landed.parse_landed_files(fresh).persist()
         parsed.where(F.col("record_no").isNotNull()).select(*landed.RECORD_COLUMNS).write.mode(
             "overwrite"

@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import types as T
 
+from pricelens.sources.landed import PARSED, REJECTED, csv_records, fits_header
+
 RAW_SCHEMA = T.StructType(
     [
         T.StructField("record_id", T.LongType()),
@@ -49,3 +51,9 @@ def raw_rows(series: dict[str, list[float]], prices=PRICES, category="c"):
 
 def known_panel(spark, partitions: int = 1):
     return spark.createDataFrame(raw_rows(KNOWN_DEMAND), RAW_SCHEMA).repartition(partitions)
+
+
+def parse_csv_text(text: str) -> tuple[str, list[tuple]]:
+    """Outcome and records of a CSV file with this text."""
+    content = text.encode()
+    return (PARSED, list(csv_records(content))) if fits_header(content) else (REJECTED, [])

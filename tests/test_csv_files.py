@@ -7,7 +7,8 @@ import os
 import duckdb
 
 from pricelens.sources.csv_files import describe_csv_files, read_csv_records, read_observation_csv
-from pricelens.sources.landed import PARSED, parse_csv_text
+from pricelens.sources.landed import PARSED
+from tests.panels import parse_csv_text
 
 
 def test_reader_matches_file_parser(spark, sf001, scratch):

@@ -9,6 +9,7 @@ import pytest
 
 from pricelens.plans.landing import stage_files
 from pricelens.sources import landed
+from tests.panels import parse_csv_text
 
 
 def test_parse_quotes_newlines_and_tokens():
@@ -21,7 +22,7 @@ def test_parse_quotes_newlines_and_tokens():
         '"Two\nlines",,  3 ,#N/A\n'
         'short,x\n'
     )
-    outcome, records = landed.parse_csv_text(text)
+    outcome, records = parse_csv_text(text)
     assert outcome == landed.PARSED
     assert records == [
         ('Sub 10" - Black', "a, b", "12.5", None),
@@ -32,19 +33,19 @@ def test_parse_quotes_newlines_and_tokens():
 
 def test_header_by_name_and_missing_category():
     # Made-up file with reordered columns, an extra column and no category.
-    outcome, records = landed.parse_csv_text("demand,price,product,merchant\n4,2.5,tv,shop")
+    outcome, records = parse_csv_text("demand,price,product,merchant\n4,2.5,tv,shop")
     assert outcome == landed.PARSED
     assert records == [("tv", None, "2.5", "4")]
 
 
 def test_extra_field_rejects_file():
     # Made-up file whose second record has one field too many.
-    outcome, records = landed.parse_csv_text("product,price,demand\na,1,2\nb,1,2,3\n")
+    outcome, records = parse_csv_text("product,price,demand\na,1,2\nb,1,2,3\n")
     assert (outcome, records) == (landed.REJECTED, [])
 
 
 def test_empty_file_parses_to_nothing():
-    assert landed.parse_csv_text("") == (landed.PARSED, [])
+    assert parse_csv_text("") == (landed.PARSED, [])
 
 
 def _files(spark, rows):
@@ -129,7 +130,7 @@ def test_staging_after_a_stop_a_removal_a_change_and_by_force(spark, scratch):
 
 def test_very_long_cells():
     name = "n" * 200_000
-    assert landed.parse_csv_text(f"product,price,demand\n{name},1,2\n") == ("parsed", [(name, None, "1", "2")])
+    assert parse_csv_text(f"product,price,demand\n{name},1,2\n") == ("parsed", [(name, None, "1", "2")])
 
 
 def test_files_with_other_column_orders_and_names(spark, scratch):
@@ -153,3 +154,47 @@ def test_files_with_other_column_orders_and_names(spark, scratch):
     os.mkdir(f"{scratch}/none")
     with pytest.raises(FileNotFoundError):
         estimate_csv_files(spark, f"{scratch}/none")
+
+
+def test_a_long_file_is_never_held_as_records():
+    import tracemalloc
+
+    content = b"product,category,price,demand\n" + b'"a product, quoted",tv,12.5,300\r\n' * 300_000
+    tracemalloc.start()
+    assert landed.fits_header(content)
+    assert sum(1 for _ in landed.csv_records(content)) == 300_000
+    assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    tracemalloc.stop()
+
+
+def test_long_files_leave_the_parser_in_pieces(spark):
+    lines = landed.FRAME_RECORDS * 2 + 1
+    content = "product,price,demand\n" + "".join(f"p,{i},1\n" for i in range(1, lines + 1))
+    parsed = landed.parse_landed_files(_files(spark, [(1, "a", None, bytearray(content.encode()))]))
+    assert parsed.where("record_no IS NULL").count() == 1
+    records = parsed.where("record_no IS NOT NULL")
+    assert records.where("record_no = bigint(price)").count() == records.count() == lines
+
+
+def test_files_are_chosen_without_shuffling_their_bytes(spark):
+    files = spark.range(200).selectExpr("id AS file_id", "id % 2 AS sha256", "binary(string(id)) AS content")
+    files = files.unionByName(files.where("file_id % 50 = 0"))  # repeated rows stay repeated
+    wanted = files.where("file_id % 5 = 0 AND file_id != 100").select("file_id", "sha256")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for at_once in (1000, 7, 1):
+            chosen = landed.only_files(files, wanted, at_once)
+            plan = chosen._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+            got = sorted(r["file_id"] for r in chosen.collect())
+            assert got == sorted([i for i in range(0, 200, 5) if i != 100] + [0, 50, 150])
+        assert landed.only_files(files, wanted.limit(0)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_a_content_landed_again_is_parsed_once(spark):
+    rows = [(i, f"p/{i}.csv", dt.datetime(2024, 1, 1 + i), bytearray(b"product,price,demand\nx,1,2\n")) for i in range(5)]
+    files = _files(spark, [*rows, (9, "p/9.csv", dt.datetime(2024, 1, 1), None)])
+    assert [r["file_id"] for r in landed.first_drops(landed.file_digests(files)).collect()] == [0]
