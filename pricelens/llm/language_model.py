@@ -10,7 +10,8 @@ from the counts of the blocks that hold the sequence. In a language's restaurant
 sampled by Gibbs: the word's customers leave and are seated again one after the
 other, given the tables of all other languages; the predictive probabilities of
 several sweeps are averaged. On top, each document has a restaurant that fills while it
-is read, so what it repeats becomes likelier. The score is the probability of the whole text.
+is read, so what it repeats becomes likelier; there as elsewhere, a word that training texts
+lack is the one event of a new word. The score is the probability of the whole text.
 
 Texts are packed into blocks, numbering the distinct words of a block. A word or
 sequence and its count travel once per block to the task that seats it, and its
@@ -299,8 +300,9 @@ def read_block(block: pd.Series, seated: pd.DataFrame, totals: Totals, contexts:
     start = np.cumsum(lengths) - lengths
     text = np.repeat(np.arange(len(lengths)), lengths)
     before = np.arange(len(place)) - start[text]  # tokens of the text read so far
-    order = np.argsort(text * np.int64(len(known)) + place, kind="stable")
-    same = text * np.int64(len(known)) + place
+    dish = np.where(known > 0, np.arange(len(known)), len(known))[place]  # all new words are one event
+    same = text * np.int64(len(known) + 1) + dish
+    order = np.argsort(same, kind="stable")
     fresh = np.append(True, same[order][1:] != same[order][:-1])
     earlier = np.empty(len(place), np.int64)
     earlier[order] = np.arange(len(place)) - np.maximum.accumulate(np.where(fresh, np.arange(len(place)), 0))

@@ -58,6 +58,19 @@ def test_probabilities_of_all_words_sum_to_one():
         assert (10 ** lm.read_block(one_word, new, totals)["score"]).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("read", [[6], [6, 7, 8, 6], [0, 6, 1, 7, 0, 8, 9, 10, 11]])
+def test_probabilities_sum_to_one_after_new_words(read):
+    """Places 0 to 5 are known words, from 6 on new ones; all new words together are one event."""
+    known = np.array([5, 3, 1, 2, 1, 1, *[0] * 7])
+    totals = lm.Totals({"a": 13.0}, {"a": 6.0}, 6.0, 13)
+    seated = pd.DataFrame({"part": [0], "known": [known], "local": [np.where(known, known - 0.7, 0)], "root": [np.where(known, 0.5, 0)]})
+    texts = [read, *([*read, word] for word in range(7)), [*read, 12]]
+    block = {"lang": "a", "ids": np.arange(9), "lengths": np.array([len(t) for t in texts]), "places": np.concatenate(texts)}
+    score = lm.read_block(block, seated, totals)["score"].to_numpy()
+    assert (10 ** (score[1:8] - score[0])).sum() == pytest.approx(1)
+    assert score[8] == pytest.approx(score[7])  # whichever new word comes next
+
+
 def test_word_order_counts(spark):
     """The learned order is likelier than another one, also after one word and after two."""
     learned = ["red fish swim past old boats", "old fish eat red weed", "past red boats swim fish"]
