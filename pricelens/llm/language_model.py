@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.words import Slice, mixed, rows_per_batch, slices, split_words
+from pricelens.llm.words import Slice, kept, mixed, rows_per_batch, slices, split_words
 from pricelens.session import ship_package, work_root
 from pricelens.sources.tables import read_table
 
@@ -89,6 +89,25 @@ PACKED = pa.schema(
 )
 
 
+#: Number types of the arrays that travel between tasks as bytes.
+SENT = {
+    "words": np.int64, "customers": np.int64, "inside": np.int64, "laid": np.int64, "opening": np.int8, "counts": np.int64,
+    "tables": np.int64, "chief": np.bool_, "known": np.int64, "local": np.float32, "root": np.float32,
+}
+
+
+def as_bytes(frame: pd.DataFrame) -> pd.DataFrame:
+    """The frame with its arrays as bytes, which Spark passes on without looking at each number."""
+    turned = {c: [np.asarray(v, SENT[c]).tobytes() if isinstance(v, np.ndarray) else None for v in frame[c]] for c in frame if c in SENT and frame[c].dtype == object}
+    return frame.assign(**turned)
+
+
+def as_arrays(frame: pd.DataFrame) -> pd.DataFrame:
+    """The frame with the arrays that ``as_bytes`` turned into bytes."""
+    turned = {c: [np.frombuffer(v, SENT[c]) if isinstance(v, bytes) else v for v in frame[c]] for c in frame if c in SENT and frame[c].dtype == object}
+    return frame.assign(**turned)
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The distinct word sequences of one length in a block, in order of their hashes.
@@ -112,6 +131,16 @@ def before(lengths: np.ndarray) -> np.ndarray:
     return last
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, an index of each, and every value's place among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(values)]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], place
+
+
 def sequences(block: pd.Series, longest: int) -> list[Sequences]:
     """A block's words, then its sequences with one preceding word, up to ``longest`` of them."""
     words = np.asarray(block["words"]).view(np.uint64)
@@ -121,7 +150,7 @@ def sequences(block: pd.Series, longest: int) -> list[Sequences]:
     whole = word + language
     for _ in range(longest):
         whole = mixed(whole[last] * np.uint64(0xD6E8FEB86659FD93) + word)
-        keys, one, place = np.unique(whole, return_index=True, return_inverse=True)
+        keys, one, place = distinct(whole)
         shorter = found[-1].place
         found.append(Sequences(keys, place, shorter[one], shorter[last[one]]))
     return found
@@ -179,7 +208,7 @@ def seat_sequences(level: int, frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.sort_values("block")
     cuts = np.cumsum(frame["words"].map(len).to_numpy())[:-1]
     column = lambda name: np.concatenate(frame[name].to_numpy())
-    keys, place = np.unique(column("words"), return_inverse=True)
+    keys, _, place = distinct(column("words"))
     total = lambda values: np.bincount(place, values, len(keys))
     given = column("customers")
     customers = total(given).astype(np.int64)
@@ -316,18 +345,6 @@ def read_block(block: pd.Series, seated: pd.DataFrame, totals: Totals, contexts:
     })
 
 
-def kept(table: DataFrame, path: str) -> DataFrame:
-    """Write a table and read it back; what was shuffled for it is removed at once."""
-    spark, name = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    usual = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        table.write.parquet(path)
-    finally:
-        spark.conf.set(name, usual)
-    return spark.read.parquet(path)
-
-
 def asks(blocks: DataFrame, seated: DataFrame | None, level: int, parts: int, schema: str) -> DataFrame:
     """What all blocks send for their sequences with ``level`` preceding words; see ``ask``."""
     names = [field.split()[0] for field in schema.split(", ")]
@@ -336,11 +353,11 @@ def asks(blocks: DataFrame, seated: DataFrame | None, level: int, parts: int, sc
         def longest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 for _, block in frame.iterrows():
-                    yield ask(block, None, level, parts)[names]
+                    yield as_bytes(ask(block, None, level, parts)[names])
 
         return blocks.mapInPandas(longest, schema)
     answers = seated.select("block", "level", "part", "customers", "tables", "chief")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(lambda own, seated: ask(own.iloc[0], seated, level, parts)[names], schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(lambda own, seated: as_bytes(ask(own.iloc[0], as_arrays(seated), level, parts)[names]), schema)
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -366,23 +383,24 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     kinds = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
     types = {r[0]: float(r[1]) for r in kinds.groupBy("lang").agg(F.approx_count_distinct("w.words")).collect()}
 
-    sent = "block bigint, lang string, part int, words array<bigint>, customers array<bigint>, inside array<bigint>, laid array<bigint>"
-    back = "block bigint, lang string, level int, part int, customers array<bigint>, tables array<bigint>, chief array<boolean>, inside array<bigint>, laid array<bigint>, passed bigint"
+    sent = "block bigint, lang string, part int, words binary, customers binary, inside binary, laid binary"
+    back = "block bigint, lang string, level int, part int, customers binary, tables binary, chief binary, inside binary, laid binary, passed bigint"
     seated = None
     for level in range(len(CONTEXTS), -1, -1):
         parts = max(1, math.ceil((length if level else words) / PART_WORDS)) if length else 1
-        schema = f"{sent}, {'opening array<tinyint>' if level else 'counts array<bigint>'}"
+        schema = f"{sent}, {'opening binary' if level else 'counts binary'}"
         asked = asks(blocks, seated, level, parts, schema)
         if level:
-            seated = kept(asked.groupBy("part").applyInPandas(lambda frame: seat_sequences(level, frame), back), f"{folder}/seated-{level}")
+            seated = kept(asked.groupBy("part").applyInPandas(lambda frame: as_bytes(seat_sequences(level, as_arrays(frame))), back), f"{folder}/seated-{level}")
     customers = {r[0]: float(r[1]) for r in seated.groupBy("lang").agg(F.sum("passed")).collect()}
     start = Totals(customers, {k: types.get(k, 0.0) for k in customers}, 0)
-    schema = "block bigint, lang string, part int, known array<bigint>, local array<float>, root array<float>, inside array<bigint>, laid array<bigint>, tables double, new bigint"
-    single = kept(asked.groupBy("part").applyInPandas(lambda frame: seat_words(frame, start), schema), f"{folder}/seated-0")
+    schema = "block bigint, lang string, part int, known binary, local binary, root binary, inside binary, laid binary, tables double, new bigint"
+    single = kept(asked.groupBy("part").applyInPandas(lambda frame: as_bytes(seat_words(as_arrays(frame), start)), schema), f"{folder}/seated-0")
     sums = single.where("block is null").groupBy("lang").agg(F.sum("tables"), F.sum("new")).collect()
     totals = Totals(customers, {r[0]: float(r[1]) for r in sums}, float(sum(r[2] for r in sums)), trained or 0)
 
     def read(blocks: pd.DataFrame, seated: pd.DataFrame) -> pd.DataFrame:
+        seated = as_arrays(seated)
         block, words = blocks.iloc[0], seated[seated["level"] == 0]
         return read_block(block, words, totals, after_contexts(block, words, seated))
 
