@@ -15,6 +15,7 @@ cut the result.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.suffixes import suffix_array
-from pricelens.llm.words import _VALUES, BASE, INVERSE, mixed, powers, slices
-from pricelens.session import ensure_checkpoint_dir, ship_package
+from pricelens.llm.words import _VALUES, BASE, INVERSE, kept, mixed, powers, slices
+from pricelens.session import ship_package, work_root
 from pricelens.sources.tables import read_table
 
 LENGTH = 100
@@ -165,8 +166,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     parts = max(1, math.ceil(size / 30 / PART_CELLS))
     settled = (
         packed_cells(texts, parts).where(F.size("id") > 0).groupBy("part")
-        .applyInPandas(settle, "id bigint, first int, last int, anchor bigint, settled boolean").checkpoint()
+        .applyInPandas(settle, "id bigint, first int, last int, anchor bigint, settled boolean")
     )
+    settled = kept(settled, f"{work_root(texts.sparkSession)}/repeats-{uuid.uuid4().hex}")
     doubtful = settled.where("not settled")
     parts = max(1, math.ceil((doubtful.agg(F.sum(F.col("last") - F.col("first") + LENGTH)).first()[0] or 0) / PART_BYTES))
     wanted = doubtful.groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("cells"))
@@ -193,7 +195,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     ship_package(spark)
-    ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
