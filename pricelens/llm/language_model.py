@@ -44,7 +44,9 @@ DOCUMENT, LANGUAGE, ROOT = (0.6, 400.0), (0.7, 50.0), (0.5, 10.0)
 CONTEXTS = ((0.75, 5.0), (0.85, 2.0))
 SWEEPS, BURN_IN = 8, 3
 #: Distinct words or sequences, over all blocks, that one task seats.
-PART_WORDS = 1_500_000
+PART_WORDS = 750_000
+#: Texts of a block: larger blocks repeat fewer words, but each is read whole.
+BLOCK_TEXTS = 2_000
 END = np.uint64(0x2545F4914F6CDD1D)  # the token after a text's last word
 
 
@@ -178,21 +180,22 @@ def ask(block: pd.Series, seated: pd.DataFrame | None, level: int, parts: int) -
 
     ``seated``: how those one word longer were seated, None for the longest. Their
     tables are customers here. ``inside`` and ``laid`` are the block's share of the
-    customers and tables in the restaurant that has the sequence as its context.
+    customers and tables in the restaurant that has the sequence as its context; the
+    longest sequences are no context.
     """
     found = sequences(block, level + (seated is not None))
     own, learned = found[level], np.repeat(block["learned"], block["lengths"])
     n = len(own.keys)
     if seated is None:
-        customers, inside, laid = np.bincount(own.place[:-1], learned, n), np.zeros(n), np.zeros(n)
+        customers, contexts = np.bincount(own.place[:-1], learned, n), {}
     else:
         rows = seated[seated["level"] == level + 1].sort_values("part")
         customers_above, tables, chief = (np.concatenate(rows[c].to_numpy()) for c in ("customers", "tables", "chief"))
         longer = found[level + 1]
         customers = np.bincount(longer.shorter, tables * chief, n)
-        inside, laid = np.bincount(longer.context, customers_above * chief, n), np.bincount(longer.context, tables * chief, n)
+        contexts = {k: np.bincount(longer.context, v * chief, n).astype(np.int64) for k, v in (("inside", customers_above), ("laid", tables))}
     cuts = np.searchsorted(own.keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts if parts > 1 else 0))
-    sent = {"words": own.keys.view(np.int64), "customers": customers.astype(np.int64), "inside": inside.astype(np.int64), "laid": laid.astype(np.int64)}
+    sent = {"words": own.keys.view(np.int64), "customers": customers.astype(np.int64)} | contexts
     sent |= {"opening": openings(found[: level + 1], learned)} if level else {"counts": np.asarray(block["counts"])}
     out = pd.DataFrame({"block": block["block"], "lang": block["lang"], "part": np.arange(parts)} | {k: np.split(v, cuts) for k, v in sent.items()})
     return out[out["words"].map(len) > 0]
@@ -218,7 +221,7 @@ def seat_sequences(level: int, frame: pd.DataFrame) -> pd.DataFrame:
     chief = np.zeros(len(place), bool)
     chief[holds[np.unique(place[holds], return_index=True)[1]]] = True
     sent = {"customers": customers[place], "tables": tables[place], "chief": chief}
-    sent |= {k: total(column(k)).astype(np.int64)[place] for k in ("inside", "laid")}
+    sent |= {k: total(column(k)).astype(np.int64)[place] for k in ("inside", "laid") if k in frame}
     out = pd.DataFrame({"block": frame["block"].to_numpy(), "lang": frame["lang"].to_numpy(), "level": level, "part": frame["part"].to_numpy()} | {k: np.split(v, cuts) for k, v in sent.items()})
     out["passed"] = [int((t * c).sum()) for t, c in zip(out["tables"], out["chief"], strict=True)]
     return out
@@ -371,7 +374,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows_per_batch(spark, 10_000)  # a batch becomes a block, and larger blocks repeat fewer words
+    rows_per_batch(spark, BLOCK_TEXTS)
     texts = docs.select(
         F.col("id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"),
@@ -383,15 +386,17 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     kinds = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
     types = {r[0]: float(r[1]) for r in kinds.groupBy("lang").agg(F.approx_count_distinct("w.words")).collect()}
 
-    sent = "block bigint, lang string, part int, words binary, customers binary, inside binary, laid binary"
-    back = "block bigint, lang string, level int, part int, customers binary, tables binary, chief binary, inside binary, laid binary, passed bigint"
+    sent = "block bigint, lang string, part int, words binary, customers binary"
+    contexts = ", inside binary, laid binary"
+    back = "block bigint, lang string, level int, part int, customers binary, tables binary, chief binary, passed bigint"
     seated = None
     for level in range(len(CONTEXTS), -1, -1):
         parts = max(1, math.ceil((length if level else words) / PART_WORDS)) if length else 1
-        schema = f"{sent}, {'opening binary' if level else 'counts binary'}"
+        schema = f"{sent}{contexts if seated is not None else ''}, {'opening binary' if level else 'counts binary'}"
         asked = asks(blocks, seated, level, parts, schema)
         if level:
-            seated = kept(asked.groupBy("part").applyInPandas(lambda frame: as_bytes(seat_sequences(level, as_arrays(frame))), back), f"{folder}/seated-{level}")
+            answer = back if seated is None else back + contexts
+            seated = kept(asked.groupBy("part").applyInPandas(lambda frame: as_bytes(seat_sequences(level, as_arrays(frame))), answer), f"{folder}/seated-{level}")
     customers = {r[0]: float(r[1]) for r in seated.groupBy("lang").agg(F.sum("passed")).collect()}
     start = Totals(customers, {k: types.get(k, 0.0) for k in customers}, 0)
     schema = "block bigint, lang string, part int, known binary, local binary, root binary, inside binary, laid binary, tables double, new bigint"
@@ -406,7 +411,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     answers = single.where("block is not null").select("block", F.lit(0).alias("level"), "part", "known", "local", "root", "inside", "laid")
     for level in range(1, len(CONTEXTS) + 1):
-        longer = spark.read.parquet(f"{folder}/seated-{level}").select("block", "level", "part", "customers", "tables", "inside", "laid")
+        longer = spark.read.parquet(f"{folder}/seated-{level}").drop("lang", "chief", "passed")
         answers = answers.unionByName(longer, allowMissingColumns=True)
     return (
         blocks.select("block", "lang", "ids", "lengths", "words", "places").groupBy("block").cogroup(answers.groupBy("block"))

@@ -65,7 +65,7 @@ def kept(table: DataFrame, path: str) -> DataFrame:
     usual = spark.conf.get(name)
     spark.conf.set(name, "true")
     try:
-        table.write.parquet(path)
+        table.write.option("parquet.block.size", 16 << 20).parquet(path)  # tasks hold a row group of long arrays whole
     finally:
         spark.conf.set(name, usual)
     return spark.read.parquet(path)
