@@ -2,8 +2,8 @@
 
 Fixed formats (e-mail and IP addresses, card and phone numbers) are always found.
 Beside them, generous patterns propose further candidates, which may overlap:
-long mixed tokens that may be keys or passwords, numbers grouped like phone or
-identity numbers, and e-mail addresses in words. Boosted trees judge each candidate
+long mixed tokens that may be keys or passwords, runs of digits in any grouping that
+may be phone or identity numbers, and e-mail addresses in words. Boosted trees judge each candidate
 by its format and by the words before it; a threshold calibrated for precision
 selects the spans to redact. The trees learn from sentences composed for this
 purpose, so they need no corpus and are the same in every run.
@@ -86,14 +86,16 @@ def fixed_formats(text: str) -> list[Span]:
 
 
 MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{10,}+")
+#: Three groups of digits, also beside further numbers, and runs of 7 to 15 digits in any grouping.
 GROUPED = re.compile(r"(?<![A-Za-z0-9.+-])\(?[0-9]{2,4}\)?[ ./-][0-9]{2,4}[ ./-][0-9]{3,5}(?![A-Za-z0-9-])")
+DIGITS = re.compile(r"(?<![A-Za-z0-9.+-])\(?[0-9](?:[ ./()-]{0,3}[0-9]){6,14}+(?![A-Za-z0-9-])")
 WRITTEN = re.compile(r"(?: at | ?[(\[]at[)\]] ?)[A-Za-z0-9-]{1,63}(?: dot | ?[(\[]dot[)\]] ?)[A-Za-z]{2,12}\b")
 
 
 def candidates(text: str) -> list[Span]:
     """Spans that may be personal data or secrets; they may overlap."""
     spans = [("secret", *m.span()) for m in MIXED.finditer(text)]
-    spans += [("number", *m.span()) for m in GROUPED.finditer(text)]
+    spans += sorted({("number", *m.span()) for pattern in (GROUPED, DIGITS) for m in pattern.finditer(text)})
     for m in WRITTEN.finditer(text):
         start = local_start(text, m.start(), 0)
         if start < m.start():
@@ -103,13 +105,16 @@ def candidates(text: str) -> list[Span]:
 
 CONTEXTS = (
     re.compile(r"pass(?:word|wd|phrase)?\b|secret|token|\bkey|api|auth|credential|login", re.I),
-    re.compile(r"call|phone|\btel|mobile|cell|\bfax|contact|reach|text me", re.I),
-    re.compile(r"\bssn|social|passport|licen[cs]e n|tax|national|insurance|identity|account", re.I),
+    re.compile(r"call|phone|\btel|mobile|cell|\bfax|contact|reach|text me|t[ée]l[ée]ph|appel|joindre|portable|anruf|\bruf|handy|erreich|kontakt|ll[áa]m|m[óo]vil", re.I),
+    re.compile(r"\bssn|social|passport|licen[cs]e n|tax|national|insurance|identity|account|s[ée]curit|ausweis|steuer|seguridad|\bdni", re.I),
     re.compile(r"mail|write to|address|send", re.I),
-    re.compile(r"order|part|version|page|date|model|item|invoice|build|release|isbn|published", re.I),
+    re.compile(r"order|part|version|page|date|model|item|invoice|build|release|isbn|published|commande|article|facture|bestell|rechnung|datum|seite|pedido|factura|fecha|total|summe", re.I),
 )
 
 
+DATE = re.compile(r"(?:19|20)[0-9]{2}[ ./-]?(?:[01]?[0-9][ ./-]?[0-3]?[0-9]|(?:19|20)[0-9]{2})\b|[0-3]?[0-9][ ./-][0-3]?[0-9][ ./-](?:19|20)[0-9]{2}\b")
+
+
 def describe(text: str, span: Span) -> list[float]:
     """Features of a candidate: its format and the words before it."""
     kind, start, end = span
@@ -121,7 +126,8 @@ def describe(text: str, span: Span) -> list[float]:
         KINDS.index(kind), min(n, 200), classes.count("d"), classes.count("d") / n, classes.count("u") / n, classes.count("l") / n,
         classes.count("s") / n, changes / n, len(set(found)) / min(n, 64),
         all(c in "0123456789abcdef" for c in found), before.rstrip()[-1:] in ("=", ":", '"', "'"),
-        max(map(len, re.findall("[a-z]+", found)), default=0), "/" in found, *[bool(c.search(before)) for c in CONTEXTS],
+        max(map(len, re.findall("[a-z]+", found)), default=0), "/" in found,
+        found.lstrip("(")[:1] == "0", len(groups := re.findall("[0-9]+", found)), max(map(len, groups), default=0), bool(DATE.match(found)), *[bool(c.search(before)) for c in CONTEXTS],
     ]
 
 
@@ -132,7 +138,18 @@ def composed(chance: random.Random) -> tuple[str, tuple[int, int] | None]:
     word = lambda: pick(lower, chance.randint(2, 9))
     filler = lambda: " ".join(word() for _ in range(chance.randint(2, 6)))
     number = "-".join(pick(digits, n) for n in chance.choice([(3, 3, 4), (3, 2, 4)]))
+    first = "0" + pick(digits[1:], 1)
+    national = chance.choice([
+        " ".join([first, *(pick(digits, 2) for _ in range(4))]), ".".join([first, *(pick(digits, 2) for _ in range(4))]),
+        f"{first}{pick(digits, chance.randint(1, 3))}{chance.choice([' ', '/', '-', ' / '])}{pick(digits, chance.randint(5, 8))}",
+        f"({first}{pick(digits, 1)}) {pick(digits, 3)} {pick(digits, 4)}", first + pick(digits, chance.randint(7, 9)),
+    ])
+    spanish = " ".join([chance.choice("679") + pick(digits, 2), pick(digits, 3), pick(digits, 3)])
+    phone = ["call me at ", "phone: ", "tel. ", "téléphone : ", "appelez le ", "mon portable est le ", "telefon: ", "ruf mich an unter ", "meine handynummer ist ", "teléfono: ", "llámame al ", "mi móvil es "]
     private = [
+        (chance.choice([*phone, ""]), national),
+        ("+1 ", f"({pick(digits, 3)}) {pick(digits, 3)}-{pick(digits, 4)}"),
+        (chance.choice(phone), chance.choice([spanish, pick(digits[1:], 3) + "-" + pick(digits, 4), national])),
         ("", chance.choice(["AKIA", "ASIA", "ghp_", "sk-", "xoxb-"]) + pick(upper + digits, chance.randint(16, 36))),
         (chance.choice(["password=", "token = \"", "api_key: ", "secret=", ""]), pick("abcdef" + digits, chance.choice([18, 32, 40, 64]))),
         (chance.choice(["password=", "passwd: ", "auth token ", ""]), pick(upper + lower + digits, chance.randint(14, 40))),
@@ -145,7 +162,11 @@ def composed(chance: random.Random) -> tuple[str, tuple[int, int] | None]:
         (chance.choice(["see ", "file ", "", "model "]), "_".join([word(), word(), "v" + pick(digits, 1)])),
         (chance.choice(["see ", "the ", ""]), f"{word()}-{word()}-{pick(digits, chance.randint(1, 4))}"),
         (chance.choice(["path ", ""]), f"/{word()}/{word()}/{word()}{pick(digits, 1)}"),
-        (chance.choice(["in ", "total ", ""]), pick(digits, chance.randint(10, 14))),
+        (chance.choice(["in ", "total ", ""]), chance.choice(["0", ""]) + pick(digits, chance.randint(11, 19))),
+        (chance.choice(["in ", "total ", "from ", ""]), chance.choice([f"19{pick(digits, 2)}-20{pick(digits, 2)}", f"{chance.randint(10, 28)}.0{chance.randint(1, 9)}.20{pick(digits, 2)}", f"{chance.randint(10, 28)}/{chance.randint(10, 12)}/19{pick(digits, 2)}"])),
+        (chance.choice(["total ", "about ", "environ ", "etwa ", "unos ", ""]), chance.choice(" .").join([str(chance.randint(1, 999)), *(pick(digits, 3) for _ in range(chance.randint(2, 3)))])),
+        (chance.choice(["numbers ", "rows ", ""]), " ".join(str(chance.randint(1, 99)) for _ in range(chance.randint(5, 7)))),
+        (chance.choice(["order ", "commande ", "bestellung ", "pedido ", "article ", "rechnung "]), chance.choice([spanish, pick(digits, chance.randint(7, 12))])),
         ("", word() + word() + pick(digits, chance.randint(1, 4))),
         ("stay ", f"{word()} at {word()} dot {word()}"),
     ]

@@ -48,6 +48,18 @@ def test_judged_candidates_on_held_out_sentences():
     assert chosen[y == 1].mean() > 0.8
 
 
+def test_national_phone_numbers():
+    """Invented numbers as French, German, Spanish and US texts write them, and numbers that are none."""
+    private = {
+        "Appelez-moi au 06 12 34 56 78 ce soir": "06 12 34 56 78", "Meine Nummer: 030 123456 bitte": "030 123456", "tel. 0171/2345678": "0171/2345678",
+        "llámame al 612 345 678": "612 345 678", "see +1 (826) 555-4081 190.137.2.1": "(826) 555-4081",
+    }
+    for text, number in private.items():
+        assert number in [text[a:b] for _, a, b in pii.find_spans([text], pii.judge())[0]], text
+    for text in ("on 2024-03-15 we met", "from 1990-1995", "total 1 234 567 units", "values 1 2 3 4 5 6 7 8 9", "order 123-456-7890"):
+        assert pii.find_spans([text], pii.judge()) == [[]], text
+
+
 def test_spans_and_redaction(spark):
     """Invented addresses and keys."""
     texts = [None, "", "mail é a.b@c.org now", 'token = "0641917ea4e9feb9cda83477b57ac2654884f485" x', "plain words 12", "a" * 200_000 + "@"]
