@@ -1,11 +1,15 @@
-"""Similarity join of texts on five-word shingles, by chosen paths.
+"""Similarity join of texts on five-word shingles.
 
 Every text becomes a fixed number of sampled tokens: the smallest shingles under
-as many hash functions. In each run, texts are split on one sampled token; a
-bucket that is still large is split again on the next one. Texts in a small bucket
-are compared with each other. A pair with Jaccard similarity s shares a token
-with probability s, so runs are repeated until the chance to miss a pair at the
-threshold is below 1 - recall.
+as many hash functions. Two texts with Jaccard similarity s agree in each token
+with probability s. In each run, texts with the same token form a bucket, and
+texts in a small bucket are compared with each other. Runs are repeated until
+the chance to miss a pair at the threshold is below 1 - recall.
+
+Large buckets hold large groups of copies, or texts with a common passage. Their
+texts are joined by their rarest shingles instead, which misses no pair: two
+similar texts have so many shingles in common that the rarest ones of each,
+as many as it may have for itself and one more, cannot all be different.
 
 Candidate groups are then compared exactly, on their whole shingle sets. Texts
 with equal sets are compared once. A large group is cut into blocks, and each
@@ -22,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricelens.llm.components import connected_components, lowest_connected
 from pricelens.llm.words import mixed, runs_of, slices, split_words
@@ -31,9 +36,10 @@ from pricelens.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999998
-#: A bucket with more texts is split again, on at most DEPTH tokens in all.
+#: Texts of a bucket with more are joined by their rarest shingles.
 BUCKET = 64
-DEPTH = 4
+#: Sampled tokens per run. One names the bucket; all of them tell how alike two of its texts are.
+RUN_TOKENS = 4
 #: Texts of a candidate group that are compared with as many others in one task.
 BLOCK = 512
 
@@ -92,31 +98,19 @@ def signatures(docs: DataFrame, tokens: int) -> DataFrame:
     )
 
 
-def paths(sets: DataFrame, runs: int) -> DataFrame:
-    """(id, path) for every bucket of two or more texts that a text ends up in."""
-    token = F.col("tokens")
-    deeper = []
-    for depth in range(1, DEPTH + 1):
-        deeper.append(F.xxhash64("run", *[token[F.col("run") * DEPTH + i] for i in range(depth)]).alias(f"p{depth}"))
-    nodes = sets.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1)))).select("id", *deeper)
-    leaves = None
-    for depth in range(1, DEPTH + 1):
-        sizes = nodes.groupBy(f"p{depth}").agg(F.count("*").alias("size")).where("size > 1")
-        nodes = nodes.join(sizes, f"p{depth}").checkpoint()
-        leaf = nodes.where((F.col("size") <= BUCKET) | F.lit(depth == DEPTH)).select("id", F.col(f"p{depth}").alias("path"))
-        leaves = leaf if leaves is None else leaves.unionByName(leaf)
-        nodes = nodes.where(F.col("size") > BUCKET).drop("size")
-    return leaves
-
-
-def candidate_links(sets: DataFrame, runs: int, similarity: float) -> DataFrame:
-    """Links (a, b) that connect the texts of one bucket whose sampled tokens mostly agree.
-
-    A bucket that stayed large after the last split holds texts that are nearly
-    all alike; sorted by their tokens, each is compared with its nearest neighbours,
-    which is enough to find the group it belongs to.
-    """
-    columns = ["path", "id", "tokens"]
+def buckets(sets: DataFrame, runs: int) -> DataFrame:
+    """(id, bucket, size) for every text and run in which another text has the same token."""
+    token = F.col("tokens")[F.col("run") * RUN_TOKENS]
+    nodes = (
+        sets.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
+        .select("id", F.xxhash64("run", token).alias("bucket"))
+    )
+    sizes = nodes.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return nodes.join(sizes, "bucket").checkpoint()
+
+
+def bucket_links(sets: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the texts of one small bucket whose sampled tokens mostly agree."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -126,12 +120,12 @@ def candidate_links(sets: DataFrame, runs: int, similarity: float) -> DataFrame:
             table = (pa.concat_tables([rest, table]) if rest is not None else table).combine_chunks()
             old = rest.num_rows if rest is not None else 0
             rest = table.slice(max(0, table.num_rows - BUCKET))
-            path, ids = table["path"].to_numpy(), table["id"].to_numpy()
+            bucket, ids = table["bucket"].to_numpy(), table["id"].to_numpy()
             tokens = table["tokens"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             near = [np.zeros((2, 0), np.int64)]
             for step in range(1, min(BUCKET, len(ids))):
-                i = np.flatnonzero((path[step:] == path[:-step]) & (np.arange(step, len(ids)) >= old))
-                i = i[(tokens[i] == tokens[i + step]).mean(axis=1) >= similarity - 0.3]
+                i = np.flatnonzero((bucket[step:] == bucket[:-step]) & (np.arange(step, len(ids)) >= old))
+                i = i[(tokens[i] == tokens[i + step]).mean(axis=1) >= similarity - 0.4]
                 near.append(np.stack([i, i + step]))
             # One link for each text says as much about groups as all of them do.
             low = lowest_connected(len(ids), *np.hstack(near))
@@ -139,12 +133,54 @@ def candidate_links(sets: DataFrame, runs: int, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[low[linked]])], ["a", "b"])
 
     return (
-        paths(sets, runs).join(sets.select("id", "tokens"), "id").select(*columns)
-        .repartition("path").sortWithinPartitions("path", "tokens")
+        members.join(sets.select("id", "tokens"), "id").select("bucket", "id", "tokens")
+        .repartition("bucket").sortWithinPartitions("bucket")
         .mapInArrow(compare, "a bigint, b bigint")
     )
 
 
+def shingle_links(texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect every pair of texts at the threshold, whatever they share with others.
+
+    A text of n shingles has at least similarity * n of them in common with a similar one. So the
+    two share one of their n - similarity * n + 1 first shingles in any order that is the same for all
+    texts. The rarest come first, so that a common passage brings together only texts of little else.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, hashes, start in shingle_sets(batch["text"]):
+                size = np.diff(start)
+                ids = np.repeat(batch["id"].slice(first, last - first).to_numpy(), size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(np.repeat(size, size)), pa.array(hashes.view(np.int64))], ["id", "size", "shingle"]
+                )
+
+    shingles = texts.select("id", "text").mapInArrow(spread, "id bigint, size bigint, shingle bigint")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = Window.partitionBy("id")
+    first = F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1
+    # Shingles of this text only come first, but link it to none.
+    unshared = F.col("size") - F.count("*").over(own)
+    rarest = (
+        shingles.join(shared, "shingle")
+        .select("id", "shingle", (first - unshared).alias("room"), F.row_number().over(own.orderBy("texts", "shingle")).alias("place"))
+        .where("place <= room")
+        .select("id", "shingle")
+        .checkpoint()
+    )
+    lowest = rarest.groupBy("shingle").agg(F.min("id").alias("low"))
+    return rarest.join(lowest, "shingle").where("id != low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def candidate_links(sets: DataFrame, texts: DataFrame, runs: int, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all texts which may be near copies of each other."""
+    members = buckets(sets, runs)
+    crowded = texts.join(members.where(F.col("size") > BUCKET).select("id").distinct(), "id").checkpoint()
+    small = members.where(F.col("size") <= BUCKET).select("id", "bucket")
+    return bucket_links(sets, small, similarity).unionByName(shingle_links(crowded, similarity))
+
+
 def compare_exactly(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
     """Which pairs (left row, right column) of hash sets have at least that Jaccard similarity."""
     sizes = np.array([len(s) for s in sets])
@@ -228,10 +264,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ensure_checkpoint_dir(spark)
     runs = runs_needed(similarity, recall)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    signed = signatures(texts, runs * DEPTH).checkpoint()
+    signed = signatures(texts, runs * RUN_TOKENS).checkpoint()
     same = signed.groupBy("set_hash").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
     sets = signed.where("has_words").join(same.select("id", "copies"), "id").select("id", "copies", "tokens")
-    groups = connected_components(candidate_links(sets, runs, similarity)).join(same.select("id", "copies"), "id")
+    groups = connected_components(candidate_links(sets, texts, runs, similarity)).join(same.select("id", "copies"), "id")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -60,5 +60,13 @@ def test_classes_and_links_equal_all_pairs(spark, monkeypatch, seed, block):
     assert found == brute_force(rows)
 
 
+def test_large_buckets_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BUCKET", 1)
+    rows = edited_texts(3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_copies.near_copies(docs).collect()}
+    assert found == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
