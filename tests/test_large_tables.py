@@ -13,3 +13,15 @@ RECORD = (
 def test_price_changes_take_one_shuffle_of_the_records(spark, capsys):
     price_changes.price_change_log(spark.createDataFrame([], RECORD)).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_long_histories_give_the_same_changes(spark, monkeypatch):
+    rows = spark.range(400).selectExpr(
+        "id AS record_id", "concat('p', id % 3) AS product", "'' AS category", "double(1 + id * id % 7 % 3) AS price",
+        "double(id + 1) AS demand", "concat('m', id % 2) AS merchant", "timestamp_seconds(id * 20000) AS seen_at",
+        "timestamp_seconds(id * 20000) AS ingested_at",
+    )
+    rows = rows.unionByName(rows.where("record_id % 5 = 0"))
+    short = sorted(price_changes.price_change_log(rows).collect())
+    monkeypatch.setattr(price_changes, "GROUP_RECORDS", 0)
+    assert short and sorted(price_changes.price_change_log(rows).collect()) == short
