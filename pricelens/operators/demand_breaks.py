@@ -8,16 +8,17 @@ over tasks; only those daily rows, at most one per calendar day, meet in one tas
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricelens.functions.numeric import round_half_even
 from pricelens.operators.fit import slope_columns
+from pricelens.operators.groups import map_products
 from pricelens.operators.periods import utc_date
 from pricelens.session import ship_package
 from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
@@ -67,58 +68,61 @@ def daily_history(cleaned: DataFrame, price_points: int) -> DataFrame:
 def latest_starts(rows: np.ndarray, prices: list, settings: EstimationSettings) -> np.ndarray:
     """For every end, the last day at which a long enough period before it can start; -1 if none."""
     starts = np.full(len(rows) + 1, -1)
-    first, held, seen = 0, 0, Counter()
-    for end in range(1, len(rows) + 1):
-        held += rows[end - 1]
-        seen.update(prices[end - 1])
+    rows = rows.tolist()
+    first, held, seen = 0, 0, {}
+    for end, (count, new) in enumerate(zip(rows, prices, strict=True), 1):
+        held += count
+        for price in new:
+            seen[price] = seen.get(price, 0) + 1
         while held - rows[first] >= settings.min_observations and (
             len(seen) - sum(seen[p] == 1 for p in prices[first]) >= settings.min_price_points
         ):
             held -= rows[first]
-            seen.subtract(prices[first])
-            seen += Counter()  # drops the prices that no day in question has any more
+            for price in prices[first]:
+                seen[price] -= 1
+                if not seen[price]:
+                    del seen[price]
             first += 1
         if held >= settings.min_observations and len(seen) >= settings.min_price_points:
             starts[end] = first
     return starts
 
 
-def best_cut(history: pd.DataFrame, settings: EstimationSettings, penalty: float = PENALTY) -> list[int]:
+def best_cut(history: Mapping[str, np.ndarray], settings: EstimationSettings, penalty: float = PENALTY) -> list[int]:
     """Indices of the days at which periods start, with the number of days at the end.
 
     ``history`` is one product's days in order. Dynamic programming over the end of the last
     period; every period's residuals come from prefix sums. Empty if no period is long enough.
     """
-    n = history["n"].to_numpy(np.float64)
-    dx = history["x"].to_numpy() - np.average(history["x"], weights=n)
-    dy = history["y"].to_numpy() - np.average(history["y"], weights=n)
+    days = len(history["n"])
+    starts = latest_starts(np.asarray(history["n"]), list(history["prices"]), settings)
+    if starts[days] < 0:
+        return []
+    n, x, y, own_sxx, own_syy, own_sxy = (np.asarray(history[c], np.float64) for c in ("n", "x", "y", "sxx", "syy", "sxy"))
+    dx, dy = x - x @ n / n.sum(), y - y @ n / n.sum()
     sums = np.zeros((6, len(n) + 1))
     np.cumsum(
-        [n, n * dx, n * dy, history["sxx"] + n * dx * dx, history["syy"] + n * dy * dy, history["sxy"] + n * dx * dy],
+        [n, n * dx, n * dy, own_sxx + n * dx * dx, own_syy + n * dy * dy, own_sxy + n * dx * dy],
         axis=1,
         out=sums[:, 1:],
     )
 
-    def residuals(start: np.ndarray, end: int) -> np.ndarray:
-        rows, sx, sy, sxx, syy, sxy = sums[:, end, None] - sums[:, start]
+    def residuals(latest: int, end: int) -> np.ndarray:
+        """Of the periods up to ``end`` that start on any day until ``latest``."""
+        rows, sx, sy, sxx, syy, sxy = sums[:, end, None] - sums[:, : latest + 1]
         sxx, syy, sxy = sxx - sx * sx / rows, syy - sy * sy / rows, sxy - sx * sy / rows
         return np.maximum(syy - sxy * sxy / np.maximum(sxx, 1e-300), 0.0)
 
-    days = len(n)
-    starts = latest_starts(history["n"].to_numpy(), list(history["prices"]), settings)
-    if starts[days] < 0:
-        return []
-    whole = residuals(np.array([0]), days)[0]
+    whole = residuals(0, days)[0]
     per_period = penalty * whole / (sums[0, days] - 2) * np.log(sums[0, days])
     tie = TIE * sums[4, days]
     cost = np.full(days + 1, np.inf)
     cost[0] = 0.0
     periods, first_break, before = (np.zeros(days + 1, np.int64) for _ in range(3))
-    for end in range(1, days + 1):
-        if starts[end] < 0:
-            continue
-        start = np.arange(starts[end] + 1)
-        total = cost[start] + residuals(start, end) + per_period
+    # A period must end where another one can start, or with the history.
+    ends = np.flatnonzero((starts >= 0) & (np.arange(days + 1) <= starts[days]))
+    for end in [*ends.tolist(), days]:
+        total = cost[: starts[end] + 1] + residuals(starts[end], end) + per_period
         near = np.flatnonzero(total <= total.min() + tie)
         broken = np.where(periods[near] > 1, first_break[near], near)
         chosen = np.lexsort((broken, periods[near]))[0]
@@ -140,31 +144,29 @@ def demand_curve_breaks(cleaned: DataFrame, settings: EstimationSettings = DEFAU
     """
     ship_package(cleaned.sparkSession)
 
-    def cut(history: pd.DataFrame) -> pd.DataFrame:
-        history = history.sort_values("day", ignore_index=True)
-        cuts = best_cut(history, settings)
+    names = [c.split()[0] for c in PERIOD_SCHEMA.split(", ")]
+
+    def cut(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        columns = {c: table[c].to_numpy() for c in ("day", "n", "x", "y", "sxx", "syy", "sxy", "low", "high")}
+        columns["prices"] = table["prices"].to_pylist()
+        products = table["product"].take(pa.array(starts[:-1])).to_pylist()
         found = []
-        for period, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False), 1):
-            days = history.iloc[start:end]
-            dx = days["x"] - np.average(days["x"], weights=days["n"])
-            dy = days["y"] - np.average(days["y"], weights=days["n"])
-            found.append(
-                (
-                    days["product"].iloc[0],
-                    period,
-                    days["day"].iloc[0],
-                    days["day"].iloc[-1],
-                    days["n"].sum(),
-                    (days["sxx"] + days["n"] * dx * dx).sum(),
-                    (days["syy"] + days["n"] * dy * dy).sum(),
-                    (days["sxy"] + days["n"] * dx * dy).sum(),
-                    days["low"].min() == days["high"].max(),
-                )
-            )
-        return pd.DataFrame(found, columns=[c.split()[0] for c in PERIOD_SCHEMA.split(",")])
+        for product, first, last in zip(products, starts, starts[1:], strict=False):
+            history = {c: values[first:last] for c, values in columns.items()}
+            cuts = best_cut(history, settings)
+            flat = history["low"].min() == history["high"].max()
+            cuts = cuts[:: len(cuts) - 1] if flat and cuts else cuts
+            for period, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False), 1):
+                day, n, x, y, sxx, syy, sxy, low, high = (values[start:end] for c, values in history.items() if c != "prices")
+                dx, dy = x - x @ n / n.sum(), y - y @ n / n.sum()
+                sums = (sxx.sum() + n @ (dx * dx), syy.sum() + n @ (dy * dy), sxy.sum() + n @ (dx * dy))
+                found.append((product, period, day[0], day[-1], n.sum(), *sums, low.min() == high.max()))
+        types = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), *[pa.float64()] * 3, pa.bool_()]
+        values = zip(*found, strict=True) if found else [[]] * len(types)
+        return pa.RecordBatch.from_arrays([pa.array(list(v), t) for v, t in zip(values, types, strict=True)], names)
 
     slope, fit, *_ = slope_columns(settings)
-    periods = daily_history(cleaned, settings.min_price_points).groupBy("product").applyInPandas(cut, PERIOD_SCHEMA)
+    periods = map_products(daily_history(cleaned, settings.min_price_points), ["day"], cut, PERIOD_SCHEMA)
     return periods.select("*", slope, fit).select(
         "product",
         "period",

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+
 from pricelens.operators import price_changes
+from pricelens.operators.groups import map_products
 
 RECORD = (
     "record_id bigint, product string, category string, price double, demand double,"
@@ -25,3 +29,18 @@ def test_long_histories_give_the_same_changes(spark, monkeypatch):
     short = sorted(price_changes.price_change_log(rows).collect())
     monkeypatch.setattr(price_changes, "GROUP_RECORDS", 0)
     assert short and sorted(price_changes.price_change_log(rows).collect()) == short
+
+
+def test_whole_products_in_small_batches(spark):
+    def size(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        names = table["product"].take(pa.array(starts[:-1])).combine_chunks()
+        return pa.RecordBatch.from_arrays([names, pa.array(np.diff(starts))], ["product", "n"])
+
+    rows = spark.range(300).selectExpr("concat('p', int(sqrt(id))) AS product", "id")
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = map_products(rows, ["id"], size, "product string, n bigint").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    assert sorted(found) == sorted(rows.groupBy("product").count().collect())
