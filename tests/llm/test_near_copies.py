@@ -70,3 +70,11 @@ def test_large_buckets_lose_no_pair(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_text_of_each_class_stays(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BUCKET", 1)
+    rows = edited_texts(4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_copies.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in kept) == sorted({low for low, _ in brute_force(rows).values()})
