@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from pricelens.operators import price_changes
+from pricelens.operators import price_changes, resampling
 from pricelens.operators.groups import map_products
 
 RECORD = (
@@ -44,3 +44,11 @@ def test_whole_products_in_small_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
     assert sorted(found) == sorted(rows.groupBy("product").count().collect())
+
+
+def test_draws_take_each_row_as_often_as_it_occurs():
+    for copies in ([1] * 30, [3, 1, 2], [9000, 100]):
+        drawn = resampling.whole_draws(np.random.default_rng(1), np.array(copies))
+        total = sum(copies)
+        assert drawn.shape == (resampling.DRAWS, len(copies)) and (drawn.sum(axis=1) == total).all()
+        assert np.allclose(drawn.mean(axis=0), copies, atol=5 * np.sqrt(max(copies) / resampling.DRAWS))
