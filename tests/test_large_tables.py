@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from pricelens.operators import price_changes, resampling
+from pricelens.operators import panel, price_changes, resampling
 from pricelens.operators.groups import map_products
 
 RECORD = (
@@ -31,6 +31,12 @@ def test_long_histories_give_the_same_changes(spark, monkeypatch):
     assert short and sorted(price_changes.price_change_log(rows).collect()) == short
 
 
+def test_rows_of_qualifying_products_are_not_sorted(spark, capsys):
+    panel.qualify_products(spark.createDataFrame([], RECORD)).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
+
+
 def test_whole_products_in_small_batches(spark):
     def size(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         names = table["product"].take(pa.array(starts[:-1])).combine_chunks()
