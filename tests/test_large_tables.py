@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from pricelens.operators import panel, price_changes, resampling
+from pricelens.operators import catalogue, panel, price_changes, resampling
 from pricelens.operators.groups import map_products
 
 RECORD = (
@@ -37,6 +37,12 @@ def test_rows_of_qualifying_products_are_not_sorted(spark, capsys):
     assert "ShuffledHashJoin" in plan and "Sort [" not in plan
 
 
+def test_positions_in_more_partitions_than_usual(spark, monkeypatch):
+    monkeypatch.setattr(catalogue, "SORTED_ROWS", 5)
+    placed = catalogue.positions(spark.range(100).selectExpr("99 - id AS value"), "value", "place")
+    assert all(r["place"] == r["value"] + 1 for r in placed.collect())
+
+
 def test_whole_products_in_small_batches(spark):
     def size(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         names = table["product"].take(pa.array(starts[:-1])).combine_chunks()
