@@ -45,8 +45,12 @@ CONTEXTS = ((0.75, 5.0), (0.85, 2.0))
 SWEEPS, BURN_IN = 8, 3
 #: Distinct words or sequences, over all blocks, that one task seats.
 PART_WORDS = 750_000
-#: Texts of a block: larger blocks repeat fewer words, but each is read whole.
+#: Texts that are read at a time.
 BLOCK_TEXTS = 2_000
+#: A block is closed when it has so many tokens: larger blocks repeat fewer words, but each is read whole.
+BLOCK_TOKENS = 500_000
+#: Tokens of all open blocks of a task, at which all are closed.
+WAITING_TOKENS = 3_000_000
 END = np.uint64(0x2545F4914F6CDD1D)  # the token after a text's last word
 
 
@@ -61,52 +65,94 @@ def pack(docs: DataFrame) -> DataFrame:
     """Blocks of texts of one language: ids, lengths in tokens, which texts are learned from,
     distinct words in order of their hashes with training counts, and each token's place among them."""
 
+    def packed(number: int, language: str, read: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        ids, learned, lengths, hashes = (np.concatenate(x) for x in zip(*read, strict=True))
+        words, place = np.unique(hashes, return_inverse=True)
+        counts = np.bincount(place, np.repeat(learned, lengths), len(words)).astype(np.int64)
+        row = {
+            "block": [number], "lang": [language], "ids": [ids], "lengths": [lengths], "learned": [learned],
+            "n_words": [len(words)], "n_learned": [int(counts.sum())],
+        } | {k: [squeezed(k, v)] for k, v in (("words", words.view(np.int64)), ("counts", counts), ("places", place))}
+        return pa.RecordBatch.from_pydict(row, schema=PACKED)
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, number = TaskContext.get().partitionId(), 0
+        number = TaskContext.get().partitionId() << 32
+        waiting: dict[str, list[tuple[np.ndarray, ...]]] = {}  # texts of languages that do not fill a block yet
+        size: dict[str, int] = {}
         for batch in batches:
             languages = batch["lang"].to_pandas()
             for language, rows in languages.groupby(languages).groups.items():
                 chosen = batch.take(pa.array(np.asarray(rows)))
-                read = [tokens(part) for part in slices(chosen["text"])]
-                hashes, lengths = (np.concatenate(x) for x in zip(*read, strict=True))
-                learned = ~chosen["held_out"].to_numpy(zero_copy_only=False)
-                words, place = np.unique(hashes, return_inverse=True)
-                counts = np.bincount(place, np.repeat(learned, lengths), len(words)).astype(np.int64)
-                row = {
-                    "block": [(task << 32) | number], "lang": [language], "ids": [chosen["id"]], "lengths": [lengths], "learned": [learned],
-                    "words": [words.view(np.int64)], "counts": [counts], "places": [place.astype(np.int32)],
-                }
+                hashes, lengths = (np.concatenate(x) for x in zip(*map(tokens, slices(chosen["text"])), strict=True))
+                waiting.setdefault(language, []).append((chosen["id"].to_numpy(zero_copy_only=False), ~chosen["held_out"].to_numpy(zero_copy_only=False), lengths, hashes))
+                size[language] = size.get(language, 0) + len(hashes)
+            crowded = sum(size.values()) >= WAITING_TOKENS
+            for language in [k for k, n in size.items() if crowded or n >= BLOCK_TOKENS]:
+                yield packed(number, language, waiting.pop(language))
+                del size[language]
                 number += 1
-                yield pa.RecordBatch.from_pydict(row, schema=PACKED)
+        for language, read in waiting.items():
+            yield packed(number, language, read)
+            number += 1
 
     return docs.mapInArrow(
         blocks,
-        "block bigint, lang string, ids array<bigint>, lengths array<bigint>, learned array<boolean>, words array<bigint>, counts array<bigint>, places array<int>",
+        "block bigint, lang string, ids array<bigint>, lengths array<bigint>, learned array<boolean>, n_words bigint, n_learned bigint, words binary, counts binary, places binary",
     )
 
 
 _LONGS = pa.list_(pa.int64())
 PACKED = pa.schema(
-    [("block", pa.int64()), ("lang", pa.string()), ("ids", _LONGS), ("lengths", _LONGS), ("learned", pa.list_(pa.bool_())), ("words", _LONGS), ("counts", _LONGS), ("places", pa.list_(pa.int32()))]
+    [("block", pa.int64()), ("lang", pa.string()), ("ids", _LONGS), ("lengths", _LONGS), ("learned", pa.list_(pa.bool_())), ("n_words", pa.int64()), ("n_learned", pa.int64())]
+    + [(k, pa.binary()) for k in ("words", "counts", "places")]
 )
 
 
-#: Number types of the arrays that travel between tasks as bytes.
+#: Number types of the arrays that are kept or travel between tasks as bytes.
 SENT = {
     "words": np.int64, "customers": np.int64, "inside": np.int64, "laid": np.int64, "opening": np.int8, "counts": np.int64,
-    "tables": np.int64, "chief": np.bool_, "known": np.int64, "local": np.float32, "root": np.float32,
+    "tables": np.int64, "chief": np.bool_, "known": np.int64, "local": np.float32, "root": np.float32, "places": np.int32,
 }
+ZSTD = pa.Codec("zstd")
+
+
+def squeezed(column: str, values: np.ndarray) -> bytes:
+    """An array in few bytes: their number for each value and in all, then all first bytes, all second ones and so on, compressed.
+
+    Words are in order of their hashes, so the steps between them are kept: these have fewer digits.
+    """
+    values = np.asarray(values, SENT[column])
+    if column == "words":
+        values = np.diff(values.view(np.uint64), prepend=np.uint64(0))
+    elif values.dtype in (np.int64, np.int32):  # none is negative
+        values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    if values.itemsize > 1:
+        by_digit = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    else:
+        by_digit = np.ascontiguousarray(values)
+    return bytes([values.itemsize]) + by_digit.nbytes.to_bytes(8, "little") + ZSTD.compress(by_digit, asbytes=True)
+
+
+def unsqueezed(column: str, data: bytes) -> np.ndarray:
+    """The array that ``squeezed`` turned into ``data``."""
+    kind, digits = np.dtype(SENT[column]), data[0]
+    values = np.frombuffer(ZSTD.decompress(data[9:], int.from_bytes(data[1:9], "little")), np.uint8)
+    if digits > 1:
+        values = np.ascontiguousarray(values.reshape(digits, -1).T).reshape(-1)
+    if column == "words":
+        return np.cumsum(values.view(np.uint64), dtype=np.uint64).view(kind)
+    return values.view(kind) if digits == kind.itemsize else values.view(f"u{digits}").astype(kind)
 
 
 def as_bytes(frame: pd.DataFrame) -> pd.DataFrame:
-    """The frame with its arrays as bytes, which Spark passes on without looking at each number."""
-    turned = {c: [np.asarray(v, SENT[c]).tobytes() if isinstance(v, np.ndarray) else None for v in frame[c]] for c in frame if c in SENT and frame[c].dtype == object}
+    """The frame with its arrays as few bytes, which Spark passes on without looking at each number."""
+    turned = {c: [squeezed(c, v) if isinstance(v, np.ndarray) else None for v in frame[c]] for c in frame if c in SENT and frame[c].dtype == object}
     return frame.assign(**turned)
 
 
 def as_arrays(frame: pd.DataFrame) -> pd.DataFrame:
     """The frame with the arrays that ``as_bytes`` turned into bytes."""
-    turned = {c: [np.frombuffer(v, SENT[c]) if isinstance(v, bytes) else v for v in frame[c]] for c in frame if c in SENT and frame[c].dtype == object}
+    turned = {c: [unsqueezed(c, v) if isinstance(v, bytes) else v for v in frame[c]] for c in frame if c in SENT and frame[c].dtype == object}
     return frame.assign(**turned)
 
 
@@ -355,12 +401,12 @@ def asks(blocks: DataFrame, seated: DataFrame | None, level: int, parts: int, sc
 
         def longest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for _, block in frame.iterrows():
-                    yield as_bytes(ask(block, None, level, parts)[names])
+                for i in range(len(frame)):  # one at a time, as arrays are large
+                    yield as_bytes(ask(as_arrays(frame.iloc[i : i + 1]).iloc[0], None, level, parts)[names])
 
         return blocks.mapInPandas(longest, schema)
     answers = seated.select("block", "level", "part", "customers", "tables", "chief")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(lambda own, seated: as_bytes(ask(own.iloc[0], as_arrays(seated), level, parts)[names]), schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(lambda own, seated: as_bytes(ask(as_arrays(own).iloc[0], as_arrays(seated), level, parts)[names]), schema)
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -381,10 +427,15 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     )
     folder = f"{work_root(spark)}/language-model-{uuid.uuid4().hex}"
     blocks = kept(pack(texts), f"{folder}/blocks")
-    total = lambda name: F.aggregate(name, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    trained, words, length = blocks.agg(F.sum(total("counts")), F.sum(F.size("words")), F.sum(total("lengths"))).first()
-    kinds = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
-    types = {r[0]: float(r[1]) for r in kinds.groupBy("lang").agg(F.approx_count_distinct("w.words")).collect()}
+    trained, words, length = blocks.agg(F.sum("n_learned"), F.sum("n_words"), F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()
+
+    def learned_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for language, hashes, counts in zip(frame["lang"], frame["words"], frame["counts"], strict=True):
+                yield pd.DataFrame({"lang": [language], "words": [unsqueezed("words", hashes)[unsqueezed("counts", counts) > 0]]})
+
+    kinds = blocks.select("lang", "words", "counts").mapInPandas(learned_words, "lang string, words array<bigint>").select("lang", F.explode("words").alias("word"))
+    types = {r[0]: float(r[1]) for r in kinds.groupBy("lang").agg(F.approx_count_distinct("word")).collect()}
 
     sent = "block bigint, lang string, part int, words binary, customers binary"
     contexts = ", inside binary, laid binary"
@@ -406,7 +457,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     def read(blocks: pd.DataFrame, seated: pd.DataFrame) -> pd.DataFrame:
         seated = as_arrays(seated)
-        block, words = blocks.iloc[0], seated[seated["level"] == 0]
+        block, words = as_arrays(blocks).iloc[0], seated[seated["level"] == 0]
         return read_block(block, words, totals, after_contexts(block, words, seated))
 
     answers = single.where("block is not null").select("block", F.lit(0).alias("level"), "part", "known", "local", "root", "inside", "laid")

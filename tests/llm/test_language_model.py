@@ -131,5 +131,17 @@ def test_tables_follow_the_seating_rule():
     assert tables.mean() == pytest.approx(np.mean(slow), rel=0.03)
 
 
+@pytest.mark.parametrize("column", lm.SENT)
+def test_arrays_come_back_from_few_bytes(column):
+    chance = np.random.default_rng(3)
+    values = np.sort(chance.integers(0, 1 << 64, 20_000, np.uint64)) if column == "words" else chance.geometric(0.8, 20_000)
+    values = values.view(np.int64).astype(lm.SENT[column])
+    for part in (values, values[:1], values[:0]):
+        back = lm.unsqueezed(column, lm.squeezed(column, part))
+        assert back.dtype == part.dtype and (back == part).all() and len(back) == len(part)
+    size = len(lm.squeezed(column, values)) / len(values)
+    assert size < (7 if column == "words" else 1)
+
+
 def test_empty_table(spark):
     assert lm.score_texts(spark.createDataFrame([], "id long, text string, lang string, held_out boolean")).count() == 0
