@@ -3,6 +3,9 @@
 A run is made at midnight UTC on the first of every month from all rows that had arrived by
 then. No run is fitted on its own: the sums that a fit needs are kept per product and
 month of arrival, and a running total over the months gives every run's figures.
+
+Rows are shuffled by product once, for the sums and for their totals. Only products with
+very many rows are summed up where the rows lie, so that no task gets all rows of one.
 """
 
 from __future__ import annotations
@@ -20,17 +23,18 @@ from pricelens.settings import DEFAULT_SETTINGS, EstimationSettings
 
 _SECONDS_PER_DAY = 86_400
 
+# Rows are counted in so many groups of products; those of larger groups are summed up before they are shuffled.
+GROUPS = 1 << 16
+GROUP_ROWS = 1_000_000
+
 
 def month_of(ts: Column) -> Column:
     """First day of a timestamp's UTC month."""
     return F.trunc(utc_date(ts), "month")
 
 
-def monthly_statistics(cleaned: DataFrame, asked: DataFrame) -> DataFrame:
-    """What ``estimates_from_statistics`` needs, per row of ``asked`` (product, run) from all rows before that run."""
-    rows = cleaned.select(
-        "product", F.add_months(month_of(F.col("ingested_at")), 1).alias("run"), "price", "demand"
-    )
+def monthly_sums(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per product and first run that has them: sums over the rows, and how many prices are new."""
     x, y = F.log("price"), F.log("demand")
     sums = rows.groupBy("product", "run").agg(
         F.count(F.lit(1)).alias("n"),
@@ -42,12 +46,30 @@ def monthly_statistics(cleaned: DataFrame, asked: DataFrame) -> DataFrame:
         F.min("demand").alias("low"),
         F.max("demand").alias("high"),
     )
-    # A price counts in the first run that has it.
-    prices = rows.groupBy("product", "price").agg(F.min("run").alias("run"))
-    new_prices = prices.groupBy("product", "run").agg(F.count(F.lit(1)).alias("new_prices"))
-    together = sums.unionByName(new_prices, allowMissingColumns=True).unionByName(
-        asked.withColumn("asked", F.lit(True)), allowMissingColumns=True
+    # A price counts in the first run that has it. All rows have a demand; asking for it lets both tables read one shuffle.
+    prices = rows.groupBy("product", "price").agg(F.expr("min(run) FILTER (WHERE demand > 0)").alias("run"))
+    return sums, prices.groupBy("product", "run").agg(F.count(F.lit(1)).alias("new_prices"))
+
+
+def monthly_statistics(cleaned: DataFrame, asked: DataFrame) -> DataFrame:
+    """What ``estimates_from_statistics`` needs, per distinct row of ``asked`` (product, run) from all rows before that run."""
+    rows = cleaned.select(
+        "product", F.add_months(month_of(F.col("ingested_at")), 1).alias("run"), "price", "demand"
     )
+    tasks = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_product(table: DataFrame) -> DataFrame:
+        return table.repartition(tasks, "product")
+
+    rows = rows.withColumn("group", F.pmod(F.xxhash64("product"), F.lit(GROUPS)))
+    large = stored(rows.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > GROUP_ROWS))
+    large = F.broadcast(large.select("group"))
+    tables = [*monthly_sums(by_product(rows.join(large, "group", "left_anti").drop("group")))]
+    if not large.isEmpty():
+        tables += [by_product(t) for t in monthly_sums(rows.join(large, "group", "left_semi"))]
+    together = by_product(asked.select("product", "run")).distinct().withColumn("asked", F.lit(True))
+    for table in tables:
+        together = together.unionByName(table, allowMissingColumns=True)
     # Rows of the same month are peers, so each sees the whole month.
     until = Window.partitionBy("product").orderBy("run").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     # Sums are taken around the first month's means, which later rows never change.
@@ -99,9 +121,18 @@ def price_change_replay(cleaned: DataFrame, settings: EstimationSettings = DEFAU
 
     A change before its product's first estimate has no prediction.
     """
-    changes = stored(price_change_log(cleaned).withColumn("run", month_of(F.col("changed_at"))))
-    asked = changes.select("product", "run").distinct()
-    runs = estimates_from_statistics(monthly_statistics(cleaned, asked), settings, keys=("product", "run"))
+    changes = stored(
+        price_change_log(cleaned).select(
+            "record_id",
+            "product",
+            "merchant",
+            "changed_at",
+            "price_change",
+            month_of(F.col("changed_at")).alias("run"),
+            ((F.col("demand_after") / F.col("demand_before") - 1) * 100).alias("actual_change_pct"),
+        )
+    )
+    runs = estimates_from_statistics(monthly_statistics(cleaned, changes), settings, keys=("product", "run"))
     valid = stored(runs.select("product", "run", "elasticity", "reliable"))
     return changes.join(valid, ["product", "run"], "left").select(
         "record_id",
@@ -113,5 +144,5 @@ def price_change_replay(cleaned: DataFrame, settings: EstimationSettings = DEFAU
         "elasticity",
         "reliable",
         demand_change_pct(1 + F.col("price_change"), F.col("elasticity")).alias("predicted_change_pct"),
-        ((F.col("demand_after") / F.col("demand_before") - 1) * 100).alias("actual_change_pct"),
+        "actual_change_pct",
     )

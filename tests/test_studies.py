@@ -5,13 +5,15 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from pricelens.operators import demand_breaks, panel, price_plan, resampling, robust, suggestions
+from pricelens.operators import demand_breaks, panel, price_plan, replay, resampling, robust, suggestions
 from pricelens.operators.catalogue import ranked_reliable
 from pricelens.plans import estimation, studies
 from pricelens.settings import DEFAULT_SETTINGS
@@ -313,6 +315,24 @@ def test_replay_equals_a_fit_on_the_rows_known_then(spark, folder):
     assert sum(f is not None for f in fits.values()) > 100
 
 
+def test_replay_shuffles_by_product_only_and_sums_up_large_products_first(spark, folder, monkeypatch):
+    cleaned = panel.clean_observations(tables.observations(spark, folder))
+    asked = estimation.price_change_log(spark, folder).select("product", replay.month_of(F.col("changed_at")).alias("run"))
+    asked = spark.createDataFrame(asked.collect(), asked.schema)
+    whole = replay.monthly_statistics(cleaned, asked)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert keys and all(re.fullmatch(r"product#\d+", k) for k in keys)
+    expected = {(r["product"], r["run"]): r for r in whole.collect()}
+    monkeypatch.setattr(replay, "GROUP_ROWS", 40)
+    got = replay.monthly_statistics(cleaned, asked).collect()
+    assert len(got) == len(expected) > 0
+    for r in got:
+        other = expected[r["product"], r["run"]]
+        assert (r["n"], r["distinct_prices"]) == (other["n"], other["distinct_prices"])
+        assert (r["sxx"], r["syy"], r["sxy"]) == pytest.approx((other["sxx"], other["syy"], other["sxy"]), abs=1e-9)
+
+
 def edits_between(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
